@@ -117,3 +117,23 @@ def approx_lower_percentiles(df: DataFrame, col: str, ps: Sequence[float],
     if n == 0:
         return 0, [None for _ in ps]
     return n, list(row["q"])
+
+
+def prefix_sum(df: DataFrame, order_by: Sequence[Column | str], value: str, out: str,
+               buckets: int | None = None) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over all rows before this one in ``order_by`` order.
+
+    Exclusive running total, distributed like :func:`dense_key`.  Exact when
+    ``value`` is a decimal, so consecutive intervals ``[out, out + value)``
+    tile ``[0, total)`` without gaps or overlaps.
+    """
+    staged = _bucketed(df, order_by, buckets)
+    sums = staged.groupBy(_BUCKET).agg(F.sum(value).alias("_s"))
+    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast(df.schema[value].dataType)
+    offsets = sums.select(_BUCKET, F.coalesce(F.sum("_s").over(before), zero).alias(_OFFSET))
+    within = (Window.partitionBy(_BUCKET).orderBy(*_sort_cols(order_by))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return (staged.join(F.broadcast(offsets), _BUCKET)
+            .withColumn(out, F.col(_OFFSET) + F.coalesce(F.sum(value).over(within), zero))
+            .drop(_BUCKET, _OFFSET))

@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each statement reads the raw tables, registered as views under their own
+names, and is compared with the Spark query of the same name in the tests.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
