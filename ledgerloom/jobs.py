@@ -19,7 +19,6 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerloom.config import RunConfig
 from ledgerloom.functions import calendar as cal
@@ -346,17 +345,16 @@ def top_country_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
                       money.cents_to_double("_rev").alias("country_revenue_usd"))
 
 
-GOLD_MONTH_SCHEMA = T.StructType([
-    T.StructField(name, T._parse_datatype_string(dtype)) for name, dtype in [
-        ("year_month", "string"), ("year", "int"), ("month", "int"), ("month_name", "string"),
-        ("quarter", "int"), ("quarter_name", "string"), ("fiscal_year", "int"),
-        ("fiscal_quarter", "int"), ("fiscal_month", "int"), ("total_revenue_usd", "double"),
-        ("total_cost_usd", "double"), ("total_gross_profit_usd", "double"),
-        ("gross_margin_pct", "double"), ("total_orders", "bigint"), ("total_lines", "bigint"),
-        ("total_units_sold", "bigint"), ("avg_order_value_usd", "double"),
-        ("domestic_revenue_usd", "double"), ("international_revenue_usd", "double"),
-        ("prior_year_revenue_usd", "double"), ("yoy_growth_pct", "double"),
-        ("rolling_3m_revenue_usd", "double"), ("refreshed_at", "timestamp")]])
+GOLD_MONTH_SCHEMA = ", ".join(f"{name} {dtype}" for name, dtype in [
+    ("year_month", "string"), ("year", "int"), ("month", "int"), ("month_name", "string"),
+    ("quarter", "int"), ("quarter_name", "string"), ("fiscal_year", "int"),
+    ("fiscal_quarter", "int"), ("fiscal_month", "int"), ("total_revenue_usd", "double"),
+    ("total_cost_usd", "double"), ("total_gross_profit_usd", "double"),
+    ("gross_margin_pct", "double"), ("total_orders", "bigint"), ("total_lines", "bigint"),
+    ("total_units_sold", "bigint"), ("avg_order_value_usd", "double"),
+    ("domestic_revenue_usd", "double"), ("international_revenue_usd", "double"),
+    ("prior_year_revenue_usd", "double"), ("yoy_growth_pct", "double"),
+    ("rolling_3m_revenue_usd", "double"), ("refreshed_at", "timestamp")])
 
 
 def gold_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ def table_path(root: str, table: str) -> str:
     return os.path.join(root, table) if "://" not in root else f"{root.rstrip('/')}/{table}"
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None
+             ) -> DataFrame:
     """Read a header CSV (quoted commas, UTF-8, empty field = null).
 
     With ``schema`` the declared types are used; without one they are inferred,
@@ -94,7 +95,7 @@ def csv_export(df: DataFrame, path: str) -> str:
     return path
 
 
-def csv_read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def csv_read_back(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a folder written by :func:`csv_export` with the table's own schema."""
     return csv_scan(spark, path, schema)
 
