@@ -73,8 +73,12 @@ def growth_rate(current: Column | str, prior: Column | str, dp: int = 4) -> Colu
 
 
 def cents(amount: Column | str) -> Column:
-    """A two-decimal amount (decimal or double) as an integer number of cents."""
-    return F.round(_c(amount).cast(T.DoubleType()) * 100).cast(T.LongType())
+    """A two-decimal amount (decimal or double) as an integer number of cents.
+
+    ``amount * 100`` lies within a rounding error of an integer, so ``rint``
+    (a plain double operation, unlike ``round``) finds it exactly.
+    """
+    return F.rint(_c(amount).cast(T.DoubleType()) * 100).cast(T.LongType())
 
 
 def sum_cents(amount: Column | str) -> Column:

@@ -2,14 +2,17 @@
 
 A window with ``orderBy`` but no ``partitionBy`` runs in a single partition.
 These operators instead range-partition the rows on the sort key, pin each
-row's range bucket by checkpointing (so retries and recomputation see the
-same buckets), count each bucket, turn the counts into offsets with a
+row's range bucket by writing the rows to a table in the shared folder (so
+retries and recomputation see the same buckets), count each bucket, turn the counts into offsets with a
 prefix sum over the small per-bucket table, and number rows inside each
 bucket.  Equal sort keys always fall in the same range bucket, so ranks with
 ties stay exact.
 
 ``bounded=True`` is for tables whose size is fixed by the business (a dozen
-territories, ten currencies); those are numbered with a plain window.
+territories, ten currencies); those are numbered with a plain window.  With
+``single_task_rows`` a table is first counted, and one no larger than that is
+numbered by a plain window too: the count proves the size bound.  Beyond it,
+or with ``single_task_rows=0``, the distributed method is used.
 """
 
 from __future__ import annotations
@@ -22,7 +25,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.session import shared_dir, shuffle_partitions
+from pyspark.storagelevel import StorageLevel
+
+from ledgerloom.session import materialize, shuffle_partitions
+
+# Default size up to which a counted table is numbered in a single task.
+SINGLE_TASK_ROWS = 1_000_000
 
 _BUCKET = "_range_bucket"
 _OFFSET = "_range_offset"
@@ -34,12 +42,15 @@ def _sort_cols(order_by: Sequence[Column | str]) -> list[Column]:
 
 def _bucketed(df: DataFrame, order_by: Sequence[Column | str], buckets: int | None) -> DataFrame:
     """Rows range-partitioned on the sort key, each tagged with its bucket, materialised."""
-    spark = df.sparkSession
-    shared_dir(spark)
-    n = buckets or shuffle_partitions(spark)
-    staged = df.repartitionByRange(n, *_sort_cols(order_by)).withColumn(
+    n = buckets or shuffle_partitions(df.sparkSession)
+    # Range partitioning samples its input before the shuffle; keep the input
+    # so that the sample and the shuffle do not both recompute it.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    staged = kept.repartitionByRange(n, *_sort_cols(order_by)).withColumn(
         _BUCKET, F.spark_partition_id())
-    return staged.checkpoint(eager=True)
+    out = materialize(staged, "range-buckets")
+    kept.unpersist()
+    return out
 
 
 def _offsets(staged: DataFrame) -> DataFrame:
@@ -61,22 +72,46 @@ def _numbered(df: DataFrame, order_by: Sequence[Column | str], out: str, fn: Col
             .drop(_BUCKET, _OFFSET))
 
 
+def _limit(single_task_rows: int | None) -> int:
+    return SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
+
+
+def _size_checked(df: DataFrame, bounded: bool, single_task_rows: int | None
+                  ) -> tuple[DataFrame, bool]:
+    """The input, kept in memory when counted, and whether one task may number it.
+
+    The count runs the input once and fills the cache, so numbering it
+    afterwards (either way) does not run the input again.
+    """
+    if bounded:
+        return df, True
+    limit = _limit(single_task_rows)
+    if limit <= 0:
+        return df, False
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return kept, kept.count() <= limit
+
+
 def dense_key(df: DataFrame, order_by: Sequence[Column | str], out: str,
-              bounded: bool = False, buckets: int | None = None) -> DataFrame:
+              bounded: bool = False, buckets: int | None = None,
+              single_task_rows: int | None = None) -> DataFrame:
     """Add ``out`` = 1..N in ``order_by`` order; rows with equal keys in any order."""
-    if bounded:
+    df, small = _size_checked(df, bounded, single_task_rows)
+    if small:
         w = Window.orderBy(*_sort_cols(order_by))
         return df.withColumn(out, F.row_number().over(w).cast(T.LongType()))
     return _numbered(df, order_by, out, F.row_number(), buckets)
 
 
 def rank_by(df: DataFrame, order_by: Sequence[Column | str], out: str,
-            bounded: bool = False, buckets: int | None = None) -> DataFrame:
+            bounded: bool = False, buckets: int | None = None,
+            single_task_rows: int | None = None) -> DataFrame:
     """Add ``out`` = 1 + number of rows strictly before in ``order_by`` order.
 
     Ties share a rank and leave gaps, as SQL ``rank()``.
     """
-    if bounded:
+    df, small = _size_checked(df, bounded, single_task_rows)
+    if small:
         w = Window.orderBy(*_sort_cols(order_by))
         return df.withColumn(out, F.rank().over(w).cast(T.LongType()))
     return _numbered(df, order_by, out, F.rank(), buckets)
@@ -87,7 +122,8 @@ def lower_percentile_positions(n: int, ps: Sequence[float]) -> list[int]:
     return [max(1, math.ceil(Fraction(str(p)) * n)) for p in ps]
 
 
-def exact_lower_percentiles(df: DataFrame, col: str, ps: Sequence[float]) -> tuple[int, list]:
+def exact_lower_percentiles(df: DataFrame, col: str, ps: Sequence[float],
+                            single_task_rows: int | None = None) -> tuple[int, list]:
     """Observed values at positions ``ceil(p * n)`` of ``col`` in ascending order.
 
     The smallest value ``v`` with at least ``p`` of the non-null values at or
@@ -99,7 +135,8 @@ def exact_lower_percentiles(df: DataFrame, col: str, ps: Sequence[float]) -> tup
     if n == 0:
         return 0, [None for _ in ps]
     targets = lower_percentile_positions(n, ps)
-    numbered = dense_key(values, ["_v"], "_pos")
+    numbered = dense_key(values, ["_v"], "_pos", bounded=n <= _limit(single_task_rows),
+                         single_task_rows=0)
     found = {r["_pos"]: r["_v"] for r in
              numbered.where(F.col("_pos").isin(sorted(set(targets)))).collect()}
     return n, [found[t] for t in targets]
@@ -120,17 +157,22 @@ def approx_lower_percentiles(df: DataFrame, col: str, ps: Sequence[float],
 
 
 def prefix_sum(df: DataFrame, order_by: Sequence[Column | str], value: str, out: str,
-               buckets: int | None = None) -> DataFrame:
+               buckets: int | None = None, single_task_rows: int | None = None
+               ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over all rows before this one in ``order_by`` order.
 
     Exclusive running total, distributed like :func:`dense_key`.  Exact when
     ``value`` is a decimal, so consecutive intervals ``[out, out + value)``
     tile ``[0, total)`` without gaps or overlaps.
     """
+    zero = F.lit(0).cast(df.schema[value].dataType)
+    df, small = _size_checked(df, False, single_task_rows)
+    if small:
+        w = Window.orderBy(*_sort_cols(order_by)).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.coalesce(F.sum(value).over(w), zero))
     staged = _bucketed(df, order_by, buckets)
     sums = staged.groupBy(_BUCKET).agg(F.sum(value).alias("_s"))
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    zero = F.lit(0).cast(df.schema[value].dataType)
     offsets = sums.select(_BUCKET, F.coalesce(F.sum("_s").over(before), zero).alias(_OFFSET))
     within = (Window.partitionBy(_BUCKET).orderBy(*_sort_cols(order_by))
               .rowsBetween(Window.unboundedPreceding, -1))

@@ -28,6 +28,7 @@ from ledgerloom.operators.joins import fx_rate_join, header_line_join, lookup_jo
 from ledgerloom.operators.keys import (approx_lower_percentiles, dense_key,
                                        exact_lower_percentiles)
 from ledgerloom.schemas import RAW_TABLES
+from ledgerloom.session import materialize
 from ledgerloom.sources.files import raw_scan
 
 SEGMENT_PERCENTILES = (0.6, 0.9)
@@ -279,7 +280,8 @@ def fact_sales(lines: DataFrame, orders: DataFrame, rates: DataFrame, dims: dict
     )
     if not numbered:
         return out
-    keyed = dense_key(out, ["order_id", "line_number"], "sales_key")
+    # The fact grows without bound: always number it by range buckets.
+    keyed = dense_key(out, ["order_id", "line_number"], "sales_key", single_task_rows=0)
     return keyed.select([F.col(c).cast(t).alias(c) for c, t in FACT_COLUMNS])
 
 
@@ -322,8 +324,8 @@ def build_silver(spark: SparkSession, raw: dict[str, DataFrame], cfg: RunConfig,
     dims["dim_employee"] = dim_employee(raw["raw_employees"], dims["dim_territory"], as_of)
     revenue = customer_revenue(raw["raw_sales_order_lines"], raw["raw_sales_orders"],
                                raw["raw_exchange_rates"])
-    # Customer-sized and read three times (count, ordering, join): materialise it.
-    revenue = revenue.checkpoint(eager=True)
+    # Customer-sized and read three times (count, ordering, join): store it.
+    revenue = materialize(revenue, "customer-revenue")
     thresholds = segment_thresholds(revenue, exact=exact_segments)
     dims["dim_customer"] = dim_customer(raw["raw_customers"], dims["dim_territory"], revenue,
                                         thresholds, as_of)

@@ -23,29 +23,32 @@ def test_dense_key_matches_global_numbering(spark):
     rows = [(rnd.randint(-50, 400), rnd.randint(1, 3), i) for i in range(3000)]
     rows += [(None, 1, 5000), (None, 2, 5001)]  # null keys sort first
     df = spark.createDataFrame(rows, "a long, b int, id long")
-    got = dense_key(df, ["a", "b"], "k", buckets=7).collect()
-    assert sorted(r["k"] for r in got) == list(range(1, len(rows) + 1))
-    by_key = sorted(got, key=lambda r: r["k"])
-    keys = [(r["a"] is not None, r["a"] if r["a"] is not None else 0, r["b"]) for r in by_key]
-    assert keys == sorted(keys)
+    for limit in (0, 10_000):  # distributed, then single task behind the size check
+        got = dense_key(df, ["a", "b"], "k", buckets=7, single_task_rows=limit).collect()
+        assert sorted(r["k"] for r in got) == list(range(1, len(rows) + 1))
+        by_key = sorted(got, key=lambda r: r["k"])
+        keys = [(r["a"] is not None, r["a"] if r["a"] is not None else 0, r["b"]) for r in by_key]
+        assert keys == sorted(keys)
 
 
 def test_rank_by_has_sql_rank_semantics(spark):
     vals = [5, 3, 3, 9, 9, 9, 1, 0, 3]
     df = spark.createDataFrame([(v,) for v in vals], "v long")
-    got = rank_by(df, [F.col("v").desc()], "r", buckets=3).collect()
-    for r in got:
-        assert r["r"] == 1 + sum(1 for v in vals if v > r["v"])
+    for limit in (0, 100):
+        got = rank_by(df, [F.col("v").desc()], "r", buckets=3, single_task_rows=limit).collect()
+        for r in got:
+            assert r["r"] == 1 + sum(1 for v in vals if v > r["v"])
 
 
 def test_exact_lower_percentiles(spark):
     rnd = random.Random(3)
     vals = [Decimal(rnd.randint(0, 10_000)) / 100 for _ in range(997)] + [None]
     df = spark.createDataFrame([(v,) for v in vals], "v decimal(18,2)")
-    n, (p60, p90) = exact_lower_percentiles(df, "v", [0.6, 0.9])
     s = sorted(v for v in vals if v is not None)
-    assert n == len(s)
-    assert p60 == s[math.ceil(0.6 * n) - 1] and p90 == s[math.ceil(0.9 * n) - 1]
+    for limit in (0, 10_000):
+        n, (p60, p90) = exact_lower_percentiles(df, "v", [0.6, 0.9], single_task_rows=limit)
+        assert n == len(s)
+        assert p60 == s[math.ceil(0.6 * n) - 1] and p90 == s[math.ceil(0.9 * n) - 1]
     n_a, (a60, _a90) = approx_lower_percentiles(df, "v", [0.6, 0.9])
     assert n_a == n and a60 in s
     pos = [i + 1 for i, v in enumerate(s) if v == a60]
@@ -60,11 +63,13 @@ def test_percentiles_of_empty_input(spark):
 def test_prefix_sum_tiles_the_total(spark):
     rows = [(i, Decimal(i % 5)) for i in range(200)]
     df = spark.createDataFrame(rows, "k long, w decimal(30,9)")
-    got = sorted(prefix_sum(df, ["k"], "w", "lo", buckets=4).collect(), key=lambda r: r["k"])
-    acc = Decimal(0)
-    for r in got:
-        assert r["lo"] == acc
-        acc += r["w"]
+    for limit in (0, 10_000):
+        got = sorted(prefix_sum(df, ["k"], "w", "lo", buckets=4, single_task_rows=limit).collect(),
+                     key=lambda r: r["k"])
+        acc = Decimal(0)
+        for r in got:
+            assert r["lo"] == acc
+            acc += r["w"]
 
 
 def test_weighted_sample_is_exact_size_and_proportional(spark):
