@@ -36,9 +36,13 @@ def _same(a, b):
     return a == b
 
 
-@pytest.fixture(scope="module")
-def sf_dir(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+# The scale-0.01 tables, and the small copy with nulls, repeated rows and keys.
+FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], f))]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def sf_dir(request, data_dir):
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.fixture(scope="module")
