@@ -3,8 +3,9 @@
 All joins are equi-joins.  Reference tables whose size is fixed by the
 business (calendar, exchange rates, currencies, territories, categories,
 employees) are broadcast; customer and product dimensions grow with the
-business and are shuffle-joined, with hot keys split by adaptive execution's
-skew-join handling.
+business and are shuffle-joined.  A single customer or product may hold a
+large share of all order lines, so those joins split hot keys off the shuffle
+(:func:`skew_split_lookup_join`).
 """
 
 from __future__ import annotations
@@ -70,3 +71,51 @@ def aggregate_join_back(df: DataFrame, agg: DataFrame, on: str | Sequence[str])
         cond = c if cond is None else cond & c
     out = df.join(renamed, cond, "left")
     return out.drop(*[f"_jb_{k}" for k in keys])
+
+
+# Share of sampled rows at which a key counts as hot, the sample fraction, and
+# the most dimension rows the hot keys may bring before the plain join is used.
+HOT_KEY_SHARE = 0.01
+HOT_KEY_SAMPLE = 0.01
+HOT_DIM_ROWS = 1_000_000
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,
+             fraction: float = HOT_KEY_SAMPLE, seed: int = 17) -> list:
+    """Keys holding at least ``share`` of a sample of ``df``: at most ``1 / share`` values.
+
+    The sample only nominates candidates; no row is dropped anywhere.
+    """
+    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    floor = max(2.0, share * total)
+    return [r[key] for r in counts.where(F.col("_n") >= F.lit(floor))
+            .orderBy(F.col("_n").desc()).limit(int(1 / share)).collect()]
+
+
+def skew_split_lookup_join(df: DataFrame, dim: DataFrame, on: str, cols: Sequence[str],
+                           how: str = "left", share: float = HOT_KEY_SHARE,
+                           fraction: float = HOT_KEY_SAMPLE,
+                           max_hot_dim_rows: int = HOT_DIM_ROWS) -> DataFrame:
+    """A dimension join that keeps keys holding a large share of ``df`` off the shuffle.
+
+    Rows whose key is hot (nominated on a sample; at most ``1 / share`` keys)
+    join the dimension rows of those keys by broadcast, once their count is
+    checked to be at most ``max_hot_dim_rows``; every other row, null keys
+    included, takes the ordinary shuffle join.  The two parts are disjoint and
+    together hold every row.  Without hot keys, or past the size check, this is
+    the plain join.  ``how`` is ``"left"`` or ``"inner"``.
+    """
+    right = dim.select(on, *cols)
+    hot = hot_keys(df, on, share, fraction)
+    if not hot:
+        return df.join(right, on, how)
+    is_hot = F.col(on).isin(hot)
+    hot_dim = right.where(is_hot)
+    if hot_dim.count() > max_hot_dim_rows:
+        return df.join(right, on, how)
+    not_hot = F.col(on).isNull() | ~is_hot
+    hot_rows = df.where(is_hot).join(F.broadcast(hot_dim), on, how)
+    cold_rows = df.where(not_hot).join(right.where(not_hot), on, how)
+    return hot_rows.unionByName(cold_rows)

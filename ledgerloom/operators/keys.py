@@ -95,26 +95,40 @@ def _size_checked(df: DataFrame, bounded: bool, single_task_rows: int | None
 def dense_key(df: DataFrame, order_by: Sequence[Column | str], out: str,
               bounded: bool = False, buckets: int | None = None,
               single_task_rows: int | None = None) -> DataFrame:
-    """Add ``out`` = 1..N in ``order_by`` order; rows with equal keys in any order."""
+    """Add ``out`` = 1..N in ``order_by`` order; rows with equal keys in any order.
+
+    Equal keys may be numbered in any order, so an arbitrary tiebreaker joins
+    the sort key: a large group of equal keys spreads over several ranges
+    instead of landing in one task.
+    """
     df, small = _size_checked(df, bounded, single_task_rows)
     if small:
         w = Window.orderBy(*_sort_cols(order_by))
         return df.withColumn(out, F.row_number().over(w).cast(T.LongType()))
-    return _numbered(df, order_by, out, F.row_number(), buckets)
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    keyed = _numbered(tied, [*order_by, "_tie"], out, F.row_number(), buckets)
+    return keyed.drop("_tie")
 
 
-def rank_by(df: DataFrame, order_by: Sequence[Column | str], out: str,
-            bounded: bool = False, buckets: int | None = None,
-            single_task_rows: int | None = None) -> DataFrame:
-    """Add ``out`` = 1 + number of rows strictly before in ``order_by`` order.
+def rank_by(df: DataFrame, col: str, out: str, descending: bool = True,
+            bounded: bool = False, single_task_rows: int | None = None) -> DataFrame:
+    """Add ``out`` = 1 + number of rows whose ``col`` comes strictly before.
 
-    Ties share a rank and leave gaps, as SQL ``rank()``.
+    Ties share a rank and leave gaps, as SQL ``rank()``; nulls come last.  For
+    large inputs the rows are counted per distinct value (map-side partial
+    aggregation absorbs a huge tie group), the counts are prefix-summed in
+    value order, and each row takes its value's rank by a join.
     """
+    order = F.col(col).desc_nulls_last() if descending else F.col(col).asc_nulls_last()
     df, small = _size_checked(df, bounded, single_task_rows)
     if small:
-        w = Window.orderBy(*_sort_cols(order_by))
-        return df.withColumn(out, F.rank().over(w).cast(T.LongType()))
-    return _numbered(df, order_by, out, F.rank(), buckets)
+        return df.withColumn(out, F.rank().over(Window.orderBy(order)).cast(T.LongType()))
+    values = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    before = prefix_sum(values, [order], "_n", "_before", single_task_rows=single_task_rows)
+    ranks = before.select(F.col(col).alias("_rank_value"),
+                          (F.col("_before") + 1).cast(T.LongType()).alias(out))
+    joined = df.join(ranks, F.col(col).eqNullSafe(F.col("_rank_value")), "left")
+    return joined.drop("_rank_value")
 
 
 def lower_percentile_positions(n: int, ps: Sequence[float]) -> list[int]:

@@ -24,7 +24,8 @@ from ledgerloom.config import RunConfig
 from ledgerloom.functions import calendar as cal
 from ledgerloom.functions import money
 from ledgerloom.functions.text import derive_flag, join_text
-from ledgerloom.operators.joins import fx_rate_join, header_line_join, lookup_join
+from ledgerloom.operators.joins import (fx_rate_join, header_line_join, lookup_join,
+                                       skew_split_lookup_join)
 from ledgerloom.operators.keys import (approx_lower_percentiles, dense_key,
                                        exact_lower_percentiles)
 from ledgerloom.schemas import RAW_TABLES
@@ -243,7 +244,8 @@ def fact_sales(lines: DataFrame, orders: DataFrame, rates: DataFrame, dims: dict
     o = rated_orders(orders.select("order_id", "order_number", "customer_id", "employee_id",
                                    "territory_id", "order_date", "shipped_date",
                                    "currency_code", "status"), rates)
-    o = lookup_join(o, dims["dim_customer"], "customer_id", ["customer_key", "is_domestic"])
+    o = skew_split_lookup_join(o, dims["dim_customer"], "customer_id",
+                               ["customer_key", "is_domestic"])
     o = lookup_join(o, dims["dim_employee"], "employee_id", ["employee_key"], small=True)
     o = lookup_join(o, dims["dim_territory"], "territory_id", ["territory_key"], small=True)
     o = lookup_join(o, dims["dim_currency"], "currency_code", ["currency_key"], small=True)
@@ -251,7 +253,8 @@ def fact_sales(lines: DataFrame, orders: DataFrame, rates: DataFrame, dims: dict
 
     ln = lines.select("line_id", "order_id", "line_number", "product_id", "quantity",
                       "unit_price", "discount_pct", "extended_price", "unit_cost_usd")
-    ln = lookup_join(ln, dims["dim_product"], "product_id", ["product_key", "category_key"])
+    ln = skew_split_lookup_join(ln, dims["dim_product"], "product_id",
+                                ["product_key", "category_key"])
 
     j = header_line_join(ln, o, "inner")
     ext_usd = money.to_base_currency("extended_price", "fx_rate")

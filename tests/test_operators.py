@@ -22,6 +22,7 @@ def test_dense_key_matches_global_numbering(spark):
     rnd = random.Random(7)
     rows = [(rnd.randint(-50, 400), rnd.randint(1, 3), i) for i in range(3000)]
     rows += [(None, 1, 5000), (None, 2, 5001)]  # null keys sort first
+    rows += [(77, 2, 6000 + i) for i in range(1500)]  # one large group of equal keys
     df = spark.createDataFrame(rows, "a long, b int, id long")
     for limit in (0, 10_000):  # distributed, then single task behind the size check
         got = dense_key(df, ["a", "b"], "k", buckets=7, single_task_rows=limit).collect()
@@ -32,12 +33,16 @@ def test_dense_key_matches_global_numbering(spark):
 
 
 def test_rank_by_has_sql_rank_semantics(spark):
-    vals = [5, 3, 3, 9, 9, 9, 1, 0, 3]
+    vals = [5, 3, 3, 9, 9, 9, 1, 0, 3] + [4] * 500
     df = spark.createDataFrame([(v,) for v in vals], "v long")
-    for limit in (0, 100):
-        got = rank_by(df, [F.col("v").desc()], "r", buckets=3, single_task_rows=limit).collect()
+    for limit in (0, 10_000):
+        got = rank_by(df, "v", "r", single_task_rows=limit).collect()
+        assert len(got) == len(vals)
         for r in got:
             assert r["r"] == 1 + sum(1 for v in vals if v > r["v"])
+    asc = rank_by(df, "v", "r", descending=False, single_task_rows=0).collect()
+    for r in asc:
+        assert r["r"] == 1 + sum(1 for v in vals if v < r["v"])
 
 
 def test_exact_lower_percentiles(spark):
@@ -147,3 +152,22 @@ def test_fx_rate_coverage(spark):
     assert (e["days_with_rate"], e["missing_days"], e["repeated_days"], e["conflicting_days"],
             e["status"]) == (2, 1, 1, 1, "WARN")
     assert got["JPY"]["missing_days"] == 3
+
+
+def test_skew_split_join_equals_plain_join(spark):
+    from ledgerloom.operators.joins import skew_split_lookup_join
+
+    rows = [(i, 7 if i % 2 == 0 else (None if i % 13 == 0 else i % 50)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "id long, k long")
+    # Key 7 holds half the rows and has two dimension rows; key 49 has none.
+    dim = spark.createDataFrame([(k, f"v{k}") for k in range(49)] + [(7, "v7b")],
+                                "k long, v string")
+    for how in ("left", "inner"):
+        want = sorted(map(tuple, df.join(dim, "k", how).select("id", "k", "v").collect()),
+                      key=repr)
+        got_df = skew_split_lookup_join(df, dim, "k", ["v"], how=how, fraction=0.5)
+        got = sorted(map(tuple, got_df.select("id", "k", "v").collect()), key=repr)
+        assert got == want
+    # Past the size check the plain join is used, with the same result.
+    got_df = skew_split_lookup_join(df, dim, "k", ["v"], fraction=0.5, max_hot_dim_rows=0)
+    assert got_df.count() == df.join(dim, "k", "left").count()
