@@ -65,3 +65,19 @@ def test_job_matches_reference_sql(spark, duck, sf_dir, name):
     assert len(got) == len(want)
     for g, w in zip(sorted(got, key=_key), sorted(want, key=_key)):
         assert all(_same(x, y) for x, y in zip(g, w)), (g, w)
+
+
+from ledgerloom.plans.sql.gold import CLOCK_COLUMNS, GOLD_REFERENCE_QUERIES, gold_reference_sql  # noqa: E402
+
+
+@pytest.mark.parametrize("name", GOLD_REFERENCE_QUERIES)
+def test_gold_table_matches_reference_sql(spark, duck, sf_dir, name):
+    want_rel = duck.execute(gold_reference_sql(name))
+    cols = [d[0] for d in want_rel.description]
+    want = [tuple(_norm(v) for v in r) for r in want_rel.fetchall()]
+    got_df = getattr(jobs, name)(spark, sf_dir)
+    assert [c for c in got_df.columns if c not in CLOCK_COLUMNS] == cols
+    got = [tuple(_norm(v) for v in r) for r in got_df.select(*cols).collect()]
+    assert len(got) == len(want)
+    for g, w in zip(sorted(got, key=_key), sorted(want, key=_key)):
+        assert all(_same(x, y) for x, y in zip(g, w)), (g, w)
