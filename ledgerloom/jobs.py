@@ -25,6 +25,7 @@ from ledgerloom.functions import calendar as cal
 from ledgerloom.functions import money
 from ledgerloom.operators import orders as order_ops
 from ledgerloom.operators.sampling import latest_value, weighted_sample
+from ledgerloom.operators.windows import prior_period, rolling_sum, top_per_group
 from ledgerloom.plans import gold, measures, pipeline, quality, reports, silver
 from ledgerloom.session import scratch_path
 from ledgerloom.sources.files import (csv_export, csv_read_back, layer_scan, partitioned_write,
@@ -288,17 +289,13 @@ def customer_segment_thresholds_approx(spark: SparkSession, source_dir: str) ->
 
 def monthly_revenue_calendar_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue with prior year and rolling three months by calendar month."""
-    from pyspark.sql import Window
-
     fact = _star(spark, source_dir)["fact_sales"].where(F.col("date_key").isNotNull())
     d = cal.key_to_date("date_key")
     m = fact.groupBy(F.year(d).alias("year"), F.month(d).alias("month")).agg(
         money.sum_cents("extended_price_usd").alias("_rev"))
     # One row per month of the sales span: a small, bounded window.
-    idx = F.col("year") * 12 + F.col("month")
-    w = Window.orderBy(idx)
-    m = (m.withColumn("_prior", F.sum("_rev").over(w.rangeBetween(-12, -12)))
-          .withColumn("_roll", F.sum("_rev").over(w.rangeBetween(-2, 0))))
+    m = prior_period(m, ["year", "month"], "_rev", "_prior", 12, by="calendar")
+    m = rolling_sum(m, ["year", "month"], "_rev", "_roll", 3, by="calendar")
     return m.select(
         "year", "month", money.cents_to_double("_rev").alias("total_revenue_usd"),
         money.cents_to_double("_prior").alias("prior_year_revenue_usd"),
@@ -327,8 +324,6 @@ def top_customers(spark: SparkSession, source_dir: str, n: int = 10) -> DataFram
 
 def top_country_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each category name, the customer country with the most revenue."""
-    from pyspark.sql import Window
-
     star = _star(spark, source_dir)
     per_key = star["fact_sales"].groupBy("category_key", "customer_key").agg(
         money.sum_cents("extended_price_usd").alias("_rev"))
@@ -337,10 +332,7 @@ def top_country_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
     per_key = per_key.join(star["dim_customer"].select("customer_key", "country_code"),
                            "customer_key", "left")
     per_country = per_key.groupBy("category_name", "country_code").agg(F.sum("_rev").alias("_rev"))
-    # Partitioned by category: one small partition per category name.
-    w = Window.partitionBy("category_name").orderBy(F.col("_rev").desc(),
-                                                    F.col("country_code").asc_nulls_last())
-    top = per_country.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    top = top_per_group(per_country, ["category_name"], "country_code", "_rev")
     return top.select("category_name", F.col("country_code").alias("top_country_code"),
                       money.cents_to_double("_rev").alias("country_revenue_usd"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.functions import money
+from ledgerloom.operators.basic import preview
 from ledgerloom.operators.keys import exact_lower_percentiles
 
 MIN_ROW_TOLERANCE = 0.98
@@ -190,5 +191,4 @@ def territory_domestic_conflicts(orders: DataFrame, customers: DataFrame,
 
 def table_preview(df: DataFrame, n: int = 5, tie: str = "created_at") -> DataFrame:
     """First ``n`` rows by the first column, then ``tie``: a repeatable spot check."""
-    first = df.columns[0]
-    return df.orderBy(F.col(first).asc_nulls_first(), F.col(tie).asc_nulls_first()).limit(n)
+    return preview(df, n, [df.columns[0], tie])

@@ -9,24 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import money
 from ledgerloom.functions.text import format_amount, format_count, format_percent
+from ledgerloom.operators.aggregates import share_of_total
+from ledgerloom.operators.windows import top_n
 from ledgerloom.plans.measures import MEASURES, attr, measure_query, measure_totals
 
 Tables = Mapping[str, DataFrame]
 Filters = Mapping[str, Sequence] | None
 
 
-def _share(col: str) -> F.Column:
-    """Share of the column's total over all rows of a small result, 4 dp."""
-    total = F.sum(F.col(col).cast("decimal(20,2)")).over(Window.partitionBy())
-    return money.ratio_or_null(F.col(col).cast("decimal(20,2)"), total.cast("decimal(20,2)"),
-                               4).cast("double")
-
-
 def sales_kpis(t: Tables, filters: Filters = None) -> DataFrame:
     """Four headline cards: revenue, gross profit, orders and margin."""
     return measure_query(t, ["total_revenue", "gross_profit", "total_orders", "gross_margin"],
@@ -60,7 +55,8 @@ def revenue_by_segment(t: Tables, filters: Filters = None) -> DataFrame:
     At most four rows (three segments and null), so the share's window is small.
     """
     m = measure_query(t, ["total_revenue"], ["customer_segment"], filters)
-    return m.select("customer_segment", "total_revenue", _share("total_revenue").alias("pct_of_total"))
+    return m.select("customer_segment", "total_revenue",
+                    share_of_total("total_revenue").alias("pct_of_total"))
 
 
 def product_kpis(t: Tables, filters: Filters = None) -> DataFrame:
@@ -79,8 +75,8 @@ def top_products(t: Tables, n: int = 15, filters: Filters = None) -> DataFrame:
     Products sharing a name are one value.  A distributed top-k: each task
     keeps its best ``n`` before the final merge.
     """
-    m = measure_query(t, ["total_revenue"], ["product_name"], filters)
-    return m.orderBy(F.col("total_revenue").desc(), F.col("product_name").asc_nulls_last()).limit(n)
+    return top_n(measure_query(t, ["total_revenue"], ["product_name"], filters),
+                 "total_revenue", n, tiebreak="product_name")
 
 
 def product_detail(t: Tables, filters: Filters = None) -> DataFrame:

@@ -171,3 +171,34 @@ def test_skew_split_join_equals_plain_join(spark):
     # Past the size check the plain join is used, with the same result.
     got_df = skew_split_lookup_join(df, dim, "k", ["v"], fraction=0.5, max_hot_dim_rows=0)
     assert got_df.count() == df.join(dim, "k", "left").count()
+
+
+def test_period_windows_rows_and_calendar(spark):
+    from ledgerloom.operators.windows import prior_period, rolling_sum
+
+    # Revenue 280.03 in 2022-01, 90.00 in 2023-01 and 100.00 in 2023-03.
+    df = spark.createDataFrame([(2022, 1, 28003), (2023, 1, 9000), (2023, 3, 10000)],
+                               "year int, month int, rev long")
+    rows = rolling_sum(prior_period(df, ["year", "month"], "rev", "prior"), ["year", "month"],
+                       "rev", "roll").orderBy("year", "month").collect()
+    assert [r["prior"] for r in rows] == [None, None, None]
+    assert [r["roll"] for r in rows] == [28003, 37003, 47003]
+    cal = rolling_sum(prior_period(df, ["year", "month"], "rev", "prior", by="calendar"),
+                      ["year", "month"], "rev", "roll", by="calendar").orderBy("year", "month")
+    rows = cal.collect()
+    assert [r["prior"] for r in rows] == [None, 28003, None]
+    assert [r["roll"] for r in rows] == [28003, 9000, 19000]
+
+
+def test_top_operators_and_conform(spark):
+    from ledgerloom.operators.basic import conform_columns
+    from ledgerloom.operators.windows import top_n, top_per_group
+
+    df = spark.createDataFrame([("a", "x", 5), ("a", "y", 5), ("a", None, 9), ("b", "z", 1)],
+                               "g string, item string, v long")
+    top = {r["g"]: r["item"] for r in top_per_group(df, ["g"], "item", "v").collect()}
+    assert top == {"a": None, "b": "z"}
+    top2 = top_n(df.where(F.col("item").isNotNull()), "v", 2, tiebreak="item").collect()
+    assert [r["item"] for r in top2] == ["x", "y"]
+    out = conform_columns(df, [("v", "value"), ("g", "group")], {"value": "double"})
+    assert out.columns == ["value", "group"] and dict(out.dtypes)["value"] == "double"
