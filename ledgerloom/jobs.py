@@ -49,8 +49,7 @@ def _star(spark: SparkSession, source_dir: str, cfg: RunConfig | None = None,
           numbered: bool = False) -> Star:
     """The silver tables built lazily from the raw tables."""
     cfg = cfg or RunConfig()
-    return dict(silver.build_silver(spark, _raw(spark, source_dir), cfg,
-                                    number_fact=numbered).tables)
+    return silver.build_silver(spark, _raw(spark, source_dir), cfg, number_fact=numbered).tables
 
 
 def _store(spark: SparkSession, df: DataFrame, name: str, by: list[str] | None = None) -> DataFrame:

@@ -78,36 +78,50 @@ def _limit(single_task_rows: int | None) -> int:
 
 def _size_checked(df: DataFrame, bounded: bool, single_task_rows: int | None
                   ) -> tuple[DataFrame, bool]:
-    """The input, kept in memory when counted, and whether one task may number it.
+    """The input, stored when counted, and whether one task may number it.
 
-    The count runs the input once and fills the cache, so numbering it
-    afterwards (either way) does not run the input again.
+    The input is written once to the shared folder and counted there, so
+    numbering it afterwards (either way) reads the stored rows instead of
+    running the input again, and no memory is held between jobs.
     """
     if bounded:
         return df, True
     limit = _limit(single_task_rows)
     if limit <= 0:
         return df, False
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = materialize(df, "size-checked")
     return kept, kept.count() <= limit
 
 
+def _row_hashes(df: DataFrame) -> list[Column]:
+    """Two independent hashes of the whole row."""
+    cols = [F.col(c) for c in df.columns]
+    return [F.xxhash64(*cols), F.hash(*cols)]
+
+
 def dense_key(df: DataFrame, order_by: Sequence[Column | str], out: str,
               bounded: bool = False, buckets: int | None = None,
-              single_task_rows: int | None = None) -> DataFrame:
+              single_task_rows: int | None = None, spread_copies: bool = False) -> DataFrame:
     """Add ``out`` = 1..N in ``order_by`` order; rows with equal keys in any order.
 
-    Equal keys may be numbered in any order, so an arbitrary tiebreaker joins
-    the sort key: a large group of equal keys spreads over several ranges
-    instead of landing in one task.
+    Rows with equal keys are ordered by hashes of the whole row, so every
+    recomputation gives every distinct row the same number (only identical
+    copies may trade numbers, which nothing can observe).  ``spread_copies``
+    adds a positional tiebreaker so that a huge group of identical rows
+    spreads over several ranges instead of landing in one task.
     """
     df, small = _size_checked(df, bounded, single_task_rows)
+    h1, h2 = _row_hashes(df)
     if small:
-        w = Window.orderBy(*_sort_cols(order_by))
+        w = Window.orderBy(*_sort_cols(order_by), h1, h2)
         return df.withColumn(out, F.row_number().over(w).cast(T.LongType()))
-    tied = df.withColumn("_tie", F.monotonically_increasing_id())
-    keyed = _numbered(tied, [*order_by, "_tie"], out, F.row_number(), buckets)
-    return keyed.drop("_tie")
+    staged = df.withColumn("_h1", h1).withColumn("_h2", h2)
+    ties = ["_h1", "_h2"]
+    if spread_copies:
+        staged = staged.withColumn("_tie", F.monotonically_increasing_id())
+        ties.append("_tie")
+    keyed = _numbered(staged, [*order_by, *ties], out, F.row_number(), buckets)
+    return keyed.drop(*ties)
 
 
 def rank_by(df: DataFrame, col: str, out: str, descending: bool = True,

@@ -14,6 +14,7 @@ every dimension before the fact.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -284,7 +285,8 @@ def fact_sales(lines: DataFrame, orders: DataFrame, rates: DataFrame, dims: dict
     if not numbered:
         return out
     # The fact grows without bound: always number it by range buckets.
-    keyed = dense_key(out, ["order_id", "line_number"], "sales_key", single_task_rows=0)
+    keyed = dense_key(out, ["order_id", "line_number"], "sales_key", single_task_rows=0,
+                      spread_copies=True)
     return keyed.select([F.col(c).cast(t).alias(c) for c, t in FACT_COLUMNS])
 
 
@@ -294,11 +296,48 @@ SILVER_TABLES = ("dim_date", "dim_territory", "dim_currency", "dim_product_categ
                  "dim_product", "dim_employee", "dim_customer", "fact_sales")
 
 
+class LazyTables(dict):
+    """A table mapping whose entries are built on first access.
+
+    Building some silver tables runs small jobs (key numbering, hot-key
+    detection), so tables a caller never reads are never built.
+    """
+
+    def __init__(self, factories: dict[str, Callable[[], DataFrame]]):
+        super().__init__()
+        self._factories = dict(factories)
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in self._factories:
+            raise KeyError(name)
+        df = self._factories[name]()
+        self[name] = df
+        return df
+
+    def __contains__(self, name: object) -> bool:
+        return name in self._factories or dict.__contains__(self, name)
+
+    def keys(self):
+        return self._factories.keys()
+
+    def items(self):
+        return [(k, self[k]) for k in self._factories]
+
+    def values(self):
+        return [self[k] for k in self._factories]
+
+    def __iter__(self):
+        return iter(self._factories)
+
+    def __len__(self) -> int:
+        return len(self._factories)
+
+
 @dataclass
 class SilverStar:
     """The silver tables, plus the segmentation inputs kept for checks."""
 
-    tables: dict[str, DataFrame]
+    tables: LazyTables
     revenue: DataFrame
     thresholds: SegmentThresholds
 
@@ -314,24 +353,26 @@ def build_silver(spark: SparkSession, raw: dict[str, DataFrame], cfg: RunConfig,
                  number_fact: bool = True, exact_segments: bool = True) -> SilverStar:
     """Build every silver table from the raw tables, dimensions first.
 
-    The result is lazy apart from the small jobs that fix surrogate keys and
-    the two segment thresholds.
+    Each table is built when first read.  Tables are lazy DataFrames apart
+    from the small jobs that fix surrogate keys, the two segment thresholds
+    and the hot keys of the fact's joins.
     """
     as_of = cfg.as_of
-    dims: dict[str, DataFrame] = {}
-    dims["dim_date"] = dim_date(spark, cfg.calendar_start, cfg.calendar_end)
-    dims["dim_territory"] = dim_territory(raw["raw_territories"], as_of)
-    dims["dim_currency"] = dim_currency(raw["raw_currencies"], as_of)
-    dims["dim_product_category"] = dim_product_category(raw["raw_product_categories"], as_of)
-    dims["dim_product"] = dim_product(raw["raw_products"], dims["dim_product_category"], as_of)
-    dims["dim_employee"] = dim_employee(raw["raw_employees"], dims["dim_territory"], as_of)
     revenue = customer_revenue(raw["raw_sales_order_lines"], raw["raw_sales_orders"],
                                raw["raw_exchange_rates"])
     # Customer-sized and read three times (count, ordering, join): store it.
     revenue = materialize(revenue, "customer-revenue")
     thresholds = segment_thresholds(revenue, exact=exact_segments)
-    dims["dim_customer"] = dim_customer(raw["raw_customers"], dims["dim_territory"], revenue,
-                                        thresholds, as_of)
-    dims["fact_sales"] = fact_sales(raw["raw_sales_order_lines"], raw["raw_sales_orders"],
-                                    raw["raw_exchange_rates"], dims, cfg, numbered=number_fact)
-    return SilverStar(dims, revenue, thresholds)
+    t: LazyTables = LazyTables({
+        "dim_date": lambda: dim_date(spark, cfg.calendar_start, cfg.calendar_end),
+        "dim_territory": lambda: dim_territory(raw["raw_territories"], as_of),
+        "dim_currency": lambda: dim_currency(raw["raw_currencies"], as_of),
+        "dim_product_category": lambda: dim_product_category(raw["raw_product_categories"], as_of),
+        "dim_product": lambda: dim_product(raw["raw_products"], t["dim_product_category"], as_of),
+        "dim_employee": lambda: dim_employee(raw["raw_employees"], t["dim_territory"], as_of),
+        "dim_customer": lambda: dim_customer(raw["raw_customers"], t["dim_territory"], revenue,
+                                             thresholds, as_of),
+        "fact_sales": lambda: fact_sales(raw["raw_sales_order_lines"], raw["raw_sales_orders"],
+                                         raw["raw_exchange_rates"], t, cfg, numbered=number_fact),
+    })
+    return SilverStar(t, revenue, thresholds)

@@ -21,6 +21,7 @@ def spark():
     ck = tempfile.mkdtemp(prefix="ledgerloom-test-")
     session = (SparkSession.builder.master("local[4]")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
