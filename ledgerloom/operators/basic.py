@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 def conform_columns(df: DataFrame, mapping: Mapping[str, str] | Sequence[tuple[str, str]],
                     types: Mapping[str, str] | None = None) -> DataFrame:
-    """Select, order and rename columns to a table's contract (``source -> target``).
+    """Select, order and rename columns to a table's declared column list (``source -> target``).
 
     ``types`` optionally casts target columns.
     """

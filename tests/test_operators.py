@@ -8,6 +8,7 @@ import random
 from collections import Counter
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import money
@@ -202,3 +203,25 @@ def test_top_operators_and_conform(spark):
     assert [r["item"] for r in top2] == ["x", "y"]
     out = conform_columns(df, [("v", "value"), ("g", "group")], {"value": "double"})
     assert out.columns == ["value", "group"] and dict(out.dtypes)["value"] == "double"
+
+
+def test_aggregate_operators(spark):
+    from ledgerloom.operators.aggregates import (activity_span, distinct_counts, grouped_totals,
+                                                 pivot_year_distinct, pivot_year_sum)
+
+    rows = [("a", 1, 2022, dt.date(2022, 1, 5), 0.1), ("a", 1, 2022, dt.date(2022, 3, 1), 0.2),
+            ("a", 2, 2023, dt.date(2023, 1, 1), 0.3), ("b", None, 2023, None, None)]
+    df = spark.createDataFrame(rows, "g string, o long, y int, d date, amt double")
+    tot = {r["g"]: r for r in grouped_totals(df, ["g"], money_cols=["amt"]).collect()}
+    assert tot["a"]["amt"] == 0.6 and tot["a"]["row_count"] == 3 and tot["b"]["amt"] is None
+    dc = {r["g"]: r["o_count"] for r in distinct_counts(df, ["g"], ["o"]).collect()}
+    assert dc == {"a": 2, "b": 0}
+    span = {r["g"]: (r["first_d"], r["last_d"]) for r in activity_span(df, ["g"], "d").collect()}
+    assert span["a"] == (dt.date(2022, 1, 5), dt.date(2023, 1, 1)) and span["b"] == (None, None)
+    piv = df.groupBy("g").agg(*[c.alias(f"r{y}") for c, y in
+                                zip(pivot_year_sum("y", "amt", [2022, 2024]), [2022, 2024])],
+                              *[c.alias(f"o{y}") for c, y in
+                                zip(pivot_year_distinct("y", "o", [2022, 2024]), [2022, 2024])])
+    got = {r["g"]: r for r in piv.collect()}
+    assert got["a"]["r2022"] == pytest.approx(0.3) and got["a"]["r2024"] is None
+    assert got["a"]["o2022"] == 1 and got["a"]["o2024"] == 0

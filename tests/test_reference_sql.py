@@ -12,6 +12,7 @@ import pytest
 
 from ledgerloom import jobs
 from ledgerloom.plans.sql import REFERENCE_QUERIES, reference_sql
+from ledgerloom.plans.sql.gold import CLOCK_COLUMNS, GOLD_REFERENCE_QUERIES, gold_reference_sql
 from ledgerloom.schemas import RAW_TABLES
 
 
@@ -67,8 +68,6 @@ def test_job_matches_reference_sql(spark, duck, sf_dir, name):
         assert all(_same(x, y) for x, y in zip(g, w)), (g, w)
 
 
-from ledgerloom.plans.sql.gold import CLOCK_COLUMNS, GOLD_REFERENCE_QUERIES, gold_reference_sql  # noqa: E402
-
 
 @pytest.mark.parametrize("name", GOLD_REFERENCE_QUERIES)
 def test_gold_table_matches_reference_sql(spark, duck, sf_dir, name):
