@@ -78,6 +78,8 @@ def aggregate_join_back(df: DataFrame, agg: DataFrame, on: str | Sequence[str])
 HOT_KEY_SHARE = 0.01
 HOT_KEY_SAMPLE = 0.01
 HOT_DIM_ROWS = 1_000_000
+# A dimension counted at no more rows than this is broadcast whole.
+BROADCAST_DIM_ROWS = 1_000_000
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,
@@ -97,10 +99,12 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,
 def skew_split_lookup_join(df: DataFrame, dim: DataFrame, on: str, cols: Sequence[str],
                            how: str = "left", share: float = HOT_KEY_SHARE,
                            fraction: float = HOT_KEY_SAMPLE,
-                           max_hot_dim_rows: int = HOT_DIM_ROWS) -> DataFrame:
+                           max_hot_dim_rows: int = HOT_DIM_ROWS,
+                           broadcast_rows: int = BROADCAST_DIM_ROWS) -> DataFrame:
     """A dimension join that keeps keys holding a large share of ``df`` off the shuffle.
 
-    Rows whose key is hot (nominated on a sample; at most ``1 / share`` keys)
+    A dimension counted at no more than ``broadcast_rows`` rows is broadcast
+    whole, so nothing shuffles.  For a larger one, rows whose key is hot (nominated on a sample; at most ``1 / share`` keys)
     join the dimension rows of those keys by broadcast, once their count is
     checked to be at most ``max_hot_dim_rows``; every other row, null keys
     included, takes the ordinary shuffle join.  The two parts are disjoint and
@@ -108,6 +112,8 @@ def skew_split_lookup_join(df: DataFrame, dim: DataFrame, on: str, cols: Sequenc
     the plain join.  ``how`` is ``"left"`` or ``"inner"``.
     """
     right = dim.select(on, *cols)
+    if right.count() <= broadcast_rows:
+        return df.join(F.broadcast(right), on, how)
     hot = hot_keys(df, on, share, fraction)
     if not hot:
         return df.join(right, on, how)
