@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import money
-from ledgerloom.operators.joins import fx_rate_join
+from ledgerloom.operators.joins import fx_rate_join, skew_split_lookup_join
 
 
 def assign_from_pool(orders: DataFrame, employees: DataFrame, fallback: int = 1) -> DataFrame:
@@ -67,7 +67,8 @@ def localize_list_prices(lines: DataFrame, orders: DataFrame, products: DataFram
     o = fx_rate_join(orders.select("order_id", "order_date", "currency_code"), rates)
     o = o.withColumn("_rate", money.fx_rate("currency_code", "exchange_rate"))
     ln = lines.select("line_id", "order_id", "product_id", "unit_price")
-    j = ln.join(o, "order_id").join(products.select("product_id", "list_price_usd"), "product_id")
+    j = skew_split_lookup_join(ln.join(o, "order_id"), products, "product_id",
+                               ["list_price_usd"], how="inner")
     expected = money.localize_price("list_price_usd", "_rate")
     return j.select("line_id", "order_id", "product_id", "currency_code", "unit_price",
                     expected.alias("expected_unit_price"),

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import money
+from ledgerloom.operators.joins import skew_split_lookup_join
 
 MEASURES = ("total_revenue", "total_cost", "gross_profit", "gross_margin", "total_orders",
             "total_units_sold", "avg_order_value")
@@ -114,7 +115,13 @@ def star_attributes(t: Mapping[str, DataFrame], by: Iterable[Attr],
         cols = [(a.column, f"_attr_{a.alias}") for a in by if a.role == role]
         fact, fk = _fact_key(fact, t, role)
         dim, key = _role_table(t, role, cols)
-        fact = fact.join(dim, fact[fk] == dim[key], "left").drop(key)
+        if role in SMALL_ROLES:
+            fact = fact.join(dim, fact[fk] == dim[key], "left").drop(key)
+        else:
+            # Customers and products grow: broadcast when counted small, else
+            # split hot keys off the shuffle.
+            fact = skew_split_lookup_join(fact, dim.withColumnRenamed(key, fk), fk,
+                                          [a for _c, a in cols])
     for a in by:
         if a.role == "fact":
             if a.alias != a.column:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ledgerloom.functions import money
 from ledgerloom.operators.basic import preview
+from ledgerloom.operators.joins import skew_split_lookup_join
 from ledgerloom.operators.keys import exact_lower_percentiles
 
 MIN_ROW_TOLERANCE = 0.98
@@ -184,7 +185,8 @@ def territory_domestic_conflicts(orders: DataFrame, customers: DataFrame,
          .distinct()
          .join(terr.withColumnRenamed("territory_id", "customer_territory_id")
                .withColumnRenamed("territory_type", "_ct"), "customer_territory_id"))
-    j = o.join(c, "customer_id").where(F.col("_ot") != F.col("_ct"))
+    j = skew_split_lookup_join(o, c, "customer_id", ["customer_territory_id", "_ct"],
+                               how="inner").where(F.col("_ot") != F.col("_ct"))
     return j.select("order_id", "customer_id", "order_territory_id",
                     "customer_territory_id").distinct()
 
