@@ -178,6 +178,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")))
 
 
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of each component, the smallest doc_id, with all its columns."""
+    copies = materialize(near_duplicates(documents).where("not kept").select("doc_id"), "copies")
+    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+
+
 def documents_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate components over the ``documents`` table."""
     return near_duplicates(spark.read.parquet(f"{source_dir}/documents.parquet"))

@@ -71,6 +71,19 @@ class QualityModel:
         return compression_scores(raw, self.good, self.bad)
 
 
+def good_documents(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """The documents that the model accepts, with all their columns, in one pass without a shuffle."""
+    model = QualityModel(training_sample(documents, labels, "quality", F.lit(True), sample))
+
+    def accept(batches):
+        for batch in batches:
+            scores = model.calibration([model.scores(raw) for raw in text_bytes(batch.column("text"))]
+                                       or np.empty((0, 3)))
+            yield batch.filter(pa.array(scores >= ACCEPTED))
+
+    return documents.mapInArrow(accept, documents.schema)
+
+
 def quality_scores(documents: DataFrame, labels: DataFrame, used_for_training=None,
                    sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Probability that each document is of good quality: doc_id, score, predicted.
