@@ -113,7 +113,8 @@ def pack(documents: DataFrame, length: int = SEQUENCE_TOKENS, tokenizer_dir: str
     totals = tokens.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("part", F.coalesce(F.sum("part_tokens").over(earlier), F.lit(0)).alias("part_start"))
-    placed = tokens.join(offsets, "part").withColumn("at", F.col("part_start") + F.col("before"))
+    # One row per partition of the input, so the broadcast stays small at any size.
+    placed = tokens.join(F.broadcast(offsets), "part").withColumn("at", F.col("part_start") + F.col("before"))
     first = F.expr(f"at div {length}")
     last = F.expr(f"(at + n_tokens - 1) div {length}")
     pieces = placed.select(
