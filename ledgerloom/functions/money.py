@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 
 from ledgerloom.schemas import MONEY, RATE
 
-WIDE = T.DecimalType(20, 2)
-COUNT = T.DecimalType(20, 0)
+WIDE = T.DecimalType(30, 2)
+CENTS = T.DecimalType(18, 0)
+COUNT = T.DecimalType(28, 0)
 
 
 def _c(col: Column | str) -> Column:
@@ -82,8 +83,8 @@ def cents(amount: Column | str) -> Column:
 
 
 def sum_cents(amount: Column | str) -> Column:
-    """Aggregate: exact sum of two-decimal amounts, in cents."""
-    return F.sum(cents(amount))
+    """Aggregate: exact sum of two-decimal amounts, in cents; a decimal, so no total overflows."""
+    return F.sum(cents(amount).cast(CENTS))
 
 
 def cents_to_money(c: Column | str) -> Column:

@@ -14,8 +14,6 @@ folder is checked at scale 1.
 from __future__ import annotations
 
 import datetime as dt
-import os
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,12 +33,6 @@ from ledgerloom.streaming import monthly_revenue as stream
 Star = dict[str, DataFrame]
 
 
-def scale_from_path(path: str) -> float:
-    """Scale of a folder named ``sf<scale>``; 1.0 otherwise."""
-    m = re.fullmatch(r"sf(\d+(?:\.\d+)?)", os.path.basename(os.path.normpath(path)))
-    return float(m.group(1)) if m else 1.0
-
-
 def _raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return silver.read_raw(spark, source_dir)
 
@@ -64,9 +56,11 @@ def _store(spark: SparkSession, df: DataFrame, name: str, by: list[str] | None =
 
 # --------------------------------------------------------------------------- bronze
 
-def bronze_ingest(spark: SparkSession, source_dir: str, scale: float | None = None) -> DataFrame:
-    """Load the nine raw tables unchanged into bronze and check their sizes."""
-    scale = scale_from_path(source_dir) if scale is None else scale
+def bronze_ingest(spark: SparkSession, source_dir: str, scale: float = 1.0) -> DataFrame:
+    """Load the nine raw tables unchanged into bronze and check their sizes.
+
+    ``scale`` multiplies the nominal sizes of the growing tables.
+    """
     bronze = scratch_path(spark, "bronze")
     return pipeline.bronze_ingest(spark, source_dir, bronze, "parquet", scale)
 
@@ -121,15 +115,16 @@ def silver_customer_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer dimension with revenue segments, stored and read back."""
+    """Customer dimension with revenue segments, stored and read back; shows customers per segment."""
     star = _star(spark, source_dir)
-    return _store(spark, star["dim_customer"], "dim_customer")
+    stored = _store(spark, star["dim_customer"], "dim_customer")
+    quality.segment_distribution(stored).show(truncate=False)
+    return stored
 
 
 def _silver_run(spark: SparkSession, source_dir: str, cfg: RunConfig | None = None,
-                scale: float | None = None) -> tuple[str, pipeline.SilverRun]:
+                scale: float = 1.0) -> tuple[str, pipeline.SilverRun]:
     cfg = cfg or RunConfig()
-    scale = scale_from_path(source_dir) if scale is None else scale
     root = scratch_path(spark, "silver")
     run = pipeline.silver_refresh(spark, _raw(spark, source_dir), root, cfg, scale)
     return root, run
@@ -142,9 +137,14 @@ def silver_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return layer_scan(spark, root, "fact_sales").select(*[c for c, _ in silver.FACT_COLUMNS])
 
 
-def silver_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the whole silver layer; per-table size checks and null fact keys."""
-    _root, run = _silver_run(spark, source_dir)
+def silver_build(spark: SparkSession, source_dir: str, scale: float = 1.0) -> DataFrame:
+    """Store the whole silver layer; per-table size checks and null fact keys.
+
+    Customers per segment and the quartiles of line margin are shown on the way.
+    """
+    root, run = _silver_run(spark, source_dir, scale=scale)
+    run.segments.show(truncate=False)
+    quality.column_profile(layer_scan(spark, root, "fact_sales"), "gross_margin_pct").show(truncate=False)
     return run.checks
 
 
@@ -214,8 +214,7 @@ def territory_domestic_conflicts(spark: SparkSession, source_dir: str) -> DataFr
 
 def layer_row_counts(spark: SparkSession, source_dir: str, layer: str = "bronze") -> DataFrame:
     """Row count of every stored table of one layer, after refreshing it."""
-    cfg = RunConfig()
-    scale = scale_from_path(source_dir)
+    cfg, scale = RunConfig(), 1.0
     warehouse = scratch_path(spark, "warehouse")
     bronze, silver_root, gold_root = (pipeline.layer_root(warehouse, x) for x in pipeline.LAYERS)
     pipeline.bronze_ingest(spark, source_dir, bronze, "parquet", scale).collect()
@@ -360,7 +359,7 @@ def gold_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_revenue_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly USD revenue kept by a stream over the order-line files."""
     raw = _raw(spark, source_dir)
-    lines = stream.line_stream(spark, source_dir, "raw_sales_order_lines.parquet")
+    lines = stream.line_stream(spark, f"{source_dir}/raw_sales_order_lines.parquet")
     run = scratch_path(spark, "monthly_revenue_stream")
     return stream.run_monthly_revenue_stream(spark, lines, raw["raw_sales_orders"],
                                              raw["raw_exchange_rates"], f"{run}/totals",
@@ -390,8 +389,10 @@ def gold_sales_by_territory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly sales summary, stored and read back."""
-    return _gold(spark, source_dir, "gold_sales_by_month")
+    """Monthly sales summary, stored and read back; shows the months with revenue and growth."""
+    stored = _gold(spark, source_dir, "gold_sales_by_month")
+    quality.month_coverage(stored).show(120, truncate=False)
+    return stored
 
 
 def gold_product_category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -404,21 +405,22 @@ def gold_international_vs_domestic(spark: SparkSession, source_dir: str) -> Data
     return _gold(spark, source_dir, "gold_international_vs_domestic")
 
 
-def gold_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store silver, then all six gold tables; per-table size checks."""
+def gold_build(spark: SparkSession, source_dir: str, scale: float = 1.0) -> DataFrame:
+    """Store silver, then all six gold tables; per-table size checks. Shows the months with revenue and growth."""
     cfg = RunConfig()
-    scale = scale_from_path(source_dir)
     silver_root, run = _silver_run(spark, source_dir, cfg, scale)
     run.checks.collect()
     gold_root = scratch_path(spark, "gold")
-    return pipeline.gold_refresh(spark, pipeline.read_silver(spark, silver_root), gold_root, cfg,
-                                 scale)
+    checks = pipeline.gold_refresh(spark, pipeline.read_silver(spark, silver_root), gold_root, cfg,
+                                   scale)
+    quality.month_coverage(layer_scan(spark, gold_root, "gold_sales_by_month")).show(120, truncate=False)
+    return checks
 
 
-def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, source_dir: str, scale: float = 1.0) -> DataFrame:
     """Raw files to bronze to silver to gold; sizes of every stored table."""
     return pipeline.full_refresh(spark, source_dir, scratch_path(spark, "warehouse"), RunConfig(),
-                                 "parquet", scale_from_path(source_dir))
+                                 "parquet", scale)
 
 
 def gold_default_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -71,6 +71,6 @@ def share_of_total(value: Column | str, dp: int = 4) -> Column:
     row count is bounded (a few dozen groups), not on row-level data.
     """
     v = F.col(value) if isinstance(value, str) else value
-    dec = v.cast("decimal(20,2)")
+    dec = v.cast("decimal(28,2)")
     total = F.sum(dec).over(Window.partitionBy())
     return money.ratio_or_null(dec, total, dp).cast("double")

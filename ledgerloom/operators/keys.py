@@ -9,10 +9,8 @@ bucket.  Equal sort keys always fall in the same range bucket, so ranks with
 ties stay exact.
 
 ``bounded=True`` is for tables whose size is fixed by the business (a dozen
-territories, ten currencies); those are numbered with a plain window.  With
-``single_task_rows`` a table is first counted, and one no larger than that is
-numbered by a plain window too: the count proves the size bound.  Beyond it,
-or with ``single_task_rows=0``, the distributed method is used.
+territories, ten currencies); those are numbered with a plain window.  All others
+take the distributed method at every size.
 """
 
 from __future__ import annotations
@@ -25,13 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pyspark.storagelevel import StorageLevel
-
 from ledgerloom.session import materialize, shuffle_partitions
 
-# Default size up to which a counted table is numbered in a single task.
-SINGLE_TASK_ROWS = 1_000_000
-
 _BUCKET = "_range_bucket"
 _OFFSET = "_range_offset"
 
@@ -43,14 +36,9 @@ def _sort_cols(order_by: Sequence[Column | str]) -> list[Column]:
 def _bucketed(df: DataFrame, order_by: Sequence[Column | str], buckets: int | None) -> DataFrame:
     """Rows range-partitioned on the sort key, each tagged with its bucket, materialised."""
     n = buckets or shuffle_partitions(df.sparkSession)
-    # Range partitioning samples its input before the shuffle; keep the input
-    # so that the sample and the shuffle do not both recompute it.
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    staged = kept.repartitionByRange(n, *_sort_cols(order_by)).withColumn(
+    staged = df.repartitionByRange(n, *_sort_cols(order_by)).withColumn(
         _BUCKET, F.spark_partition_id())
-    out = materialize(staged, "range-buckets")
-    kept.unpersist()
-    return out
+    return materialize(staged, "range-buckets")
 
 
 def _offsets(staged: DataFrame) -> DataFrame:
@@ -72,27 +60,6 @@ def _numbered(df: DataFrame, order_by: Sequence[Column | str], out: str, fn: Col
             .drop(_BUCKET, _OFFSET))
 
 
-def _limit(single_task_rows: int | None) -> int:
-    return SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
-
-
-def _size_checked(df: DataFrame, bounded: bool, single_task_rows: int | None
-                  ) -> tuple[DataFrame, bool]:
-    """The input, stored when counted, and whether one task may number it.
-
-    The input is written once to the shared folder and counted there, so
-    numbering it afterwards (either way) reads the stored rows instead of
-    running the input again, and no memory is held between jobs.
-    """
-    if bounded:
-        return df, True
-    limit = _limit(single_task_rows)
-    if limit <= 0:
-        return df, False
-    kept = materialize(df, "size-checked")
-    return kept, kept.count() <= limit
-
-
 def _row_hashes(df: DataFrame) -> list[Column]:
     """Two independent hashes of the whole row."""
     cols = [F.col(c) for c in df.columns]
@@ -100,32 +67,25 @@ def _row_hashes(df: DataFrame) -> list[Column]:
 
 
 def dense_key(df: DataFrame, order_by: Sequence[Column | str], out: str,
-              bounded: bool = False, buckets: int | None = None,
-              single_task_rows: int | None = None, spread_copies: bool = False) -> DataFrame:
+              bounded: bool = False, buckets: int | None = None) -> DataFrame:
     """Add ``out`` = 1..N in ``order_by`` order; rows with equal keys in any order.
 
     Rows with equal keys are ordered by hashes of the whole row, so every
     recomputation gives every distinct row the same number (only identical
-    copies may trade numbers, which nothing can observe).  ``spread_copies``
-    adds a positional tiebreaker so that a huge group of identical rows
-    spreads over several ranges instead of landing in one task.
+    copies may trade numbers, which nothing can observe).
     """
-    df, small = _size_checked(df, bounded, single_task_rows)
     h1, h2 = _row_hashes(df)
-    if small:
+    if bounded:
         w = Window.orderBy(*_sort_cols(order_by), h1, h2)
         return df.withColumn(out, F.row_number().over(w).cast(T.LongType()))
     staged = df.withColumn("_h1", h1).withColumn("_h2", h2)
     ties = ["_h1", "_h2"]
-    if spread_copies:
-        staged = staged.withColumn("_tie", F.monotonically_increasing_id())
-        ties.append("_tie")
     keyed = _numbered(staged, [*order_by, *ties], out, F.row_number(), buckets)
     return keyed.drop(*ties)
 
 
 def rank_by(df: DataFrame, col: str, out: str, descending: bool = True,
-            bounded: bool = False, single_task_rows: int | None = None) -> DataFrame:
+            bounded: bool = False) -> DataFrame:
     """Add ``out`` = 1 + number of rows whose ``col`` comes strictly before.
 
     Ties share a rank and leave gaps, as SQL ``rank()``; nulls come last.  For
@@ -134,11 +94,10 @@ def rank_by(df: DataFrame, col: str, out: str, descending: bool = True,
     value order, and each row takes its value's rank by a join.
     """
     order = F.col(col).desc_nulls_last() if descending else F.col(col).asc_nulls_last()
-    df, small = _size_checked(df, bounded, single_task_rows)
-    if small:
+    if bounded:
         return df.withColumn(out, F.rank().over(Window.orderBy(order)).cast(T.LongType()))
     values = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    before = prefix_sum(values, [order], "_n", "_before", single_task_rows=single_task_rows)
+    before = prefix_sum(values, [order], "_n", "_before")
     ranks = before.select(F.col(col).alias("_rank_value"),
                           (F.col("_before") + 1).cast(T.LongType()).alias(out))
     joined = df.join(ranks, F.col(col).eqNullSafe(F.col("_rank_value")), "left")
@@ -150,23 +109,24 @@ def lower_percentile_positions(n: int, ps: Sequence[float]) -> list[int]:
     return [max(1, math.ceil(Fraction(str(p)) * n)) for p in ps]
 
 
-def exact_lower_percentiles(df: DataFrame, col: str, ps: Sequence[float],
-                            single_task_rows: int | None = None) -> tuple[int, list]:
+def exact_lower_percentiles(df: DataFrame, col: str, ps: Sequence[float]) -> tuple[int, list]:
     """Observed values at positions ``ceil(p * n)`` of ``col`` in ascending order.
 
     The smallest value ``v`` with at least ``p`` of the non-null values at or
     below ``v``; never interpolated.  Returns ``(n, values)``; values are
-    ``None`` when ``n`` is 0.  Only the requested values reach the driver.
+    ``None`` when ``n`` is 0.  Rows are counted per distinct value first, so a value
+    that most rows share is one row afterwards; only the requested values reach the driver.
     """
-    values = df.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull())
-    n = values.count()
+    counted = materialize(df.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull())
+                          .groupBy("_v").agg(F.count(F.lit(1)).alias("_n")), "value-counts")
+    n = int(counted.agg(F.sum("_n")).first()[0] or 0)
     if n == 0:
         return 0, [None for _ in ps]
     targets = lower_percentile_positions(n, ps)
-    numbered = dense_key(values, ["_v"], "_pos", bounded=n <= _limit(single_task_rows),
-                         single_task_rows=0)
-    found = {r["_pos"]: r["_v"] for r in
-             numbered.where(F.col("_pos").isin(sorted(set(targets)))).collect()}
+    at = F.explode(F.array(*(F.lit(t) for t in sorted(set(targets))))).alias("_at")
+    placed = prefix_sum(counted, ["_v"], "_n", "_before").select("_v", "_n", "_before", at)
+    found = {r["_at"]: r["_v"] for r in placed.where(
+        (F.col("_at") > F.col("_before")) & (F.col("_at") <= F.col("_before") + F.col("_n"))).collect()}
     return n, [found[t] for t in targets]
 
 
@@ -185,8 +145,7 @@ def approx_lower_percentiles(df: DataFrame, col: str, ps: Sequence[float],
 
 
 def prefix_sum(df: DataFrame, order_by: Sequence[Column | str], value: str, out: str,
-               buckets: int | None = None, single_task_rows: int | None = None
-               ) -> DataFrame:
+               buckets: int | None = None) -> DataFrame:
     """Add ``out`` = sum of ``value`` over all rows before this one in ``order_by`` order.
 
     Exclusive running total, distributed like :func:`dense_key`.  Exact when
@@ -194,10 +153,6 @@ def prefix_sum(df: DataFrame, order_by: Sequence[Column | str], value: str, out:
     tile ``[0, total)`` without gaps or overlaps.
     """
     zero = F.lit(0).cast(df.schema[value].dataType)
-    df, small = _size_checked(df, False, single_task_rows)
-    if small:
-        w = Window.orderBy(*_sort_cols(order_by)).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, F.coalesce(F.sum(value).over(w), zero))
     staged = _bucketed(df, order_by, buckets)
     sums = staged.groupBy(_BUCKET).agg(F.sum(value).alias("_s"))
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)

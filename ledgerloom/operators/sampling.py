@@ -47,11 +47,10 @@ def weighted_sample(df: DataFrame, key: str, weight: str, n: int, seed: int = 42
     tot = F.lit(total).cast(WEIGHT)
 
     def cell(x: F.Column) -> F.Column:
-        return F.floor(x * F.lit(cells) / tot).cast("long")
+        return F.least(F.floor(x * F.lit(cells) / tot).cast("long"), F.lit(cells - 1))
 
     listed = iv.select(key, "_lo", "_hi",
-                       F.explode(F.sequence(cell(F.col("_lo")),
-                                            F.least(cell(F.col("_hi")), F.lit(cells - 1))))
+                       F.explode(F.sequence(cell(F.col("_lo")), cell(F.col("_hi"))))
                        .alias("_cell"))
     frac = (F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(_UNIT)).cast(T.DecimalType(20, 0))
             / F.lit(_UNIT).cast(T.DecimalType(20, 0)))

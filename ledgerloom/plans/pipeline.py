@@ -92,7 +92,6 @@ class SilverRun:
 
     checks: DataFrame
     segments: DataFrame
-    margin_profile: DataFrame
 
 
 def silver_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], silver: str,
@@ -120,8 +119,7 @@ def silver_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], silver: st
     null_keys = int(nulls.first()["null_keys"] or 0)
     checks = checks.withColumn(
         "null_keys", F.when(F.col("table_name") == "fact_sales", F.lit(null_keys)).cast("bigint"))
-    return SilverRun(checks, quality.segment_distribution(stored["dim_customer"]),
-                     quality.column_profile(stored["fact_sales"], "gross_margin_pct"))
+    return SilverRun(checks, quality.segment_distribution(stored["dim_customer"]))
 
 
 def read_silver(spark: SparkSession, silver: str) -> dict[str, DataFrame]:
@@ -152,11 +150,14 @@ def read_gold(spark: SparkSession, gold: str) -> dict[str, DataFrame]:
 
 def full_refresh(spark: SparkSession, source: str, warehouse: str, cfg: RunConfig,
                  fmt: str = "parquet", scale: float = 1.0) -> DataFrame:
-    """Bronze, then silver, then gold, with one ``as_of``; sizes of every stored table."""
+    """Bronze, then silver, then gold, with one ``as_of``; sizes of every stored table.
+
+    The size checks of each layer are shown as it is done.
+    """
     bronze, silver, gold = (layer_root(warehouse, layer) for layer in LAYERS)
-    bronze_ingest(spark, source, bronze, fmt, scale).collect()
-    silver_refresh(spark, read_bronze(spark, bronze), silver, cfg, scale).checks.collect()
-    gold_refresh(spark, read_silver(spark, silver), gold, cfg, scale).collect()
+    bronze_ingest(spark, source, bronze, fmt, scale).show(truncate=False)
+    silver_refresh(spark, read_bronze(spark, bronze), silver, cfg, scale).checks.show(truncate=False)
+    gold_refresh(spark, read_silver(spark, silver), gold, cfg, scale).show(truncate=False)
     return layer_row_counts(spark, warehouse)
 
 

@@ -65,17 +65,20 @@ RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
 # Topic folder of each raw CSV in a production drop: <root>/<folder>/<table>.csv.
 RAW_FOLDERS: dict[str, str] = {
-    "raw_product_categories": "products",
-    "raw_products": "products",
-    "raw_territories": "reference",
-    "raw_employees": "reference",
-    "raw_currencies": "reference",
-    "raw_exchange_rates": "reference",
-    "raw_customers": "customers",
-    "raw_sales_orders": "sales",
-    "raw_sales_order_lines": "sales",
+    "raw_product_categories": "Products",
+    "raw_products": "Products",
+    "raw_territories": "Reference",
+    "raw_employees": "Reference",
+    "raw_currencies": "Reference",
+    "raw_exchange_rates": "Reference",
+    "raw_customers": "Customers",
+    "raw_sales_orders": "Sales",
+    "raw_sales_order_lines": "Sales",
 }
 
+# Tables with free text that may hold line breaks.
+MULTI_LINE_TABLES = frozenset({"raw_products", "raw_sales_orders"})
+
 # Fixed sizes of the reference tables, and sizes per unit of scale of the
 # growing ones.  Order lines carry no expectation.
 FIXED_ROWS = {

@@ -12,9 +12,11 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.schemas import RAW_FOLDERS, RAW_SCHEMAS
+from ledgerloom.schemas import MULTI_LINE_TABLES, RAW_FOLDERS, RAW_SCHEMAS
+from ledgerloom.session import shuffle_partitions
 
 CSV_OPTIONS = {
     "header": "true",
@@ -25,23 +27,25 @@ CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": "",
     "dateFormat": "yyyy-MM-dd",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "multiLine": "true",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+#: Reading accepts a blank or a T before the time, with or without fractions and zone.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"timestampFormat": "yyyy-MM-dd[' ']['T']HH:mm:ss[.SSSSSS][.SSS][XXX]"}
 
 
 def table_path(root: str, table: str) -> str:
     return os.path.join(root, table) if "://" not in root else f"{root.rstrip('/')}/{table}"
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None
-             ) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
+             multi_line: bool = False) -> DataFrame:
     """Read a header CSV (quoted commas, UTF-8, empty field = null).
 
     With ``schema`` the declared types are used; without one they are inferred,
-    which costs an extra pass and may change between loads.
+    which costs an extra pass and may change between loads.  ``multi_line`` allows line
+    breaks inside quoted fields; a file is then read by one task.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS, multiLine=multi_line)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
 
@@ -55,7 +59,7 @@ def raw_scan(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -
     schema = RAW_SCHEMAS[table]
     if fmt == "csv":
         return csv_scan(spark, table_path(table_path(root, RAW_FOLDERS[table]), f"{table}.csv"),
-                        schema)
+                        schema, multi_line=table in MULTI_LINE_TABLES)
     df = spark.read.format(fmt).load(table_path(root, f"{table}.{fmt}"))
     return conform_to_schema(df, schema)
 
@@ -76,11 +80,12 @@ def partitioned_write(df: DataFrame, root: str, table: str, by: Sequence[str],
                       fmt: str = "parquet") -> str:
     """Full overwrite laid out in one folder per value of ``by``.
 
-    Rows are first clustered by the partition columns so that each task writes
-    few files per partition value.
+    Each value's rows are dealt to several tasks, as many as the session's shuffle
+    width at most; adaptive execution joins small ones, so files keep a useful size.
     """
     path = table_path(root, table)
-    (df.repartition(*by).write.format(fmt).mode("overwrite").partitionBy(*by).save(path))
+    share = F.pmod(F.xxhash64(*df.columns), F.lit(shuffle_partitions(df.sparkSession)))
+    (df.repartition(*by, share).write.format(fmt).mode("overwrite").partitionBy(*by).save(path))
     return path
 
 

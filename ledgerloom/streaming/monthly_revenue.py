@@ -25,11 +25,15 @@ TOTALS_SCHEMA = "year_month string, revenue_usd double, lines bigint"
 
 def line_stream(spark: SparkSession, folder: str, file_glob: str = "*",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Order-line files of a folder as a stream, with the declared schema."""
+    """Order-line files as a stream, with the declared schema; ``folder`` may also be one file."""
     reader = (spark.readStream.schema(RAW_SCHEMAS["raw_sales_order_lines"])
               .option("pathGlobFilter", file_glob))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    # Spark streams from a plain path only if it is a folder; a pattern may also name one file.
+    if not set(folder) & set("*?[{"):
+        folder = folder.rstrip("/")
+        folder = f"{folder[:-1]}[{folder[-1]}]"
     return reader.parquet(folder)
 
 

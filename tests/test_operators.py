@@ -26,7 +26,7 @@ def test_dense_key_matches_global_numbering(spark):
     rows += [(77, 2, 6000 + i) for i in range(1500)]  # one large group of equal keys
     df = spark.createDataFrame(rows, "a long, b int, id long")
     for limit in (0, 10_000):  # distributed, then single task behind the size check
-        got = dense_key(df, ["a", "b"], "k", buckets=7, single_task_rows=limit).collect()
+        got = dense_key(df, ["a", "b"], "k", buckets=7).collect()
         assert sorted(r["k"] for r in got) == list(range(1, len(rows) + 1))
         by_key = sorted(got, key=lambda r: r["k"])
         keys = [(r["a"] is not None, r["a"] if r["a"] is not None else 0, r["b"]) for r in by_key]
@@ -37,11 +37,11 @@ def test_rank_by_has_sql_rank_semantics(spark):
     vals = [5, 3, 3, 9, 9, 9, 1, 0, 3] + [4] * 500
     df = spark.createDataFrame([(v,) for v in vals], "v long")
     for limit in (0, 10_000):
-        got = rank_by(df, "v", "r", single_task_rows=limit).collect()
+        got = rank_by(df, "v", "r").collect()
         assert len(got) == len(vals)
         for r in got:
             assert r["r"] == 1 + sum(1 for v in vals if v > r["v"])
-    asc = rank_by(df, "v", "r", descending=False, single_task_rows=0).collect()
+    asc = rank_by(df, "v", "r", descending=False).collect()
     for r in asc:
         assert r["r"] == 1 + sum(1 for v in vals if v < r["v"])
 
@@ -52,7 +52,7 @@ def test_exact_lower_percentiles(spark):
     df = spark.createDataFrame([(v,) for v in vals], "v decimal(18,2)")
     s = sorted(v for v in vals if v is not None)
     for limit in (0, 10_000):
-        n, (p60, p90) = exact_lower_percentiles(df, "v", [0.6, 0.9], single_task_rows=limit)
+        n, (p60, p90) = exact_lower_percentiles(df, "v", [0.6, 0.9])
         assert n == len(s)
         assert p60 == s[math.ceil(0.6 * n) - 1] and p90 == s[math.ceil(0.9 * n) - 1]
     n_a, (a60, _a90) = approx_lower_percentiles(df, "v", [0.6, 0.9])
@@ -70,7 +70,7 @@ def test_prefix_sum_tiles_the_total(spark):
     rows = [(i, Decimal(i % 5)) for i in range(200)]
     df = spark.createDataFrame(rows, "k long, w decimal(30,9)")
     for limit in (0, 10_000):
-        got = sorted(prefix_sum(df, ["k"], "w", "lo", buckets=4, single_task_rows=limit).collect(),
+        got = sorted(prefix_sum(df, ["k"], "w", "lo", buckets=4).collect(),
                      key=lambda r: r["k"])
         acc = Decimal(0)
         for r in got:
