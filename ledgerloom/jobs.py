@@ -5,10 +5,6 @@ must store tables write them under the session's shared folder
 (``spark.checkpoint.dir``), in a fresh folder per run, and return what they
 stored read back from storage.  Everything else is lazy: the returned
 DataFrame runs when the caller collects or writes it.
-
-A folder named ``sf<scale>`` (for example ``sf0.1``) is taken to hold data at
-that scale, which sets the nominal row counts of the size checks; any other
-folder is checked at scale 1.
 """
 
 from __future__ import annotations
@@ -22,12 +18,14 @@ from ledgerloom.config import RunConfig
 from ledgerloom.functions import calendar as cal
 from ledgerloom.functions import money
 from ledgerloom.operators import orders as order_ops
+from ledgerloom.operators.basic import table_scan
 from ledgerloom.operators.sampling import latest_value, weighted_sample
 from ledgerloom.operators.windows import prior_period, rolling_sum, top_per_group
-from ledgerloom.plans import gold, measures, pipeline, quality, reports, silver
+from ledgerloom.plans import baskets, cleansing, gold, measures, pipeline, quality, reports, silver
+from ledgerloom.plans.history import record_history
 from ledgerloom.session import scratch_path
 from ledgerloom.sources.files import (csv_export, csv_read_back, layer_scan, partitioned_write,
-                                      table_overwrite)
+                                      register_tables, table_overwrite)
 from ledgerloom.streaming import monthly_revenue as stream
 
 Star = dict[str, DataFrame]
@@ -153,9 +151,7 @@ def fact_sales_for_year(spark: SparkSession, source_dir: str, year: int = 2023)
     root, run = _silver_run(spark, source_dir)
     run.checks.collect()
     fact = layer_scan(spark, root, "fact_sales").where(F.col("year") == year)
-    return fact.select("sales_key", "order_id", "line_id", "date_key", "customer_key",
-                       "product_key", "extended_price_usd", "gross_profit_usd", "order_status",
-                       "year")
+    return fact.select(*[c for c, _ in silver.FACT_COLUMNS])
 
 
 # --------------------------------------------------------------------------- checks
@@ -366,6 +362,28 @@ def monthly_revenue_stream(spark: SparkSession, source_dir: str) -> DataFrame:
                                              f"{run}/checkpoint")
 
 
+def cleansed_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trusted sales lines in USD in one table, rejected lines with their reason in another; both read back."""
+    raw = _raw(spark, source_dir)
+    lines = cleansing.cleansed_sales_lines(*(raw[f"raw_{t}"] for t in (
+        "sales_order_lines", "sales_orders", "customers", "products", "exchange_rates")))
+    root = scratch_path(spark, "sales_lines")
+    # One pass writes both tables, each in a folder of its own.
+    outcome = F.when(F.col("reject_reason").isNull(), "clean").otherwise("rejected")
+    lines.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(root)
+    return spark.read.parquet(root).drop("outcome")
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each customer's record with its period, stored and read back."""
+    return _store(spark, record_history(_raw(spark, source_dir)["raw_customers"], "customer_id"), "customer_history")
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than by chance."""
+    return baskets.products_bought_together(_raw(spark, source_dir)["raw_sales_order_lines"])
+
+
 # --------------------------------------------------------------------------- gold
 
 def _gold(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -540,6 +558,14 @@ def report_customer_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_detail(_star(spark, source_dir))
 
 
+def sales_report_refresh(spark: SparkSession, source_dir: str, database: str = "sales_silver") -> DataFrame:
+    """Every dataset of the sales report, computed from silver tables that are stored once and read by name."""
+    root, run = _silver_run(spark, source_dir)
+    run.checks.show(truncate=False)
+    register_tables(spark, root, silver.SILVER_TABLES, database)
+    return reports.all_datasets({t: table_scan(spark, f"{database}.{t}") for t in silver.SILVER_TABLES})
+
+
 def report_customer_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct company names of the customer dimension."""
     return reports.customer_names(_star(spark, source_dir))

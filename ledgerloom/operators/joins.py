@@ -2,10 +2,10 @@
 
 All joins are equi-joins.  Reference tables whose size is fixed by the
 business (calendar, exchange rates, currencies, territories, categories,
-employees) are broadcast; customer and product dimensions grow with the
-business and are shuffle-joined.  A single customer or product may hold a
-large share of all order lines, so those joins split hot keys off the shuffle
-(:func:`skew_split_lookup_join`).
+employees) are broadcast.  Customer and product dimensions grow with the business:
+they are broadcast while their measured size is small and shuffle-joined beyond it.  A
+single customer or product may hold a large share of all order lines, so those shuffle
+joins split hot keys off (:func:`skew_split_lookup_join`).
 """
 
 from __future__ import annotations
@@ -73,13 +73,18 @@ def aggregate_join_back(df: DataFrame, agg: DataFrame, on: str | Sequence[str])
     return out.drop(*[f"_jb_{k}" for k in keys])
 
 
-# Share of sampled rows at which a key counts as hot, the sample fraction, and
-# the most dimension rows the hot keys may bring before the plain join is used.
+# Share of sampled rows at which a key counts as hot, and the sample fraction.
 HOT_KEY_SHARE = 0.01
 HOT_KEY_SAMPLE = 0.01
-HOT_DIM_ROWS = 1_000_000
-# A dimension counted at no more rows than this is broadcast whole.
-BROADCAST_DIM_ROWS = 1_000_000
+# The most bytes of dimension rows that are broadcast.
+BROADCAST_BYTES = 64 << 20
+
+
+def row_bytes(df: DataFrame) -> int:
+    """Measured size of the rows: 8 bytes a value, the length of each text, 16 bytes a row."""
+    texts = [F.coalesce(F.octet_length(n), F.lit(0)) for n, t in df.dtypes if t == "string"]
+    width = sum(texts, F.lit(16 + 8 * len(df.columns)))
+    return int(df.agg(F.sum(width.cast("long"))).first()[0] or 0)
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,
@@ -99,27 +104,27 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,
 def skew_split_lookup_join(df: DataFrame, dim: DataFrame, on: str, cols: Sequence[str],
                            how: str = "left", share: float = HOT_KEY_SHARE,
                            fraction: float = HOT_KEY_SAMPLE,
-                           max_hot_dim_rows: int = HOT_DIM_ROWS,
-                           broadcast_rows: int = BROADCAST_DIM_ROWS) -> DataFrame:
+                           max_hot_bytes: int = BROADCAST_BYTES,
+                           broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """A dimension join that keeps keys holding a large share of ``df`` off the shuffle.
 
-    A dimension counted at no more than ``broadcast_rows`` rows is broadcast
-    whole, so nothing shuffles.  For a larger one, rows whose key is hot (nominated on a sample; at most ``1 / share`` keys)
-    join the dimension rows of those keys by broadcast, once their count is
-    checked to be at most ``max_hot_dim_rows``; every other row, null keys
+    A dimension of at most ``broadcast_bytes`` is broadcast whole, so nothing shuffles.
+    For a larger one, rows whose key is hot (nominated on a sample; at most ``1 / share``
+    keys) join the dimension rows of those keys by broadcast, once these are checked to
+    take at most ``max_hot_bytes``; every other row, null keys
     included, takes the ordinary shuffle join.  The two parts are disjoint and
     together hold every row.  Without hot keys, or past the size check, this is
     the plain join.  ``how`` is ``"left"`` or ``"inner"``.
     """
     right = dim.select(on, *cols)
-    if right.count() <= broadcast_rows:
+    if row_bytes(right) <= broadcast_bytes:
         return df.join(F.broadcast(right), on, how)
     hot = hot_keys(df, on, share, fraction)
     if not hot:
         return df.join(right, on, how)
     is_hot = F.col(on).isin(hot)
     hot_dim = right.where(is_hot)
-    if hot_dim.count() > max_hot_dim_rows:
+    if row_bytes(hot_dim) > max_hot_bytes:
         return df.join(right, on, how)
     not_hot = F.col(on).isNull() | ~is_hot
     hot_rows = df.where(is_hot).join(F.broadcast(hot_dim), on, how)

@@ -5,7 +5,7 @@ always recomputed from the fact (distinct orders and ratios are never summed
 from finer groups).  Attributes are reached through the fact's active
 relationships; category goes through the product, and the ship-date role of
 the calendar is available on request.  Only the dimensions a query names are
-joined; filters are applied first, as semi-joins on the filtered dimension.
+joined; filters are applied first, as joins with the filtered dimension's keys.
 
 Measures are not rounded; :mod:`ledgerloom.functions.text` formats them for
 display.
@@ -100,9 +100,8 @@ def _fact_key(fact: DataFrame, t: Mapping[str, DataFrame], role: str) -> tuple[D
     if role != "category":
         return fact, ROLES[role][1]
     if "_product_category_key" not in fact.columns:
-        prod = t["dim_product"].select(F.col("product_key").alias("_pk"),
-                                       F.col("category_key").alias("_product_category_key"))
-        fact = fact.join(prod, fact["product_key"] == prod["_pk"], "left").drop("_pk")
+        prod = t["dim_product"].select("product_key", F.col("category_key").alias("_product_category_key"))
+        fact = skew_split_lookup_join(fact, prod, "product_key", ["_product_category_key"])
     return fact, "_product_category_key"
 
 
@@ -136,8 +135,8 @@ def apply_filters(t: Mapping[str, DataFrame], fact: DataFrame,
                   filters: Mapping[str | Attr, Sequence] | None) -> DataFrame:
     """Slicers: allowed values per attribute, OR within one and AND across.
 
-    A null attribute never passes.  Each filter becomes a semi-join with the
-    filtered dimension; an order-year filter also prunes the fact by its
+    A null attribute never passes.  Each filter becomes a join with the
+    filtered dimension's keys; an order-year filter also prunes the fact by its
     ``year`` column, which equals the calendar year wherever ``date_key`` is set.
     """
     for spec, values in (filters or {}).items():
@@ -153,7 +152,11 @@ def apply_filters(t: Mapping[str, DataFrame], fact: DataFrame,
         fact, fk = _fact_key(fact, t, a.role)
         dim, key = _role_table(t, a.role, [(a.column, "_f")])
         allowed = dim.where(F.col("_f").isin(vals)).select(key)
-        fact = fact.join(allowed, fact[fk] == allowed[key], "left_semi")
+        if a.role in SMALL_ROLES:
+            fact = fact.join(allowed, fact[fk] == allowed[key], "left_semi")
+        else:
+            # A dimension key is unique, so an inner join keeps each row once.
+            fact = skew_split_lookup_join(fact, allowed.withColumnRenamed(key, fk), fk, [], how="inner")
     return fact
 
 

@@ -11,7 +11,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,6 +87,33 @@ def column_profile(df: DataFrame, col: str) -> DataFrame:
     return spark.createDataFrame([(f(ext["mn"]), f(p25), f(p50), f(p75), f(ext["mx"]))], schema)
 
 
+def as_text(value: Column, dtype: str) -> Column:
+    """A value as the raw files write it: True or False, and times to the second."""
+    if dtype == "boolean":
+        return F.initcap(value.cast("string"))
+    return F.date_format(value, "yyyy-MM-dd HH:mm:ss") if dtype == "timestamp" else value.cast("string")
+
+
+def _table_profile(name: str, df: DataFrame) -> DataFrame:
+    """Every column's counts and bounds, taken in one pass over the table."""
+    def bound(fn, c: str, dtype: str) -> Column:
+        return F.lit(None).cast("string") if dtype == "double" else as_text(fn(c), dtype)
+
+    columns = [F.struct(
+        F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col(c).isNull()).alias("null_count"), F.count_distinct(c).alias("distinct_count"),
+        bound(F.min, c, t).alias("min_value"), bound(F.max, c, t).alias("max_value")) for c, t in df.dtypes]
+    return df.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
+def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, nulls, distinct values, smallest and largest value of every column of the tables.
+
+    Bounds are written as in the raw files; floating-point columns have none.
+    """
+    return reduce(DataFrame.unionByName, (_table_profile(name, df) for name, df in tables.items()))
+
+
 def segment_distribution(dim_customer: DataFrame) -> DataFrame:
     """Customer dimension rows per segment, null segment included, null first."""
     return (dim_customer.groupBy("customer_segment").agg(F.count(F.lit(1)).alias("customers"))

@@ -8,6 +8,7 @@ returns the rows one visual shows.  They are thin compositions of
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,6 +110,34 @@ def kpi_display_text(kpis: DataFrame) -> DataFrame:
                        format_percent("gross_margin").alias("margin_text"))
 
 
+#: Datasets behind the sales report's visuals, each with the columns that identify its rows.
+DATASETS = {
+    "report_sales_kpis": (sales_kpis, ()),
+    "report_revenue_by_month": (revenue_by_month, ("year_month",)),
+    "report_revenue_by_territory": (revenue_by_territory, ("territory_name",)),
+    "report_revenue_by_segment": (revenue_by_segment, ("customer_segment",)),
+    "report_product_kpis": (product_kpis, ()),
+    "report_revenue_by_category": (revenue_by_category, ("category_name",)),
+    "report_top_products": (top_products, ("product_name",)),
+    "report_product_detail": (product_detail, ("product_name", "category_name")),
+    "report_revenue_by_country": (revenue_by_country, ("country_name",)),
+    "report_customer_detail": (customer_detail, ("company_name", "customer_segment", "country_name")),
+}
+
+
+def all_datasets(t: Tables) -> DataFrame:
+    """Every dataset of the report in one long table: dataset, member_1 to member_3, measure, value."""
+    parts = []
+    for dataset, (build, keys) in DATASETS.items():
+        df = build(t)
+        members = [F.col(keys[k]) if k < len(keys) else F.lit(None).cast("string") for k in range(3)]
+        values = F.array(*(F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                           for c in df.columns if c not in keys))
+        parts.append(df.select(F.lit(dataset).alias("dataset"), *(m.alias(f"member_{k}") for k, m in enumerate(members, 1)),
+                               F.inline(values)))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ----------------------------------------------------------------- star-schema queries
 
 def measures_by_year_territory(t: Tables) -> DataFrame:

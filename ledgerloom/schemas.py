@@ -76,8 +76,8 @@ RAW_FOLDERS: dict[str, str] = {
     "raw_sales_order_lines": "Sales",
 }
 
-# Tables with free text that may hold line breaks.
-MULTI_LINE_TABLES = frozenset({"raw_products", "raw_sales_orders"})
+# Tables with free text that may hold line breaks: all but those of codes and numbers.
+MULTI_LINE_TABLES = frozenset(RAW_SCHEMAS) - {"raw_exchange_rates", "raw_sales_order_lines"}
 
 # Fixed sizes of the reference tables, and sizes per unit of scale of the
 # growing ones.  Order lines carry no expectation.

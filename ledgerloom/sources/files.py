@@ -26,6 +26,8 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "nullValue": "",
     "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
@@ -94,6 +96,24 @@ def layer_scan(spark: SparkSession, root: str, table: str, fmt: str = "parquet")
     return spark.read.format(fmt).load(table_path(root, table))
 
 
+def register_tables(spark: SparkSession, root: str, tables: Sequence[str], database: str) -> None:
+    """Make stored tables of a layer readable as ``<database>.<table>``, in place of earlier ones.
+
+    The catalog only points to the layer's files, so replacing an entry removes no data.  A
+    table of that name whose files the catalog owns is left alone and raises an error.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{table_path(root, '_database')}'")
+    for table in tables:
+        name = f"{database}.{table}"
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists and owns its files; choose another database")
+            spark.sql(f"DROP TABLE {name}")
+        spark.catalog.createTable(name, path=table_path(root, table), source="parquet")
+        if any(c.isPartition for c in spark.catalog.listColumns(name)):
+            spark.catalog.recoverPartitions(name)
+
+
 def csv_export(df: DataFrame, path: str) -> str:
     """Write a header CSV folder (UTF-8, quoted where needed, null = empty field)."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

@@ -167,12 +167,12 @@ def test_skew_split_join_equals_plain_join(spark):
         want = sorted(map(tuple, df.join(dim, "k", how).select("id", "k", "v").collect()),
                       key=repr)
         got_df = skew_split_lookup_join(df, dim, "k", ["v"], how=how, fraction=0.5,
-                                        broadcast_rows=0)
+                                        broadcast_bytes=0)
         got = sorted(map(tuple, got_df.select("id", "k", "v").collect()), key=repr)
         assert got == want
     # Past the size check the plain join is used, with the same result.
-    got_df = skew_split_lookup_join(df, dim, "k", ["v"], fraction=0.5, max_hot_dim_rows=0,
-                                    broadcast_rows=0)
+    got_df = skew_split_lookup_join(df, dim, "k", ["v"], fraction=0.5, max_hot_bytes=0,
+                                    broadcast_bytes=0)
     assert got_df.count() == df.join(dim, "k", "left").count()
     # A small dimension is broadcast whole.
     small = skew_split_lookup_join(df, dim, "k", ["v"])
