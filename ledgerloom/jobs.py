@@ -18,14 +18,16 @@ from ledgerloom.config import RunConfig
 from ledgerloom.functions import calendar as cal
 from ledgerloom.functions import money
 from ledgerloom.operators import orders as order_ops
+from ledgerloom.operators import stand_in
 from ledgerloom.operators.basic import table_scan
 from ledgerloom.operators.sampling import latest_value, weighted_sample
 from ledgerloom.operators.windows import prior_period, rolling_sum, top_per_group
 from ledgerloom.plans import baskets, cleansing, gold, measures, pipeline, quality, reports, silver
 from ledgerloom.plans.history import record_history
-from ledgerloom.session import scratch_path
-from ledgerloom.sources.files import (csv_export, csv_read_back, layer_scan, partitioned_write,
-                                      register_tables, table_overwrite)
+from ledgerloom.schemas import RAW_SCHEMAS
+from ledgerloom.session import materialize, scratch_path
+from ledgerloom.sources.files import (conform_to_schema, csv_export, csv_read_back, layer_scan,
+                                      partitioned_write, register_tables, table_overwrite)
 from ledgerloom.streaming import monthly_revenue as stream
 
 Star = dict[str, DataFrame]
@@ -255,6 +257,20 @@ def weighted_customer_sample(spark: SparkSession, source_dir: str, n: int = 100_
     return weighted_sample(weights, "customer_id", "purchase_weight", n, seed)
 
 
+def stand_in_sales_data(spark: SparkSession, source_dir: str, n: int = 50_000, seed: int = 42) -> DataFrame:
+    """``n`` stand-in orders and their lines, stored like the raw tables and returned line by line."""
+    raw = _raw(spark, source_dir)
+    root = scratch_path(spark, "stand_in")
+    orders = materialize(stand_in.stand_in_orders(raw["raw_customers"], n, seed), "stand-in-orders")
+    lines = stand_in.stand_in_lines(orders, raw["raw_products"], raw["raw_product_categories"],
+                                    raw["raw_exchange_rates"], seed)
+    for table, rows in (("raw_sales_orders", orders), ("raw_sales_order_lines", lines)):
+        table_overwrite(conform_to_schema(rows, RAW_SCHEMAS[table]), root, f"{table}.parquet")
+    return (layer_scan(spark, root, "raw_sales_order_lines.parquet").drop("created_at").join(orders, "order_id")
+            .select("order_id", "line_number", "customer_id", "order_date", "currency_code", "is_capital",
+                    "product_id", "quantity", "unit_price", "discount_pct", "extended_price"))
+
+
 # --------------------------------------------------------------------------- segments
 
 def _thresholds(spark: SparkSession, source_dir: str, exact: bool) -> DataFrame:

@@ -14,8 +14,10 @@ every dimension before the fact.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections import ChainMap
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -211,16 +213,20 @@ def segment_label(revenue: F.Column, t: SegmentThresholds) -> F.Column:
             .otherwise(F.lit(SEGMENTS[2])))
 
 
-def dim_customer(customers: DataFrame, territories: DataFrame, revenue: DataFrame,
-                 thresholds: SegmentThresholds, as_of: dt.datetime) -> DataFrame:
-    """Customers with territory key and flag, contact, address and segment."""
+def keyed_customers(customers: DataFrame, territories: DataFrame) -> DataFrame:
+    """Customers keyed 1..N by id, with territory key and flag; all that the fact needs of them."""
     with_terr = lookup_join(customers, territories, "territory_id",
                             ["territory_key", "is_domestic"], small=True)
-    with_rev = lookup_join(with_terr, revenue, "customer_id", ["revenue_usd"])
-    keyed = dense_key(with_rev, ["customer_id"], "customer_key")
+    return dense_key(with_terr, ["customer_id"], "customer_key")
+
+
+def dim_customer(keyed: DataFrame, revenue: DataFrame, thresholds: SegmentThresholds,
+                 as_of: dt.datetime) -> DataFrame:
+    """Keyed customers with contact, address and revenue segment."""
+    keyed = lookup_join(keyed, revenue, "customer_id", ["revenue_usd"])
     return keyed.select(
         "customer_key", "customer_id", "company_name",
-        F.concat(F.col("contact_first"), F.lit(" "), F.col("contact_last")).alias("contact_name"),
+        join_text(" ", "contact_first", "contact_last").alias("contact_name"),
         "contact_email", "phone",
         join_text(", ", "address_line1", "city", "state_province", "postal_code",
                   "country_code").alias("full_address"),
@@ -233,7 +239,7 @@ def dim_customer(customers: DataFrame, territories: DataFrame, revenue: DataFram
 
 # --------------------------------------------------------------------------- fact
 
-def fact_sales(lines: DataFrame, orders: DataFrame, rates: DataFrame, dims: dict[str, DataFrame],
+def fact_sales(lines: DataFrame, orders: DataFrame, rates: DataFrame, dims: Mapping[str, DataFrame],
                cfg: RunConfig, numbered: bool = True) -> DataFrame:
     """Order-line sales fact in USD with surrogate keys, cost, profit and margin.
 
@@ -332,13 +338,30 @@ class LazyTables(dict):
         return len(self._factories)
 
 
-@dataclass
 class SilverStar:
-    """The silver tables, plus the segmentation inputs kept for checks."""
+    """The silver tables and the inputs of customer segments, each built when first read.
+
+    Revenue per customer takes a join of all order lines, so it is computed only for
+    readers of the customer dimension; the fact needs no more than the customers' keys.
+    """
+
+    def __init__(self, raw: dict[str, DataFrame], exact_segments: bool):
+        self._raw, self._exact = raw, exact_segments
+        self.tables = LazyTables({})
+
+    @cached_property
+    def revenue(self) -> DataFrame:
+        # Customer-sized and read three times (count, ordering, join): store it.
+        return materialize(customer_revenue(self._raw["raw_sales_order_lines"], self._raw["raw_sales_orders"],
+                                            self._raw["raw_exchange_rates"]), "customer-revenue")
+
+    @cached_property
+    def thresholds(self) -> SegmentThresholds:
+        return segment_thresholds(self.revenue, exact=self._exact)
 
-    tables: LazyTables
-    revenue: DataFrame
-    thresholds: SegmentThresholds
+    @cached_property
+    def customers(self) -> DataFrame:
+        return keyed_customers(self._raw["raw_customers"], self.tables["dim_territory"])
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -357,21 +380,17 @@ def build_silver(spark: SparkSession, raw: dict[str, DataFrame], cfg: RunConfig,
     and the hot keys of the fact's joins.
     """
     as_of = cfg.as_of
-    revenue = customer_revenue(raw["raw_sales_order_lines"], raw["raw_sales_orders"],
-                               raw["raw_exchange_rates"])
-    # Customer-sized and read three times (count, ordering, join): store it.
-    revenue = materialize(revenue, "customer-revenue")
-    thresholds = segment_thresholds(revenue, exact=exact_segments)
-    t: LazyTables = LazyTables({
+    star = SilverStar(raw, exact_segments)
+    t = star.tables = LazyTables({
         "dim_date": lambda: dim_date(spark, cfg.calendar_start, cfg.calendar_end),
         "dim_territory": lambda: dim_territory(raw["raw_territories"], as_of),
         "dim_currency": lambda: dim_currency(raw["raw_currencies"], as_of),
         "dim_product_category": lambda: dim_product_category(raw["raw_product_categories"], as_of),
         "dim_product": lambda: dim_product(raw["raw_products"], t["dim_product_category"], as_of),
         "dim_employee": lambda: dim_employee(raw["raw_employees"], t["dim_territory"], as_of),
-        "dim_customer": lambda: dim_customer(raw["raw_customers"], t["dim_territory"], revenue,
-                                             thresholds, as_of),
-        "fact_sales": lambda: fact_sales(raw["raw_sales_order_lines"], raw["raw_sales_orders"],
-                                         raw["raw_exchange_rates"], t, cfg, numbered=number_fact),
+        "dim_customer": lambda: dim_customer(star.customers, star.revenue, star.thresholds, as_of),
+        "fact_sales": lambda: fact_sales(
+            raw["raw_sales_order_lines"], raw["raw_sales_orders"], raw["raw_exchange_rates"],
+            ChainMap({"dim_customer": star.customers}, t), cfg, numbered=number_fact),
     })
-    return SilverStar(t, revenue, thresholds)
+    return star

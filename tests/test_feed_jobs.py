@@ -47,3 +47,26 @@ def test_report_refresh_reads_tables_by_name_and_can_be_repeated(spark, data_dir
     totals = [sum(r[5] for r in rows if r[0] == d and r[4] == "total_revenue")
               for d in ("report_sales_kpis", "report_revenue_by_month", "report_customer_detail")]
     assert max(totals) - min(totals) < 0.01
+
+
+def test_stand_in_sales_follow_their_shares_and_repeat(spark, data_dir):
+    folder, n = os.path.join(data_dir, "sf0.001"), 4000
+    first, again = (jobs.stand_in_sales_data(spark, folder, n, seed=7) for _ in range(2))
+    rows = first.collect()
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, again.collect()))
+    orders = {r["order_id"]: r for r in rows}
+    assert sorted(orders) == list(range(1, n + 1))
+    days = [r["order_date"] for r in orders.values()]
+    assert {d.year for d in days} == {2022, 2023, 2024}
+    capital = [r for r in orders.values() if r["is_capital"]]
+    assert abs(len(capital) - 0.3 * n) < 5 * (0.21 * n) ** 0.5 + 1
+    weights = [0.22 * 90, 0.26 * 91, 0.24 * 92, 0.28 * 92]
+    for quarter, weight in enumerate(weights, 1):
+        share = weight / sum(weights)
+        found = sum((d.month + 2) // 3 == quarter for d in days)
+        assert abs(found - share * n) < 5 * (share * (1 - share) * n) ** 0.5 + 5
+    for r in rows:
+        assert (r["quantity"] == 1) if r["is_capital"] else (10 <= r["quantity"] <= 300)
+        assert (0.05 if r["is_capital"] else 0) <= float(r["discount_pct"]) <= (0.2 if r["is_capital"] else 0.15)
+        exact = r["quantity"] * r["unit_price"] * (1 - r["discount_pct"])
+        assert abs(exact - r["extended_price"]) <= 0.005
