@@ -1,8 +1,9 @@
 """Runnable jobs: one function per query, each taking ``(spark, source_dir)``.
 
-``source_dir`` holds the nine raw tables as ``<table>.parquet``.  Jobs that
-must store tables write them under the session's shared folder
-(``spark.checkpoint.dir``), in a fresh folder per run, and return what they
+``source_dir`` holds the nine raw tables as ``<table>.parquet``.  Jobs that refresh whole
+layers take the ``warehouse`` folder that holds them and replace its tables on each run.
+Without one, and in all other jobs that must store tables, these go to a fresh folder per
+run under the session's shared folder (``spark.checkpoint.dir``).  Jobs return what they
 stored read back from storage.  Everything else is lazy: the returned
 DataFrame runs when the caller collects or writes it.
 """
@@ -23,6 +24,7 @@ from ledgerloom.operators.basic import table_scan
 from ledgerloom.operators.sampling import latest_value, weighted_sample
 from ledgerloom.operators.windows import prior_period, rolling_sum, top_per_group
 from ledgerloom.plans import baskets, cleansing, gold, measures, pipeline, quality, reports, silver
+from ledgerloom.plans.arrivals import created_before
 from ledgerloom.plans.history import record_history
 from ledgerloom.schemas import RAW_SCHEMAS
 from ledgerloom.session import materialize, scratch_path
@@ -56,13 +58,18 @@ def _store(spark: SparkSession, df: DataFrame, name: str, by: list[str] | None =
 
 # --------------------------------------------------------------------------- bronze
 
-def bronze_ingest(spark: SparkSession, source_dir: str, scale: float = 1.0) -> DataFrame:
+def _layer(spark: SparkSession, warehouse: str | None, layer: str) -> str:
+    """The layer's folder in the warehouse, or a fresh one."""
+    return pipeline.layer_root(warehouse or scratch_path(spark, "warehouse"), layer)
+
+
+def bronze_ingest(spark: SparkSession, source_dir: str, scale: float = 1.0,
+                  warehouse: str | None = None) -> DataFrame:
     """Load the nine raw tables unchanged into bronze and check their sizes.
 
     ``scale`` multiplies the nominal sizes of the growing tables.
     """
-    bronze = scratch_path(spark, "bronze")
-    return pipeline.bronze_ingest(spark, source_dir, bronze, "parquet", scale)
+    return pipeline.bronze_ingest(spark, source_dir, _layer(spark, warehouse, "bronze"), "parquet", scale)
 
 
 # --------------------------------------------------------------------------- silver
@@ -123,9 +130,9 @@ def silver_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _silver_run(spark: SparkSession, source_dir: str, cfg: RunConfig | None = None,
-                scale: float = 1.0) -> tuple[str, pipeline.SilverRun]:
+                scale: float = 1.0, warehouse: str | None = None) -> tuple[str, pipeline.SilverRun]:
     cfg = cfg or RunConfig()
-    root = scratch_path(spark, "silver")
+    root = _layer(spark, warehouse, "silver")
     run = pipeline.silver_refresh(spark, _raw(spark, source_dir), root, cfg, scale)
     return root, run
 
@@ -137,12 +144,13 @@ def silver_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return layer_scan(spark, root, "fact_sales").select(*[c for c, _ in silver.FACT_COLUMNS])
 
 
-def silver_build(spark: SparkSession, source_dir: str, scale: float = 1.0) -> DataFrame:
+def silver_build(spark: SparkSession, source_dir: str, scale: float = 1.0,
+                 warehouse: str | None = None) -> DataFrame:
     """Store the whole silver layer; per-table size checks and null fact keys.
 
     Customers per segment and the quartiles of line margin are shown on the way.
     """
-    root, run = _silver_run(spark, source_dir, scale=scale)
+    root, run = _silver_run(spark, source_dir, scale=scale, warehouse=warehouse)
     run.segments.show(truncate=False)
     quality.column_profile(layer_scan(spark, root, "fact_sales"), "gross_margin_pct").show(truncate=False)
     return run.checks
@@ -156,6 +164,23 @@ def fact_sales_for_year(spark: SparkSession, source_dir: str, year: int = 2023)
     return fact.select(*[c for c, _ in silver.FACT_COLUMNS])
 
 
+def incremental_fact_load(spark: SparkSession, source_dir: str,
+                          cutoff: dt.datetime = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc),
+                          warehouse: str | None = None) -> DataFrame:
+    """Load the fact from rows created before ``cutoff``, then bring it up to date with the rest.
+
+    Returns lines and revenue per order year after either load.
+    """
+    cfg, root = RunConfig(), _layer(spark, warehouse, "silver")
+    raw = _raw(spark, source_dir)
+    earlier = {table: df.where(created_before(cutoff)) for table, df in raw.items()}
+    # The second load replaces files of the first, so its totals are stored before that.
+    before = materialize(quality.year_totals(pipeline.load_fact(spark, earlier, root, cfg), "before"), "year-totals")
+    after = quality.year_totals(pipeline.load_fact(spark, raw, root, cfg, since=cutoff), "after")
+    return before.join(after, "year", "full").na.fill(0).select(
+        "year", "lines_before", "lines_after", "revenue_before_usd", "revenue_after_usd")
+
+
 # --------------------------------------------------------------------------- checks
 
 def fact_null_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -368,11 +393,15 @@ def gold_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return csv_read_back(spark, target, GOLD_MONTH_SCHEMA)
 
 
-def monthly_revenue_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly USD revenue kept by a stream over the order-line files."""
+def monthly_revenue_stream(spark: SparkSession, source_dir: str, state: str | None = None) -> DataFrame:
+    """Monthly USD revenue kept by a stream over the order-line files.
+
+    ``state`` is the folder that keeps the totals and what the stream has read; run again
+    with the same folder, the job reads only files that are new.
+    """
     raw = _raw(spark, source_dir)
     lines = stream.line_stream(spark, f"{source_dir}/raw_sales_order_lines.parquet")
-    run = scratch_path(spark, "monthly_revenue_stream")
+    run = state or scratch_path(spark, "monthly_revenue_stream")
     return stream.run_monthly_revenue_stream(spark, lines, raw["raw_sales_orders"],
                                              raw["raw_exchange_rates"], f"{run}/totals",
                                              f"{run}/checkpoint")
@@ -439,21 +468,23 @@ def gold_international_vs_domestic(spark: SparkSession, source_dir: str) -> Data
     return _gold(spark, source_dir, "gold_international_vs_domestic")
 
 
-def gold_build(spark: SparkSession, source_dir: str, scale: float = 1.0) -> DataFrame:
+def gold_build(spark: SparkSession, source_dir: str, scale: float = 1.0,
+               warehouse: str | None = None) -> DataFrame:
     """Store silver, then all six gold tables; per-table size checks. Shows the months with revenue and growth."""
     cfg = RunConfig()
-    silver_root, run = _silver_run(spark, source_dir, cfg, scale)
+    silver_root, run = _silver_run(spark, source_dir, cfg, scale, warehouse)
     run.checks.collect()
-    gold_root = scratch_path(spark, "gold")
+    gold_root = _layer(spark, warehouse, "gold")
     checks = pipeline.gold_refresh(spark, pipeline.read_silver(spark, silver_root), gold_root, cfg,
                                    scale)
     quality.month_coverage(layer_scan(spark, gold_root, "gold_sales_by_month")).show(120, truncate=False)
     return checks
 
 
-def full_refresh(spark: SparkSession, source_dir: str, scale: float = 1.0) -> DataFrame:
+def full_refresh(spark: SparkSession, source_dir: str, scale: float = 1.0,
+                 warehouse: str | None = None) -> DataFrame:
     """Raw files to bronze to silver to gold; sizes of every stored table."""
-    return pipeline.full_refresh(spark, source_dir, scratch_path(spark, "warehouse"), RunConfig(),
+    return pipeline.full_refresh(spark, source_dir, warehouse or scratch_path(spark, "warehouse"), RunConfig(),
                                  "parquet", scale)
 
 

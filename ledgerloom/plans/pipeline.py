@@ -8,6 +8,7 @@ cuts the lineage between layers.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -19,7 +20,9 @@ from ledgerloom.config import RunConfig
 from ledgerloom.plans import gold as gold_plan
 from ledgerloom.plans import quality
 from ledgerloom.plans import silver as silver_plan
+from ledgerloom.plans.arrivals import in_years, touched_order_years
 from ledgerloom.schemas import RAW_TABLES, expected_raw_rows
+from ledgerloom.session import temporary_tables
 from ledgerloom.sources.files import (layer_scan, partitioned_write, raw_scan, table_overwrite,
                                       table_path)
 
@@ -94,6 +97,17 @@ class SilverRun:
     segments: DataFrame
 
 
+def store_dimensions(spark: SparkSession, raw: Mapping[str, DataFrame], silver: str, cfg: RunConfig,
+                     by_arrival: bool = False) -> dict[str, DataFrame]:
+    """Build and store the seven dimensions; returns them as stored."""
+    star = silver_plan.build_silver(spark, raw, cfg, by_arrival=by_arrival)
+    stored: dict[str, DataFrame] = {}
+    for name in silver_plan.SILVER_TABLES[:-1]:
+        table_overwrite(star[name], silver, name)
+        stored[name] = layer_scan(spark, silver, name)
+    return stored
+
+
 def silver_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], silver: str,
                    cfg: RunConfig, scale: float = 1.0,
                    expected: Mapping[str, int | None] | None = None) -> SilverRun:
@@ -102,14 +116,11 @@ def silver_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], silver: st
     Dimensions are written and read back before the fact is built from them;
     the fact is stored in one folder per order year.
     """
-    star = silver_plan.build_silver(spark, dict(raw), cfg, number_fact=False)
-    stored: dict[str, DataFrame] = {}
-    for name in silver_plan.SILVER_TABLES[:-1]:
-        table_overwrite(star[name], silver, name)
-        stored[name] = layer_scan(spark, silver, name)
-    fact = silver_plan.fact_sales(raw["raw_sales_order_lines"], raw["raw_sales_orders"],
-                                  raw["raw_exchange_rates"], stored, cfg, numbered=True)
-    partitioned_write(fact, silver, "fact_sales", ["year"])
+    with temporary_tables(spark):
+        stored = store_dimensions(spark, raw, silver, cfg)
+        fact = silver_plan.fact_sales(raw["raw_sales_order_lines"], raw["raw_sales_orders"],
+                                      raw["raw_exchange_rates"], stored, cfg, numbered=True)
+        partitioned_write(fact, silver, "fact_sales", ["year"])
     stored["fact_sales"] = layer_scan(spark, silver, "fact_sales")
     exp = expected if expected is not None else expected_silver_rows(cfg, scale)
     counts = quality.table_row_counts(stored)
@@ -122,6 +133,33 @@ def silver_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], silver: st
     return SilverRun(checks, quality.segment_distribution(stored["dim_customer"]))
 
 
+def load_fact(spark: SparkSession, raw: Mapping[str, DataFrame], silver: str, cfg: RunConfig,
+              since: dt.datetime | None = None) -> DataFrame:
+    """Bring the stored dimensions and sales fact up to date with ``raw``; returns the stored fact.
+
+    ``raw`` holds all rows so far.  Without ``since`` the whole fact is built.  With it, rows
+    created before ``since`` are known to be in the fact already: only the order years that
+    newer rows touch are built again, from all their rows, and replaced.  What is rebuilt
+    depends on the raw rows alone, so a load that stopped halfway, or is repeated, ends the same.
+
+    Dimensions are numbered by arrival, which keeps the keys in the untouched years valid.
+    This needs unique territory and category ids.  Rebuilt years are numbered after the
+    highest sales key of the others, so sales keys stay unique but may have gaps.
+    """
+    with temporary_tables(spark):
+        orders, last_key = raw["raw_sales_orders"], 0
+        dims = store_dimensions(spark, raw, silver, cfg, by_arrival=True)
+        if since is not None:
+            years = touched_order_years(raw, since)
+            kept = layer_scan(spark, silver, "fact_sales").where(~in_years(F.col("year"), years))
+            last_key = kept.agg(F.max("sales_key")).first()[0] or 0
+            orders = orders.where(in_years(F.year("order_date"), years))
+        fact = silver_plan.fact_sales(raw["raw_sales_order_lines"], orders, raw["raw_exchange_rates"], dims, cfg)
+        partitioned_write(fact.withColumn("sales_key", F.col("sales_key") + F.lit(last_key)), silver,
+                          "fact_sales", ["year"], keep_others=since is not None)
+    return layer_scan(spark, silver, "fact_sales")
+
+
 def read_silver(spark: SparkSession, silver: str) -> dict[str, DataFrame]:
     return read_layer(spark, silver, silver_plan.SILVER_TABLES)
 
@@ -135,8 +173,9 @@ def gold_refresh(spark: SparkSession, silver_tables: Mapping[str, DataFrame], go
     Returns table_name, row_count, expected and status; exact expectations
     (36 months, 10 categories, 2 domestic flags) override minimums.
     """
-    for name, df in gold_plan.build_gold(silver_tables, cfg).items():
-        table_overwrite(df, gold, name)
+    for name, build in gold_plan.GOLD_BUILDERS.items():
+        with temporary_tables(spark):
+            table_overwrite(build(silver_tables, cfg), gold, name)
     counts = quality.table_row_counts(read_layer(spark, gold, gold_plan.GOLD_TABLES))
     minimum, exact = expected_gold_rows(scale)
     return quality.check_rows(counts, minimum, exact)

@@ -75,6 +75,13 @@ def null_key_counts(fact: DataFrame, keys: Sequence[str] = NULL_KEY_COLUMNS) ->
                        _status(F.col("null_count") == 0).alias("status"))
 
 
+def year_totals(fact: DataFrame, label: str) -> DataFrame:
+    """Lines and USD revenue of the fact per order year, named ``lines_<label>`` and ``revenue_<label>_usd``."""
+    totals = fact.groupBy("year").agg(F.count(F.lit(1)).alias(f"lines_{label}"),
+                                      money.sum_cents("extended_price_usd").alias("_cents"))
+    return totals.select("year", f"lines_{label}", money.cents_to_double("_cents").alias(f"revenue_{label}_usd"))
+
+
 def column_profile(df: DataFrame, col: str) -> DataFrame:
     """Minimum, lower quartiles (observed values) and maximum of a column."""
     spark = df.sparkSession

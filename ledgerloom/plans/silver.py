@@ -4,7 +4,8 @@ Seven dimensions (calendar, territory, currency, product category, product,
 employee, customer) and one fact with a row per order line.  Silver keeps
 the raw data's repeats and dirt: every raw row becomes a dimension row with
 its own dense surrogate key, and the fact has a row per matching dimension
-row.  Surrogate keys are stable only for identical input.
+row.  Surrogate keys follow the ids, so they are stable only for identical input; numbered
+``by_arrival`` instead, a row keeps its key when later rows are added.
 
 Build order is forced by the data: territory before employee and customer,
 category before product, customer revenue before the customer segments, and
@@ -61,6 +62,11 @@ def _stamp(as_of: dt.datetime) -> F.Column:
     return F.lit(as_of).cast(T.TimestampType())
 
 
+def _key_order(id_column: str, by_arrival: bool) -> list[F.Column | str]:
+    """What a dimension is numbered by: its id, or the time of arrival before that."""
+    return [F.col("created_at").asc_nulls_last(), id_column] if by_arrival else [id_column]
+
+
 # --------------------------------------------------------------------------- dimensions
 
 def dim_date(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
@@ -97,39 +103,40 @@ def dim_date(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     )
 
 
-def dim_territory(territories: DataFrame, as_of: dt.datetime) -> DataFrame:
+def dim_territory(territories: DataFrame, as_of: dt.datetime, by_arrival: bool = False) -> DataFrame:
     """Territories keyed 1..N by id, with ``is_domestic`` from the exact type text."""
-    keyed = dense_key(territories, ["territory_id"], "territory_key", bounded=True)
+    keyed = dense_key(territories, _key_order("territory_id", by_arrival), "territory_key", bounded=True)
     return keyed.select(
         "territory_key", "territory_id", "territory_name", "territory_type", "region_code",
         derive_flag("territory_type", "Domestic").alias("is_domestic"),
         "manager_name", _stamp(as_of).alias("dw_created_at"))
 
 
-def dim_currency(currencies: DataFrame, as_of: dt.datetime) -> DataFrame:
+def dim_currency(currencies: DataFrame, as_of: dt.datetime, by_arrival: bool = False) -> DataFrame:
     """Currencies keyed 1..N in binary code order; holds no rates."""
-    keyed = dense_key(currencies, ["currency_code"], "currency_key", bounded=True)
+    keyed = dense_key(currencies, _key_order("currency_code", by_arrival), "currency_key", bounded=True)
     return keyed.select(
         "currency_key", "currency_code", "currency_name", "currency_symbol", "is_base_currency",
         F.col("decimal_places").cast("bigint").alias("decimal_places"),
         _stamp(as_of).alias("dw_created_at"))
 
 
-def dim_product_category(categories: DataFrame, as_of: dt.datetime) -> DataFrame:
+def dim_product_category(categories: DataFrame, as_of: dt.datetime, by_arrival: bool = False) -> DataFrame:
     """Categories keyed 1..N by id, with the capital-equipment flag."""
-    keyed = dense_key(categories, ["category_id"], "category_key", bounded=True)
+    keyed = dense_key(categories, _key_order("category_id", by_arrival), "category_key", bounded=True)
     return keyed.select("category_key", "category_id", "category_name", "category_desc",
                         "is_capital_equip", _stamp(as_of).alias("dw_created_at"))
 
 
-def dim_product(products: DataFrame, categories: DataFrame, as_of: dt.datetime) -> DataFrame:
+def dim_product(products: DataFrame, categories: DataFrame, as_of: dt.datetime,
+                by_arrival: bool = False) -> DataFrame:
     """Products with category key, name and flag, list-price margin; keyed by id.
 
     ``categories`` is the category dimension; it has a fixed, small size.
     """
     joined = lookup_join(products, categories, "category_id",
                          ["category_key", "category_name", "is_capital_equip"], small=True)
-    keyed = dense_key(joined, ["product_id"], "product_key")
+    keyed = dense_key(joined, _key_order("product_id", by_arrival), "product_key")
     margin = money.ratio_or_null(F.col("list_price_usd") - F.col("standard_cost_usd"),
                                  F.col("list_price_usd"), 4)
     return keyed.select(
@@ -142,10 +149,11 @@ def dim_product(products: DataFrame, categories: DataFrame, as_of: dt.datetime)
         _stamp(as_of).alias("dw_created_at"), _stamp(as_of).alias("dw_updated_at"))
 
 
-def dim_employee(employees: DataFrame, territories: DataFrame, as_of: dt.datetime) -> DataFrame:
+def dim_employee(employees: DataFrame, territories: DataFrame, as_of: dt.datetime,
+                 by_arrival: bool = False) -> DataFrame:
     """Sales representatives with territory key, full name and tenure in years."""
     joined = lookup_join(employees, territories, "territory_id", ["territory_key"], small=True)
-    keyed = dense_key(joined, ["employee_id"], "employee_key", bounded=True)
+    keyed = dense_key(joined, _key_order("employee_id", by_arrival), "employee_key", bounded=True)
     as_of_date = as_of.astimezone(dt.timezone.utc).date()
     return keyed.select(
         "employee_key", "employee_id", join_text(" ", "first_name", "last_name").alias("full_name"),
@@ -213,11 +221,11 @@ def segment_label(revenue: F.Column, t: SegmentThresholds) -> F.Column:
             .otherwise(F.lit(SEGMENTS[2])))
 
 
-def keyed_customers(customers: DataFrame, territories: DataFrame) -> DataFrame:
+def keyed_customers(customers: DataFrame, territories: DataFrame, by_arrival: bool = False) -> DataFrame:
     """Customers keyed 1..N by id, with territory key and flag; all that the fact needs of them."""
     with_terr = lookup_join(customers, territories, "territory_id",
                             ["territory_key", "is_domestic"], small=True)
-    return dense_key(with_terr, ["customer_id"], "customer_key")
+    return dense_key(with_terr, _key_order("customer_id", by_arrival), "customer_key")
 
 
 def dim_customer(keyed: DataFrame, revenue: DataFrame, thresholds: SegmentThresholds,
@@ -345,8 +353,8 @@ class SilverStar:
     readers of the customer dimension; the fact needs no more than the customers' keys.
     """
 
-    def __init__(self, raw: dict[str, DataFrame], exact_segments: bool):
-        self._raw, self._exact = raw, exact_segments
+    def __init__(self, raw: Mapping[str, DataFrame], exact_segments: bool, by_arrival: bool):
+        self._raw, self._exact, self._by_arrival = raw, exact_segments, by_arrival
         self.tables = LazyTables({})
 
     @cached_property
@@ -361,7 +369,7 @@ class SilverStar:
 
     @cached_property
     def customers(self) -> DataFrame:
-        return keyed_customers(self._raw["raw_customers"], self.tables["dim_territory"])
+        return keyed_customers(self._raw["raw_customers"], self.tables["dim_territory"], self._by_arrival)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -371,8 +379,9 @@ class SilverStar:
         return self.tables["fact_sales"]
 
 
-def build_silver(spark: SparkSession, raw: dict[str, DataFrame], cfg: RunConfig,
-                 number_fact: bool = True, exact_segments: bool = True) -> SilverStar:
+def build_silver(spark: SparkSession, raw: Mapping[str, DataFrame], cfg: RunConfig,
+                 number_fact: bool = True, exact_segments: bool = True,
+                 by_arrival: bool = False) -> SilverStar:
     """Build every silver table from the raw tables, dimensions first.
 
     Each table is built when first read.  Tables are lazy DataFrames apart
@@ -380,14 +389,15 @@ def build_silver(spark: SparkSession, raw: dict[str, DataFrame], cfg: RunConfig,
     and the hot keys of the fact's joins.
     """
     as_of = cfg.as_of
-    star = SilverStar(raw, exact_segments)
+    star = SilverStar(raw, exact_segments, by_arrival)
     t = star.tables = LazyTables({
         "dim_date": lambda: dim_date(spark, cfg.calendar_start, cfg.calendar_end),
-        "dim_territory": lambda: dim_territory(raw["raw_territories"], as_of),
-        "dim_currency": lambda: dim_currency(raw["raw_currencies"], as_of),
-        "dim_product_category": lambda: dim_product_category(raw["raw_product_categories"], as_of),
-        "dim_product": lambda: dim_product(raw["raw_products"], t["dim_product_category"], as_of),
-        "dim_employee": lambda: dim_employee(raw["raw_employees"], t["dim_territory"], as_of),
+        "dim_territory": lambda: dim_territory(raw["raw_territories"], as_of, by_arrival),
+        "dim_currency": lambda: dim_currency(raw["raw_currencies"], as_of, by_arrival),
+        "dim_product_category": lambda: dim_product_category(raw["raw_product_categories"], as_of,
+                                                             by_arrival),
+        "dim_product": lambda: dim_product(raw["raw_products"], t["dim_product_category"], as_of, by_arrival),
+        "dim_employee": lambda: dim_employee(raw["raw_employees"], t["dim_territory"], as_of, by_arrival),
         "dim_customer": lambda: dim_customer(star.customers, star.revenue, star.thresholds, as_of),
         "fact_sales": lambda: fact_sales(
             raw["raw_sales_order_lines"], raw["raw_sales_orders"], raw["raw_exchange_rates"],

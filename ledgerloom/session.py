@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +47,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
         return 200
 
 
+_blocks: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`materialize` makes inside the block once it ends.
+
+    For steps that store their result elsewhere.  Only folders created in the block itself
+    are deleted, so nothing that is read after it may still depend on them.
+    """
+    made: list[str] = []
+    _blocks.append(made)
+    try:
+        yield
+    finally:
+        _blocks.remove(made)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in a new folder under the shared folder; read it back.
 
@@ -53,4 +76,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
+    if _blocks:
+        _blocks[-1].append(path)
     return df.sparkSession.read.parquet(path)

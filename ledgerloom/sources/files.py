@@ -79,15 +79,19 @@ def table_overwrite(df: DataFrame, root: str, table: str, fmt: str = "parquet")
 
 
 def partitioned_write(df: DataFrame, root: str, table: str, by: Sequence[str],
-                      fmt: str = "parquet") -> str:
-    """Full overwrite laid out in one folder per value of ``by``.
+                      fmt: str = "parquet", keep_others: bool = False) -> str:
+    """Overwrite laid out in one folder per value of ``by``.
+
+    With ``keep_others`` only the folders of values in ``df`` are replaced; all others stay
+    as they are.
 
     Each value's rows are dealt to several tasks, as many as the session's shuffle
     width at most; adaptive execution joins small ones, so files keep a useful size.
     """
     path = table_path(root, table)
     share = F.pmod(F.xxhash64(*df.columns), F.lit(shuffle_partitions(df.sparkSession)))
-    (df.repartition(*by, share).write.format(fmt).mode("overwrite").partitionBy(*by).save(path))
+    (df.repartition(*by, share).write.format(fmt).mode("overwrite").partitionBy(*by)
+     .option("partitionOverwriteMode", "dynamic" if keep_others else "static").save(path))
     return path
 
 
