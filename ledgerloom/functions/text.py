@@ -21,16 +21,6 @@ def derive_flag(col: Column | str, value: str) -> Column:
     return _c(col) == F.lit(value)
 
 
-def case_label(rules: list[tuple[Column, str]], default: str | None) -> Column:
-    """First label whose condition is true; a null condition falls through."""
-    out = None
-    for cond, label in rules:
-        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
-    if out is None:
-        return F.lit(default).cast(T.StringType())
-    return out.otherwise(F.lit(default).cast(T.StringType()))
-
-
 def _grouped(value: Column, dp: int) -> Column:
     """Half-up to ``dp`` places with comma thousands separators."""
     rounded = F.round(value.cast(T.DecimalType(38, 10)), dp)

@@ -362,8 +362,8 @@ def top_country_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
     per_key = star["fact_sales"].groupBy("category_key", "customer_key").agg(
         money.sum_cents("extended_price_usd").alias("_rev"))
-    per_key = per_key.join(F.broadcast(star["dim_product_category"].select(
-        "category_key", "category_name")), "category_key", "left")
+    per_key = per_key.join(star["dim_product_category"].select(
+        "category_key", "category_name"), "category_key", "left")
     per_key = per_key.join(star["dim_customer"].select("customer_key", "country_code"),
                            "customer_key", "left")
     per_country = per_key.groupBy("category_name", "country_code").agg(F.sum("_rev").alias("_rev"))

@@ -1,13 +1,11 @@
-"""Projection, filtering, ordering and stamping operators."""
+"""Projection, ordering and lookup operators."""
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def conform_columns(df: DataFrame, mapping: Mapping[str, str] | Sequence[tuple[str, str]],
@@ -27,11 +25,6 @@ def conform_columns(df: DataFrame, mapping: Mapping[str, str] | Sequence[tuple[s
     return df.select(*cols)
 
 
-def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
-    """Rows where the predicate is true (null counts as false)."""
-    return df.where(predicate)
-
-
 def sort_rows(df: DataFrame, by: Sequence[str], nulls_first: bool = True) -> DataFrame:
     """Ascending sort on one or more keys."""
     return df.orderBy(*[F.col(c).asc_nulls_first() if nulls_first else F.col(c).asc_nulls_last()
@@ -43,15 +36,6 @@ def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) ->
     return (sort_rows(df, order_by) if order_by else df).limit(n)
 
 
-def audit_columns(df: DataFrame, names: Sequence[str], as_of: dt.datetime | None = None
-                  ) -> DataFrame:
-    """Stamp audit columns with the run's ``as_of`` (the query's start time when None)."""
-    stamp = F.lit(as_of).cast(T.TimestampType()) if as_of else F.current_timestamp()
-    for name in names:
-        df = df.withColumn(name, stamp)
-    return df
-
-
 def table_scan(spark: SparkSession, table: str) -> DataFrame:
     """A stored table by its catalog name, such as ``silver.dim_date``."""
     return spark.table(table)

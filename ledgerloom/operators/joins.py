@@ -1,9 +1,9 @@
 """Join operators of the star schema.
 
-All joins are equi-joins.  Reference tables whose size is fixed by the
-business (calendar, exchange rates, currencies, territories, categories,
-employees) are broadcast.  Customer and product dimensions grow with the business:
-they are broadcast while their measured size is small and shuffle-joined beyond it.  A
+All joins are equi-joins.  Spark broadcasts reference tables (calendar, exchange rates,
+currencies, territories, categories, employees) by their estimated size, which its
+``spark.sql.autoBroadcastJoinThreshold`` bounds.  Customer and product dimensions grow with the
+business: they are broadcast while their measured size is small and shuffle-joined beyond it.  A
 single customer or product may hold a large share of all order lines, so those shuffle
 joins split hot keys off (:func:`skew_split_lookup_join`).
 """
@@ -26,22 +26,18 @@ def header_line_join(lines: DataFrame, orders: DataFrame, how: str = "inner") ->
 
 def lookup_join(df: DataFrame, dim: DataFrame, on: str | Sequence[str] | None = None,
                 cols: Sequence[str] = (), left_on: str | None = None,
-                right_on: str | None = None, small: bool = False) -> DataFrame:
+                right_on: str | None = None) -> DataFrame:
     """Add dimension attributes; unmatched rows stay, with nulls.
 
     Either ``on`` (same name on both sides) or ``left_on``/``right_on``.  A
-    dimension row repeated for one key repeats the matching rows.  ``small``
-    broadcasts the dimension, for tables of a fixed, known size.
+    dimension row repeated for one key repeats the matching rows.
     """
     if on is not None:
         keys = [on] if isinstance(on, str) else list(on)
-        right = dim.select(*keys, *cols)
-        right = F.broadcast(right) if small else right
-        return df.join(right, keys, "left")
+        return df.join(dim.select(*keys, *cols), keys, "left")
     assert left_on is not None and right_on is not None
     tmp = f"_lk_{right_on}"
     right = dim.select(F.col(right_on).alias(tmp), *cols)
-    right = F.broadcast(right) if small else right
     return df.join(right, F.col(left_on) == F.col(tmp), "left").drop(tmp)
 
 
@@ -50,13 +46,12 @@ def fx_rate_join(df: DataFrame, rates: DataFrame, date_col: str = "order_date",
     """Left join the day's rate on exact (date, currency) text.
 
     Not an as-of join: a missing day stays unmatched, and every rate row of a
-    (day, currency) gives its own output row.  Rates are one row per currency
-    and day of the sales span, a bounded reference table, so it is broadcast.
+    (day, currency) gives its own output row.
     """
     r = rates.select(F.col("rate_date").alias("_fx_date"), F.col("to_currency").alias("_fx_ccy"),
                      F.col("exchange_rate").alias(out))
     cond = (F.col(date_col) == F.col("_fx_date")) & (F.col(currency_col) == F.col("_fx_ccy"))
-    return df.join(F.broadcast(r), cond, "left").drop("_fx_date", "_fx_ccy")
+    return df.join(r, cond, "left").drop("_fx_date", "_fx_ccy")
 
 
 def aggregate_join_back(df: DataFrame, agg: DataFrame, on: str | Sequence[str]) -> DataFrame:

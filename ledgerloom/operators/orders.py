@@ -18,17 +18,16 @@ def assign_from_pool(orders: DataFrame, employees: DataFrame, fallback: int = 1)
 
     The pool is the territory's employees ordered by id and numbered from 0;
     the order takes member ``order_id mod k``.  An empty pool or a null
-    territory gives ``fallback``.  Employees form a small fixed table, so the
-    pools are broadcast.
+    territory gives ``fallback``.
     """
     pool = employees.where(F.col("territory_id").isNotNull()).select("territory_id", "employee_id")
     pool = pool.withColumn(
         "_idx", F.row_number().over(Window.partitionBy("territory_id").orderBy("employee_id")) - 1)
     sizes = pool.groupBy("territory_id").agg(F.count(F.lit(1)).alias("_k"))
     o = orders.select("order_id", "territory_id").distinct()
-    o = o.join(F.broadcast(sizes), "territory_id", "left")
+    o = o.join(sizes, "territory_id", "left")
     o = o.withColumn("_idx", F.when(F.col("_k") > 0, F.pmod(F.col("order_id"), F.col("_k"))))
-    o = o.join(F.broadcast(pool), ["territory_id", "_idx"], "left")
+    o = o.join(pool, ["territory_id", "_idx"], "left")
     return o.select(
         "order_id", "territory_id",
         F.coalesce(F.col("employee_id"), F.lit(fallback).cast("bigint")).alias("assigned_employee_id"),

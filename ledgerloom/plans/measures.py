@@ -90,8 +90,6 @@ def _role_table(t: Mapping[str, DataFrame], role: str, cols: Sequence[tuple[str,
     dim_name, _fact_key, dim_key = ROLES[role]
     key = f"_k_{role}"
     dim = t[dim_name].select(F.col(dim_key).alias(key), *[F.col(c).alias(a) for c, a in cols])
-    if role in SMALL_ROLES:
-        dim = F.broadcast(dim)
     return dim, key
 
 

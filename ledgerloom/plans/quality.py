@@ -47,7 +47,7 @@ def expectations(spark: SparkSession, expected: Mapping[str, int | None],
 def check_min_rows(counts: DataFrame, expected: DataFrame, tol: float = MIN_ROW_TOLERANCE
                    ) -> DataFrame:
     """OK at ``tol`` of the expected minimum or more; no expectation always passes."""
-    j = counts.join(F.broadcast(expected), "table_name", "left")
+    j = counts.join(expected, "table_name", "left")
     ok = F.col("expected_min").isNull() | (F.col("row_count") >= F.col("expected_min") * F.lit(tol))
     return j.select("table_name", "row_count", "expected_min", _status(ok).alias("status"))
 
@@ -60,7 +60,7 @@ def check_rows(counts: DataFrame, minimum: Mapping[str, int | None],
     rows = [(k, exact.get(k, v), k in exact) for k, v in minimum.items()]
     rows += [(k, v, True) for k, v in exact.items() if k not in minimum]
     exp = spark.createDataFrame(rows, schema)
-    j = counts.join(F.broadcast(exp), "table_name", "left")
+    j = counts.join(exp, "table_name", "left")
     ok = (F.when(F.col("expected").isNull(), F.lit(True))
           .when(F.col("is_exact"), F.col("row_count") == F.col("expected"))
           .otherwise(F.col("row_count") >= F.col("expected") * F.lit(tol)))
@@ -210,7 +210,7 @@ def territory_domestic_conflicts(orders: DataFrame, customers: DataFrame,
     Both sides are reduced to distinct (id, territory) pairs before the
     customer join; territories are a small fixed table.
     """
-    terr = F.broadcast(territories.select("territory_id", "territory_type"))
+    terr = territories.select("territory_id", "territory_type")
     o = (orders.select("order_id", "customer_id", F.col("territory_id").alias("order_territory_id"))
          .distinct()
          .join(terr.withColumnRenamed("territory_id", "order_territory_id")

@@ -135,7 +135,7 @@ def dim_product(products: DataFrame, categories: DataFrame, as_of: dt.datetime,
     ``categories`` is the category dimension; it has a fixed, small size.
     """
     joined = lookup_join(products, categories, "category_id",
-                         ["category_key", "category_name", "is_capital_equip"], small=True)
+                         ["category_key", "category_name", "is_capital_equip"])
     keyed = dense_key(joined, _key_order("product_id", by_arrival), "product_key")
     margin = money.ratio_or_null(F.col("list_price_usd") - F.col("standard_cost_usd"),
                                  F.col("list_price_usd"), 4)
@@ -152,7 +152,7 @@ def dim_product(products: DataFrame, categories: DataFrame, as_of: dt.datetime,
 def dim_employee(employees: DataFrame, territories: DataFrame, as_of: dt.datetime,
                  by_arrival: bool = False) -> DataFrame:
     """Sales representatives with territory key, full name and tenure in years."""
-    joined = lookup_join(employees, territories, "territory_id", ["territory_key"], small=True)
+    joined = lookup_join(employees, territories, "territory_id", ["territory_key"])
     keyed = dense_key(joined, _key_order("employee_id", by_arrival), "employee_key", bounded=True)
     as_of_date = as_of.astimezone(dt.timezone.utc).date()
     return keyed.select(
@@ -224,7 +224,7 @@ def segment_label(revenue: F.Column, t: SegmentThresholds) -> F.Column:
 def keyed_customers(customers: DataFrame, territories: DataFrame, by_arrival: bool = False) -> DataFrame:
     """Customers keyed 1..N by id, with territory key and flag; all that the fact needs of them."""
     with_terr = lookup_join(customers, territories, "territory_id",
-                            ["territory_key", "is_domestic"], small=True)
+                            ["territory_key", "is_domestic"])
     return dense_key(with_terr, _key_order("customer_id", by_arrival), "customer_key")
 
 
@@ -261,9 +261,9 @@ def fact_sales(lines: DataFrame, orders: DataFrame, rates: DataFrame, dims: Mapp
                                    "currency_code", "status"), rates)
     o = skew_split_lookup_join(o, dims["dim_customer"], "customer_id",
                                ["customer_key", "is_domestic"])
-    o = lookup_join(o, dims["dim_employee"], "employee_id", ["employee_key"], small=True)
-    o = lookup_join(o, dims["dim_territory"], "territory_id", ["territory_key"], small=True)
-    o = lookup_join(o, dims["dim_currency"], "currency_code", ["currency_key"], small=True)
+    o = lookup_join(o, dims["dim_employee"], "employee_id", ["employee_key"])
+    o = lookup_join(o, dims["dim_territory"], "territory_id", ["territory_key"])
+    o = lookup_join(o, dims["dim_currency"], "currency_code", ["currency_key"])
     o = o.drop("customer_id", "employee_id", "territory_id", "exchange_rate")
 
     ln = lines.select("line_id", "order_id", "line_number", "product_id", "quantity",

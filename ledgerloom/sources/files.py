@@ -127,8 +127,3 @@ def csv_export(df: DataFrame, path: str) -> str:
 def csv_read_back(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a folder written by :func:`csv_export` with the table's own schema."""
     return csv_scan(spark, path, schema)
-
-
-def literal_table(spark: SparkSession, rows: list[tuple], schema: T.StructType | str) -> DataFrame:
-    """A small lookup table from literal rows."""
-    return spark.createDataFrame(rows, schema)
