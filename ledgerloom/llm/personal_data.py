@@ -40,7 +40,7 @@ FEATURES = ["loose_kind", "size", "digits", "letters", "assigned", "hexadecimal"
 PRECISION = 0.9
 BEFORE = 24
 
-_BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+_BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 
 def _only_digits(value: Column) -> Column:

@@ -144,7 +144,8 @@ def test_personal_data(spark):
     rng = random.Random(2)
     # Invented addresses and numbers; the card number is a public test number.
     parts = ["a@b.c", "@", ".", "-", "x", "4111 1111 1111 1111", "1", "255", "1.2.3.4", "300.1.1.1", "+",
-             "+1 (415) 555-0199", "+49 30 1234567", " ", "é😀", "%", "_", "\n", "d@e.f_g@h.i"]
+             "+1 (415) 555-0199", "+49 30 1234567", " ", "é😀", "%", "_", "\n", "d@e.f_g@h.i",
+             "10.0.0.1", "0.0.0.0", "192.168.000.010", "0"]
     rows = [(i, "".join(rng.choices(parts, k=rng.randint(0, 14)))) for i in range(400)] + ODD
     for r in personal_data_report(table(spark, rows)).collect():
         spans = strict_spans(dict(rows)[r.doc_id])
@@ -152,5 +153,6 @@ def test_personal_data(spark):
         assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s.startswith(k) for s in spans) for k in STRICT]
         assert set(spans) <= set(r.spans.split(",")) or not spans
     masked = {r.doc_id: r.text for r in mask_personal_data(table(spark, [
-        (1, "mail a.b@example.com or +1 (415) 555-0199 now"), (2, "nothing 12 here"), *ODD])).collect()}
-    assert masked == {1: "mail [EMAIL] or [PHONE] now", 2: "nothing 12 here", **dict(ODD)}
+        (1, "mail a.b@example.com or +1 (415) 555-0199 now"), (2, "nothing 12 here"), (3, "from 10.0.0.1 on"),
+        *ODD])).collect()}
+    assert masked == {1: "mail [EMAIL] or [PHONE] now", 2: "nothing 12 here", 3: "from [IP] on", **dict(ODD)}
