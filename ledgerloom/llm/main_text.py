@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import re
+from collections import defaultdict
 from difflib import SequenceMatcher
 from html import unescape
 
@@ -36,12 +37,19 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img
 #: Elements whose content is never main text.
 NOISE_TAGS = set("nav footer aside form button select option textarea noscript template iframe object svg dialog menu "
                  "figcaption head".split())
-#: Words in class, id or role that mark such content.
+#: Elements without content.
+VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that stay whatever their names are.
+NEVER_NOISE = set("html body main article h1 h2 h3 h4 h5 h6".split()) | VOID
+#: Whole names in class, id or role that mark such content; a name that only contains one of these words doesn't.
 NOISE_NAMES = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|"
-    r"newsletter|subscri\w*|signup|login|share|sharing|social|related|recommend\w*|comments?|replies|respond|disqus|"
-    r"sidebar|side|widget|menu|nav\w*|breadcrumbs?|pagination|pager|footer|masthead|site-header|toolbar|tags|"
-    r"disclaimer|copyright|search)(?:$|[\s_-])")
+    r"(?i)(?:^|\s)(?:(?:ads?|advert\w*|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notice|alert|popup|modal|"
+    r"newsletter|subscribe|subscription|signup|login|share|sharing|social|related|recommended|recommendations|comments?|"
+    r"replies|respond|disqus|sidebar|widget|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|footer|masthead|"
+    r"toolbar|tags|disclaimer|copyright|search)"
+    r"(?:[_-](?:area|banner|bar|block|box|buttons?|container|content|form|icons?|inner|items?|links?|list|menu|notice|"
+    r"overlay|posts|articles|stories|section|slot|thread|unit|widget|wrap|wrapper))*|site-header|site-footer|side-?bar-\w+)"
+    r"(?=$|\s)")
 MAIN_NAMES = re.compile(r"(?i)(?:^|\s)(?:main|main-content|content|post|entry|entry-content|post-content|article|"
                         r"article-body|story|body-text)(?:$|\s)")
 
@@ -53,13 +61,12 @@ _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|
 
 def _tag(end: str, name: str, attributes: str) -> str | None:
     """The tag as a token: closing ones start with /, noise ends in -, main elements in +; None if inline."""
-    name = name.lower()
     named = [" ".join(m) for m in _NAMES.findall(attributes)] if attributes else []
-    noise = name in NOISE_TAGS or any(map(NOISE_NAMES.search, named))
-    if name in INLINE and not (noise and not end):
-        return None
+    noise = name in NOISE_TAGS or name not in NEVER_NOISE and any(map(NOISE_NAMES.search, named))
     if end:
         return f"/{name}"
+    if name in INLINE and not noise:
+        return None
     if noise:
         return f"{name}-"
     return f"{name}+" if name in ("article", "main") or any(map(MAIN_NAMES.search, named)) else name
@@ -68,6 +75,7 @@ def _tag(end: str, name: str, attributes: str) -> str | None:
 def read_page(html: str) -> list[tuple[str, str]]:
     """Tokens of a page: (tag, "") and (".", text) with references decoded and white space joined."""
     tokens, text, at = [], [], 0
+    inline = defaultdict(list)  # by name, whether each open inline element is noise
 
     def flush():
         block = " ".join(unescape("".join(text)).split())
@@ -78,11 +86,19 @@ def read_page(html: str) -> list[tuple[str, str]]:
     for m in _MARKUP.finditer(html):
         text.append(html[at:m.start()])
         at = m.end()
-        name = m["name"]
-        if name and (tag := _tag(m["end"], name, m["attributes"])):
+        name = (m["name"] or "").lower()
+        tag = _tag(m["end"], name, m["attributes"]) if name else None
+        if name in INLINE and name not in VOID:
+            if not m["end"]:
+                inline[name].append(tag is not None)
+            elif not (inline[name] and inline[name].pop()):
+                tag = None
+        elif name in INLINE:
+            tag = None
+        if tag:
             flush()
             tokens.append((tag, ""))
-        elif name and name.lower() == "br":
+        elif name == "br":
             text.append(" ")
     text.append(html[at:])
     flush()

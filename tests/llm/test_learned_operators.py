@@ -79,3 +79,10 @@ def test_main_text(spark, data_dir):
     assert got == {1: "T&t\n\none bold x y\n\nend", 2: "T&t\n\none bold x y", 3: "", 4: "", 5: "cut"}
     pages = pages_main_text(spark, f"{data_dir}/sf0.001")
     assert pages.where("n_chars = 0").count() == 0 and pages.count() == 50
+
+
+def test_main_text_keeps_parts_whose_names_only_contain_a_noise_word():
+    page = ('<article class="post hentry category-search"><h2 id="related-work">R</h2><section id="side-effects">S</section>'
+            '<h3 class="banner">B</h3><p>a <span class="share">no</span> <img class="ad">b</p><div class="related-posts">no</div>'
+            '<p>c</p></article>')
+    assert main_text(page) == "R\n\nS\n\nB\n\na\n\nb\n\nc"
