@@ -4,9 +4,11 @@ Pages of one host come from few templates.  A page's markup is read as a stream
 tags and text slots, in which repeats are folded into repeated groups.  The distinct
 streams of a host are aligned one after the other: what only some of them have becomes an
 optional group.  The result is a union-free regular expression, the host's wrapper, with a
-named group around the main element.  A page is matched with its host's wrapper and the
-text slots inside that group are its text, but for menus, adverts, forms, notices and
-comments.  A page that its wrapper doesn't match is cut at its own main element.
+group for each part.  Texts that fill the same part are compared over all pages of the
+host: template text is shared by many, content is on one page only.  The main part of a
+page is where its varying text is; names such as "article" or "content" are a hint that
+the varying text must bear out.  Menus, adverts, forms, notices and comments inside it go.
+Only names decide for a page that its wrapper doesn't match, or the only page of a host.
 
 Streams are short and mostly equal, so they are counted per host before they are shuffled,
 and every page takes part in learning, also on a host with a third of all pages.
@@ -15,13 +17,14 @@ and every page takes part in learning, also on a host with a third of all pages.
 from __future__ import annotations
 
 import functools
+import hashlib
 import re
 from collections import defaultdict
 from difflib import SequenceMatcher
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.textops import arrow_map, text_bytes
@@ -29,6 +32,12 @@ from ledgerloom.session import materialize
 
 BROADCAST_BYTES = 64 << 20
 WIDEST_REPEAT = 12
+#: Share of a slot's different texts that must be on one page only for the slot to vary.
+OWN_TEXTS = 0.5
+#: Share of the varying text that an element with a main name, or any other container, must hold to be the main part.
+NAMED_SHARE, MAIN_SHARE = 0.25, 0.8
+HEADINGS = set("h1 h2 h3".split())
+CONTAINERS = set("div section td center article main".split())
 LONGEST_STREAM = 400
 
 #: Tags that belong to the text around them.
@@ -166,29 +175,26 @@ def _written(tokens) -> str:
 
 
 def wrapper_pattern(wrapper: list[tuple]) -> str:
-    """The wrapper as a regular expression over written tokens, with the group ``main`` if it has such an element."""
+    """The wrapper as a regular expression over written tokens, with one group for each part."""
     parts = []
     for part, optional in wrapper:
         repeated = isinstance(part, tuple)
         body = re.escape(_written(part if repeated else [part]))
-        parts.append(f"(?:{body}){'*' if optional else '+'}" if repeated else f"(?:{body})?" if optional else body)
-    plain = [p for p, _ in wrapper]
-    first = next((k for k, p in enumerate(plain) if isinstance(p, str) and p.endswith("+")), None)
-    if first is None:
-        return "".join(parts)
-    last = _element_end(plain, first)
-    return "".join([*parts[:first], "(?P<main>", *parts[first:last], ")", *parts[last:]])
-
-
-def _element_end(tags: list, first: int) -> int:
-    """Place after the closing tag of the element that begins at ``first``, or the end if it isn't closed."""
-    name, depth = tags[first].rstrip("+-"), 0
-    for k in range(first, len(tags)):
-        if isinstance(tags[k], str):
-            depth += (tags[k].rstrip("+-") == name) - (tags[k] == f"/{name}")
-            if not depth:
-                return k + 1
-    return len(tags)
+        parts.append(f"((?:{body}){'*' if optional else '+'})" if repeated else f"({body}){'?' if optional else ''}")
+    return "".join(parts)
+
+
+def _element_ends(tags: list[str]) -> dict[int, int]:
+    """For each opening tag the place after its closing tag, or the end if it isn't closed."""
+    ends, open_ = {}, defaultdict(list)
+    for k, tag in enumerate(tags):
+        if tag.startswith("/"):
+            if open_[tag[1:]]:
+                ends[open_[tag[1:]].pop()] = k + 1
+        elif tag != ".":
+            ends[k] = len(tags)
+            open_[tag.rstrip("+-")].append(k)
+    return ends
 
 
 @functools.lru_cache(maxsize=4096)
@@ -196,30 +202,108 @@ def _compiled(pattern: str) -> re.Pattern:
     return re.compile(pattern)
 
 
-def _main_part(tags: list[str], pattern: str | None) -> tuple[int, int]:
-    if pattern:
-        written = _written(tags)
-        found = _compiled(pattern).fullmatch(written)
-        if found and "main" in found.groupdict() and found["main"]:
-            return written.count("<", 0, found.start("main")), written.count("<", 0, found.end("main"))
-    first = next((k for k, t in enumerate(tags) if t.endswith("+")), None)
-    return (0, len(tags)) if first is None else (first, _element_end(tags, first))
-
-
-def main_text(html: str, pattern: str | None = None) -> str:
-    """Blocks of the page's main element, joined by blank lines, without the noise inside it."""
-    tokens = read_page(html)
-    tags = [t for t, _ in tokens]
-    at, end = _main_part(tags, pattern)
-    blocks = []
+def text_slots(tags: list[str], pattern: str | None) -> dict[int, int]:
+    """For each text of a page the part of the wrapper that it fills; empty if the wrapper doesn't match."""
+    found = _compiled(pattern).fullmatch(_written(tags)) if pattern else None
+    if not found:
+        return {}
+    slots, part, at = {}, 1, 0
+    for k, tag in enumerate(tags):
+        while found.end(part) <= at:  # also passes parts that the page doesn't have
+            part += 1
+        if tag == ".":
+            slots[k] = part
+        at += len(tag) + 2
+    return slots
+
+
+def _without_noise(tags: list[str], ends: dict[int, int], at: int, end: int) -> list[int]:
+    """Places of the texts between two places that are in no noise element."""
+    places = []
     while at < end:
         if tags[at].endswith("-"):
-            at = _element_end(tags, at)
+            at = ends[at]
             continue
         if tags[at] == ".":
-            blocks.append(tokens[at][1])
+            places.append(at)
         at += 1
-    return "\n\n".join(blocks)
+    return places
+
+
+def _main_part(tags: list[str], ends: dict[int, int], weights: dict[int, float]) -> tuple[int, int]:
+    """Where the main text begins and ends; ``weights`` has the usual length of each text whose slot varies."""
+    named = [(k, ends[k]) for k, t in enumerate(tags) if t.endswith("+")]
+    held = [0.0]
+    for k in range(len(tags)):
+        held.append(held[-1] + weights.get(k, 0.0))
+    if not held[-1]:
+        return named[0] if named else (0, len(tags))
+
+    def share(part):
+        return (held[part[1]] - held[part[0]]) / held[-1]
+
+    likely = max(named, key=share, default=None)
+    if likely and share(likely) >= NAMED_SHARE:
+        return likely
+    title = next((k for k in sorted(weights) if tags[k - 1] in HEADINGS), None)
+    whole = [(k, e) for k, e in ends.items() if tags[k].rstrip("+") in CONTAINERS and share((k, e)) >= MAIN_SHARE
+             and (title is None or k < title < e)]
+    at, end = min(whole, key=lambda part: part[1] - part[0], default=(0, len(tags)))
+    inside = [k for k in weights if at <= k < end]
+    return min(inside), max(inside) + 1
+
+
+def main_text(html: str, pattern: str | None = None, lengths: dict[int, float] | None = None) -> str:
+    """Blocks of the page's main part, joined by blank lines, without the noise inside it.
+
+    ``lengths`` has the mean length of the texts in each slot of the wrapper whose text varies.
+    """
+    tokens = read_page(html)
+    tags = [t for t, _ in tokens]
+    ends = _element_ends(tags)
+    weights = {}
+    if lengths:
+        slots = text_slots(tags, pattern)
+        weights = {k: lengths[slots[k]] for k in _without_noise(tags, ends, 0, len(tags)) if slots.get(k) in lengths}
+    return "\n\n".join(tokens[k][1] for k in _without_noise(tags, ends, *_main_part(tags, ends, weights)))
+
+
+def _slot_texts(batch: pa.RecordBatch) -> dict:
+    """Every different text of each slot of each page, as hashes."""
+    columns = {"host": [], "page": [], "slot": [], "words": [], "size": []}
+    for host, pattern, raw in zip(batch.column("host").to_pylist(), batch.column("pattern").to_pylist(),
+                                  text_bytes(batch.column("html"))):
+        tokens = read_page(raw.decode("utf-8", "replace"))
+        page = _hash(raw)
+        texts = {(slot, _hash(tokens[k][1].encode("utf-8", "replace"))): len(tokens[k][1])
+                 for k, slot in text_slots([t for t, _ in tokens], pattern).items()}
+        for (slot, words), size in texts.items():
+            for name, value in zip(columns, (host, page, slot, words, size)):
+                columns[name].append(value)
+    return columns
+
+
+def _hash(raw: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(raw, digest_size=8).digest(), "little", signed=True)
+
+
+def varying_slots(hosted: DataFrame) -> DataFrame:
+    """Per host the slots whose text is mostly on one page only, with the mean length of their texts.
+
+    Exact copies count as one page.  A host with a single page has no evidence and no row.
+    """
+    schema = pa.schema([("host", pa.string()), ("page", pa.int64()), ("slot", pa.int32()), ("words", pa.int64()),
+                        ("size", pa.int32())])
+    texts = (hosted.mapInArrow(arrow_map(_slot_texts, schema), "host string, page long, slot int, words long, size int")
+             .groupBy("host", "slot", "words").agg(F.min("page").alias("first"), F.max("page").alias("last"),
+                                                   F.first("size").alias("size")))
+    own = (F.col("first") == F.col("last")).cast("int")
+    slots = texts.groupBy("host", "slot").agg(F.avg(own).alias("own"), F.avg("size").alias("size"),
+                                              F.min("first").alias("first"), F.max("last").alias("last"))
+    varies = F.when(F.col("own") >= OWN_TEXTS, F.struct("slot", "size"))
+    return (slots.groupBy("host").agg(F.collect_list(varies).alias("varying"), F.min("first").alias("first"),
+                                      F.max("last").alias("last"))
+            .where("first < last").select("host", "varying"))
 
 
 def _streams(batch: pa.RecordBatch) -> dict:
@@ -268,20 +352,28 @@ def page_texts(pages: DataFrame) -> DataFrame:
     wrappers = materialize(
         streams.repartition("host").sortWithinPartitions("host", F.desc("count"), "stream")
         .select("host", "stream").mapInArrow(_learn, "host string, pattern string"), "wrappers")
-    size = wrappers.agg(F.coalesce(F.sum(F.length("pattern") + F.length("host")), F.lit(0))).first()[0]
-    matched = hosted.join(F.broadcast(wrappers) if size <= BROADCAST_BYTES else wrappers, "host", "left")
+    slots = materialize(varying_slots(_with_host_table(hosted.select("host", "html"), wrappers, F.length("pattern"))), "slots")
+    known = wrappers.join(slots, "host", "left")
+    matched = _with_host_table(hosted, known, F.length("pattern") + 12 * F.size(F.coalesce("varying", F.array())))
     schema_out = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
 
     def extract(batch: pa.RecordBatch) -> dict:
         return {"page_id": batch.column("page_id"), "url": batch.column("url"),
-                "text": [main_text(raw.decode("utf-8", "replace"), pattern) for raw, pattern in zip(
-                    text_bytes(batch.column("html")), batch.column("pattern").to_pylist())]}
+                "text": [main_text(raw.decode("utf-8", "replace"), pattern, {v["slot"]: v["size"] for v in varying or ()})
+                         for raw, pattern, varying in zip(text_bytes(batch.column("html")), batch.column("pattern").to_pylist(),
+                                                          batch.column("varying").to_pylist())]}
 
-    return (matched.select(F.col("page_id").cast("long"), "url", "html", "pattern")
+    return (matched.select(F.col("page_id").cast("long"), "url", "html", "pattern", "varying")
             .mapInArrow(arrow_map(extract, schema_out), "page_id long, url string, text string")
             .withColumn("n_chars", F.length("text").cast("long")))
 
 
+def _with_host_table(hosted: DataFrame, known: DataFrame, row_bytes: Column) -> DataFrame:
+    """The pages with what is known of their hosts, which is broadcast if small."""
+    size = known.agg(F.coalesce(F.sum(row_bytes + F.length("host")), F.lit(0))).first()[0]
+    return hosted.join(F.broadcast(known) if size <= BROADCAST_BYTES else known, "host", "left")
+
+
 def pages_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of the ``pages`` table."""
     return page_texts(spark.read.parquet(f"{source_dir}/pages.parquet"))

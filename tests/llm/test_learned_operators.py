@@ -86,3 +86,13 @@ def test_main_text_keeps_parts_whose_names_only_contain_a_noise_word():
             '<h3 class="banner">B</h3><p>a <span class="share">no</span> <img class="ad">b</p><div class="related-posts">no</div>'
             '<p>c</p></article>')
     assert main_text(page) == "R\n\nS\n\nB\n\na\n\nb\n\nc"
+
+
+def test_main_text_is_where_the_text_varies(spark):
+    page = ('<body><div class="top"><p>Our site</p></div><div class="content">Welcome</div><div class="c7"><h1>Title {0}</h1>'
+            '<p>{1}</p><p>Same end</p><p>{2}</p></div><div class="low"><p>Written by us</p></div></body>')
+    texts = {i: (i, f"First part {i} " * 5, f"last part {i}") for i in range(6)}
+    rows = [(i, f"http://b.example/{i}", page.format(*t)) for i, t in texts.items()]
+    rows += [(6, "http://b.example/copy", rows[0][2])]
+    got = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {t[0]}\n\n{t[1].strip()}\n\nSame end\n\n{t[2]}" for i, t in (texts | {6: texts[0]}).items()}
