@@ -2,8 +2,9 @@
 
 Four kinds have a strict form and are always reported: e-mail addresses, IP addresses,
 payment cards (with a valid check digit) and international phone numbers.  Two loose
-generators propose further spans, which may overlap: long runs of letters and digits
-(keys, passwords) and grouped numbers (national phone or account numbers).  Boosted
+generators propose further spans, which may overlap: runs of letters and digits and all
+that is assigned to a word such as "password" (keys, passwords), and numbers of seven or
+more digits, grouped or not (national phone or account numbers).  Boosted
 trees judge those by their form and surroundings.  They learn from the documents
 themselves: a proposal counts as private where a word such as "password" or "phone", a
 known key prefix or a plus sign announces it.  The trees never see the word or the
@@ -28,15 +29,21 @@ STRICT = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+#: Words that name a secret; what is assigned to them is proposed whatever its form.
+_SECRET_WORDS = "password|passwd|passphrase|pwd|secret|token|api.?key|access.?key"
 LOOSE = {
-    "secret": r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+",
-    "number": r"(?<![A-Za-z0-9+])\+?\(?[0-9]{1,5}(?:[() .-]{1,3}[0-9]{2,8}){2,3}+(?![A-Za-z0-9])",
+    "secret": (rf"(?<=[:=][\s\"']{{0,3}})(?<=(?i:{_SECRET_WORDS})[\"']?\s{{0,2}}[:=]\s{{0,2}}[\"']?)"
+               r"[^\s\"',;<>]{3,}[^\s\"',;<>.)]"
+               r"|(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{6,}+"),
+    "number": (r"(?<![A-Za-z0-9+])\+?\(?(?=[0-9](?:[() .-]{0,3}[0-9]){6})[0-9]++(?![A-Za-z])"
+               r"(?:[() .-]{1,3}(?![0-9]++(?:\.[0-9]++){3})[0-9]++(?![A-Za-z]))*+"),
 }
 KINDS = [*STRICT, *LOOSE]
-ANNOUNCED = (r"(?i)(?:password|passwd|secret|token|api.?key|access.?key|phone|mobile|call|tel|fax|ssn|passport|iban|"
-             r"account)[^A-Za-z0-9]{0,5}$")
+ANNOUNCED = rf"(?i)(?:{_SECRET_WORDS}|phone|mobile|call|tel|fax|ssn|passport|iban|account)[^A-Za-z0-9]{{0,5}}$"
 KEY_PREFIXES = r"^(?:AKIA|ASIA|ghp_|gho_|sk_live_|xox[bp]-)"
-FEATURES = ["loose_kind", "size", "digits", "letters", "assigned", "hexadecimal", "plus"]
+FEATURES = ["loose_kind", "size", "digits", "letters", "assigned", "hexadecimal", "plus", "groups"]
+#: Lengths at which the next level of size begins.
+SIZES = (8, 12, 16, 24, 32, 40)
 PRECISION = 0.9
 BEFORE = 24
 
@@ -70,7 +77,8 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
     listed = F.transform(parts, lambda m, at: F.struct(
         F.lit(kind).alias("kind"), at.alias("at"), F.length(m["gap"]).alias("gap"),
         F.when(m["value"].isNotNull(), F.right(m["gap"], F.lit(BEFORE))).alias("before"), m["value"].alias("value")))
-    return F.when(text.contains("@") if kind == "email" else text.rlike("[0-9]"), listed).otherwise(
+    needed = {"email": "@", "secret": "[0-9:=]"}.get(kind, "[0-9]")
+    return F.when(text.rlike(needed), listed).otherwise(
         F.array().cast("array<struct<kind:string,at:int,gap:int,before:string,value:string>>"))
 
 
@@ -95,11 +103,13 @@ def _features(loose: DataFrame) -> DataFrame:
     lower, upper = value.rlike("[a-z]").cast("int"), value.rlike("[A-Z]").cast("int")
     return loose.select(
         "*", (F.col("kind") == "secret").cast("int").alias("loose_kind"),
-        F.least(F.floor(size / 8), F.lit(5)).cast("int").alias("size"),
+        reduce(Column.__add__, ((size >= least).cast("int") for least in SIZES)).alias("size"),
         F.floor(digits * 4 / size).cast("int").alias("digits"), (lower + 2 * upper).alias("letters"),
         before.rlike("[=:]\\s*[\"']?$").cast("int").alias("assigned"),
         value.rlike("^[0-9a-f]+$").cast("int").alias("hexadecimal"),
         value.startswith("+").cast("int").alias("plus"),
+        F.when(F.col("kind") == "number", F.least(F.regexp_count(value, F.lit("[0-9]++")), F.lit(5))).otherwise(0)
+        .alias("groups"),
         (before.rlike(ANNOUNCED) | value.rlike(KEY_PREFIXES) | value.startswith("+")).cast("int").alias("announced"))
 
 

@@ -156,3 +156,19 @@ def test_personal_data(spark):
         (1, "mail a.b@example.com or +1 (415) 555-0199 now"), (2, "nothing 12 here"), (3, "from 10.0.0.1 on"),
         *ODD])).collect()}
     assert masked == {1: "mail [EMAIL] or [PHONE] now", 2: "nothing 12 here", 3: "from [IP] on", **dict(ODD)}
+
+
+def test_common_forms_of_numbers_and_passwords_are_masked(spark):
+    # Invented numbers and passwords, announced in most texts, and plain numbers that are not private.
+    rng, rows = random.Random(4), []
+    for i in range(60):
+        digits = "".join(rng.choices("123456789", k=10))
+        rows += [(4 * i, f"phone: {digits} now"), (4 * i + 1, f"call 0{digits[:3]} {digits[3:]} now"),
+                 (4 * i + 2, f"password: hun{digits[:2]}er now"), (4 * i + 3, f"in {digits[:4]} we sold {digits[:3]} call me")]
+    rows += [(1000, "ring 4155550199 now"), (1001, "password=open&Shut now"), (1002, "tel 01 23 45 67 89 now")]
+    masked = {r.doc_id: r.text for r in mask_personal_data(table(spark, rows)).collect()}
+    for i, text in rows[:240]:
+        first = text.split()[0]
+        assert masked[i] == {"phone:": "phone: [NUMBER] now", "call": "call [NUMBER] now",
+                             "password:": "password: [SECRET] now"}.get(first, text)
+    assert [masked[i] for i in (1000, 1001, 1002)] == ["ring [NUMBER] now", "password=[SECRET] now", "tel [NUMBER] now"]
