@@ -53,7 +53,7 @@ def _store(spark: SparkSession, df: DataFrame, name: str, by: list[str] | None =
         partitioned_write(df, root, name, by)
     else:
         table_overwrite(df, root, name)
-    return layer_scan(spark, root, name)
+    return layer_scan(spark, root, name, schema=df.schema)
 
 
 # --------------------------------------------------------------------------- bronze
@@ -141,7 +141,7 @@ def silver_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact, built after all dimensions and stored by order year."""
     root, run = _silver_run(spark, source_dir)
     run.checks.collect()
-    return layer_scan(spark, root, "fact_sales").select(*[c for c, _ in silver.FACT_COLUMNS])
+    return pipeline.read_fact(spark, root).select(*[c for c, _ in silver.FACT_COLUMNS])
 
 
 def silver_build(spark: SparkSession, source_dir: str, scale: float = 1.0,
@@ -152,7 +152,7 @@ def silver_build(spark: SparkSession, source_dir: str, scale: float = 1.0,
     """
     root, run = _silver_run(spark, source_dir, scale=scale, warehouse=warehouse)
     run.segments.show(truncate=False)
-    quality.column_profile(layer_scan(spark, root, "fact_sales"), "gross_margin_pct").show(truncate=False)
+    quality.column_profile(pipeline.read_fact(spark, root), "gross_margin_pct").show(truncate=False)
     return run.checks
 
 
@@ -160,7 +160,7 @@ def fact_sales_for_year(spark: SparkSession, source_dir: str, year: int = 2023)
     """One order year of the stored fact, reading only that year's folder."""
     root, run = _silver_run(spark, source_dir)
     run.checks.collect()
-    fact = layer_scan(spark, root, "fact_sales").where(F.col("year") == year)
+    fact = pipeline.read_fact(spark, root).where(F.col("year") == year)
     return fact.select(*[c for c, _ in silver.FACT_COLUMNS])
 
 
@@ -416,7 +416,7 @@ def cleansed_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     # One pass writes both tables, each in a folder of its own.
     outcome = F.when(F.col("reject_reason").isNull(), "clean").otherwise("rejected")
     lines.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(root)
-    return spark.read.parquet(root).drop("outcome")
+    return spark.read.schema(lines.schema).parquet(root).select(lines.columns)
 
 
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -609,7 +609,7 @@ def sales_report_refresh(spark: SparkSession, source_dir: str, database: str = "
     """Every dataset of the sales report, computed from silver tables that are stored once and read by name."""
     root, run = _silver_run(spark, source_dir)
     run.checks.show(truncate=False)
-    register_tables(spark, root, silver.SILVER_TABLES, database)
+    register_tables(spark, root, silver.SILVER_TABLES, database, {"fact_sales": (silver.FACT_SCHEMA, "year")})
     return reports.all_datasets({t: table_scan(spark, f"{database}.{t}") for t in silver.SILVER_TABLES})
 
 

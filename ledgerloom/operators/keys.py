@@ -1,12 +1,11 @@
 """Dense numbering and ranking without funnelling rows through one task.
 
 A window with ``orderBy`` but no ``partitionBy`` runs in a single partition.
-These operators instead range-partition the rows on the sort key, pin each
-row's range bucket by writing the rows to a table in the shared folder (so
-retries and recomputation see the same buckets), count each bucket, turn the counts into offsets with a
-prefix sum over the small per-bucket table, and number rows inside each
-bucket.  Equal sort keys always fall in the same range bucket, so ranks with
-ties stay exact.
+These operators instead range-partition the rows on the sort key and write them to a table
+in the shared folder, so retries and recomputation see the same ranges.  The ranges are
+counted, and a prefix sum over that small table gives the offset of each.  Keys need one
+shuffle: a row's place in its sorted range is stored with it, and adding the offset is a
+map-only pass.  Equal sort keys always fall in the same range, so ranks with ties stay exact.
 
 ``bounded=True`` is for tables whose size is fixed by the business (a dozen
 territories, ten currencies); those are numbered with a plain window.  All others
@@ -27,6 +26,9 @@ from ledgerloom.session import materialize, shuffle_partitions
 
 _BUCKET = "_range_bucket"
 _OFFSET = "_range_offset"
+_PLACE = "_range_place"
+#: Spark's increasing ids hold the partition above these bits and the row's place in it below.
+_PLACE_BITS = 33
 
 
 def _sort_cols(order_by: Sequence[Column | str]) -> list[Column]:
@@ -41,23 +43,21 @@ def _bucketed(df: DataFrame, order_by: Sequence[Column | str], buckets: int | No
     return materialize(staged, "range-buckets")
 
 
-def _offsets(staged: DataFrame) -> DataFrame:
-    """Rows before each bucket: a prefix sum over one row per bucket."""
-    counts = staged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+def _numbered(df: DataFrame, order_by: Sequence[Column | str], out: str, buckets: int | None) -> DataFrame:
+    """Number rows by their place in a sorted range plus the rows of all ranges before it."""
+    order = _sort_cols(order_by)
+    ranges = df.repartitionByRange(buckets, *order) if buckets else df.repartitionByRange(*order)
+    staged = materialize(ranges.sortWithinPartitions(*order).withColumn(_PLACE, F.monotonically_increasing_id()),
+                         "sorted-ranges")
+    bucket = F.shiftright(_PLACE, _PLACE_BITS)
+    counts = staged.groupBy(bucket.alias(_BUCKET)).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(_BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
-
-
-def _numbered(df: DataFrame, order_by: Sequence[Column | str], out: str, fn: Column,
-              buckets: int | None) -> DataFrame:
-    staged = _bucketed(df, order_by, buckets)
-    # One row per range bucket: the bucket count is the session's shuffle
-    # width, so this side has a known, small size.
-    offsets = F.broadcast(_offsets(staged))
-    within = Window.partitionBy(_BUCKET).orderBy(*_sort_cols(order_by))
-    return (staged.join(offsets, _BUCKET)
-            .withColumn(out, (F.col(_OFFSET) + fn.over(within)).cast(T.LongType()))
-            .drop(_BUCKET, _OFFSET))
+    offsets = counts.select(_BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
+    # One row per range, at most the session's shuffle width: this side has a known, small size.
+    place = F.col(_PLACE).bitwiseAND((1 << _PLACE_BITS) - 1)
+    return (staged.withColumn(_BUCKET, bucket).join(F.broadcast(offsets), _BUCKET)
+            .withColumn(out, (F.col(_OFFSET) + place + 1).cast(T.LongType()))
+            .drop(_BUCKET, _OFFSET, _PLACE))
 
 
 def _row_hashes(df: DataFrame) -> list[Column]:
@@ -80,7 +80,7 @@ def dense_key(df: DataFrame, order_by: Sequence[Column | str], out: str,
         return df.withColumn(out, F.row_number().over(w).cast(T.LongType()))
     staged = df.withColumn("_h1", h1).withColumn("_h2", h2)
     ties = ["_h1", "_h2"]
-    keyed = _numbered(staged, [*order_by, *ties], out, F.row_number(), buckets)
+    keyed = _numbered(staged, [*order_by, *ties], out, buckets)
     return keyed.drop(*ties)
 
 

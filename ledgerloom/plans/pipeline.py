@@ -23,10 +23,12 @@ from ledgerloom.plans import silver as silver_plan
 from ledgerloom.plans.arrivals import in_years, touched_order_years
 from ledgerloom.schemas import RAW_TABLES, expected_raw_rows
 from ledgerloom.session import temporary_tables
-from ledgerloom.sources.files import (layer_scan, partitioned_write, raw_scan, table_overwrite,
-                                      table_path)
+from ledgerloom.sources.files import (Tally, bucketed_scan, bucketed_write, layer_scan, partitioned_write,
+                                      raw_scan, table_overwrite, table_path)
 
 LAYERS = ("bronze", "silver", "gold")
+#: Bronze tables that are joined by order.
+BY_ORDER = ("raw_sales_orders", "raw_sales_order_lines")
 
 
 def layer_root(warehouse: str, layer: str) -> str:
@@ -65,7 +67,12 @@ def expected_gold_rows(scale: float) -> tuple[dict[str, int | None], dict[str, i
 
 
 def read_layer(spark: SparkSession, root: str, tables: tuple[str, ...]) -> dict[str, DataFrame]:
-    return {t: layer_scan(spark, root, t) for t in tables}
+    return {t: read_fact(spark, root) if t == "fact_sales" else layer_scan(spark, root, t) for t in tables}
+
+
+def read_fact(spark: SparkSession, silver: str) -> DataFrame:
+    """The stored sales fact, also before the first sale."""
+    return layer_scan(spark, silver, "fact_sales", schema=silver_plan.FACT_SCHEMA)
 
 
 # --------------------------------------------------------------------------- bronze
@@ -77,14 +84,28 @@ def bronze_ingest(spark: SparkSession, source: str, bronze: str, fmt: str = "par
     Returns one row per table: table_name, row_count (as stored), expected_min
     and status.
     """
+    return store_bronze(spark, {t: raw_scan(spark, source, t, fmt) for t in RAW_TABLES}, bronze, scale)
+
+
+def store_bronze(spark: SparkSession, raw: Mapping[str, DataFrame], bronze: str, scale: float = 1.0) -> DataFrame:
+    """Store the raw tables and check the sizes counted on the way.
+
+    Orders and their lines are stored in matching buckets, so silver joins them without a shuffle.
+    """
+    counts = {}
     for table in RAW_TABLES:
-        table_overwrite(raw_scan(spark, source, table, fmt), bronze, table)
-    counts = quality.table_row_counts(read_layer(spark, bronze, RAW_TABLES))
-    return quality.check_min_rows(counts, quality.expectations(spark, expected_raw_rows(scale)))
+        tally = Tally()
+        if table in BY_ORDER:
+            bucketed_write(raw[table], bronze, table, "order_id", tally)
+        else:
+            table_overwrite(raw[table], bronze, table, tally=tally)
+        counts[table] = tally.rows
+    return quality.check_min_rows(quality.counted_rows(spark, counts),
+                                  quality.expectations(spark, expected_raw_rows(scale)))
 
 
 def read_bronze(spark: SparkSession, bronze: str) -> dict[str, DataFrame]:
-    return read_layer(spark, bronze, RAW_TABLES)
+    return {t: (bucketed_scan if t in BY_ORDER else layer_scan)(spark, bronze, t) for t in RAW_TABLES}
 
 
 # --------------------------------------------------------------------------- silver
@@ -98,14 +119,16 @@ class SilverRun:
 
 
 def store_dimensions(spark: SparkSession, raw: Mapping[str, DataFrame], silver: str, cfg: RunConfig,
-                     by_arrival: bool = False) -> dict[str, DataFrame]:
-    """Build and store the seven dimensions; returns them as stored."""
+                     by_arrival: bool = False) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Build and store the seven dimensions; returns them as stored, and their row counts."""
     star = silver_plan.build_silver(spark, raw, cfg, by_arrival=by_arrival)
     stored: dict[str, DataFrame] = {}
+    counts: dict[str, int] = {}
     for name in silver_plan.SILVER_TABLES[:-1]:
-        table_overwrite(star[name], silver, name)
-        stored[name] = layer_scan(spark, silver, name)
-    return stored
+        tally = Tally()
+        table_overwrite(star[name], silver, name, tally=tally)
+        stored[name], counts[name] = layer_scan(spark, silver, name), tally.rows
+    return stored, counts
 
 
 def silver_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], silver: str,
@@ -114,20 +137,19 @@ def silver_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], silver: st
     """Build and store the eight silver tables, dimensions before the fact.
 
     Dimensions are written and read back before the fact is built from them;
-    the fact is stored in one folder per order year.
+    the fact is stored in one folder per order year.  Rows and null keys are counted during
+    the writes.
     """
+    tally = Tally(*quality.NULL_KEY_COLUMNS)
     with temporary_tables(spark):
-        stored = store_dimensions(spark, raw, silver, cfg)
+        stored, counts = store_dimensions(spark, raw, silver, cfg)
         fact = silver_plan.fact_sales(raw["raw_sales_order_lines"], raw["raw_sales_orders"],
                                       raw["raw_exchange_rates"], stored, cfg, numbered=True)
-        partitioned_write(fact, silver, "fact_sales", ["year"])
-    stored["fact_sales"] = layer_scan(spark, silver, "fact_sales")
+        partitioned_write(fact, silver, "fact_sales", ["year"], deal=False, tally=tally)
     exp = expected if expected is not None else expected_silver_rows(cfg, scale)
-    counts = quality.table_row_counts(stored)
-    checks = quality.check_min_rows(counts, quality.expectations(spark, exp))
-    nulls = quality.null_key_counts(stored["fact_sales"]).agg(
-        F.sum("null_count").alias("null_keys"))
-    null_keys = int(nulls.first()["null_keys"] or 0)
+    checks = quality.check_min_rows(quality.counted_rows(spark, counts | {"fact_sales": tally.rows}),
+                                    quality.expectations(spark, exp))
+    null_keys = sum(tally.nulls.values())
     checks = checks.withColumn(
         "null_keys", F.when(F.col("table_name") == "fact_sales", F.lit(null_keys)).cast("bigint"))
     return SilverRun(checks, quality.segment_distribution(stored["dim_customer"]))
@@ -148,16 +170,16 @@ def load_fact(spark: SparkSession, raw: Mapping[str, DataFrame], silver: str, cf
     """
     with temporary_tables(spark):
         orders, last_key = raw["raw_sales_orders"], 0
-        dims = store_dimensions(spark, raw, silver, cfg, by_arrival=True)
+        dims, _ = store_dimensions(spark, raw, silver, cfg, by_arrival=True)
         if since is not None:
             years = touched_order_years(raw, since)
-            kept = layer_scan(spark, silver, "fact_sales").where(~in_years(F.col("year"), years))
+            kept = read_fact(spark, silver).where(~in_years(F.col("year"), years))
             last_key = kept.agg(F.max("sales_key")).first()[0] or 0
             orders = orders.where(in_years(F.year("order_date"), years))
         fact = silver_plan.fact_sales(raw["raw_sales_order_lines"], orders, raw["raw_exchange_rates"], dims, cfg)
         partitioned_write(fact.withColumn("sales_key", F.col("sales_key") + F.lit(last_key)), silver,
-                          "fact_sales", ["year"], keep_others=since is not None)
-    return layer_scan(spark, silver, "fact_sales")
+                          "fact_sales", ["year"], keep_others=since is not None, deal=False)
+    return read_fact(spark, silver)
 
 
 def read_silver(spark: SparkSession, silver: str) -> dict[str, DataFrame]:
@@ -173,12 +195,16 @@ def gold_refresh(spark: SparkSession, silver_tables: Mapping[str, DataFrame], go
     Returns table_name, row_count, expected and status; exact expectations
     (36 months, 10 categories, 2 domestic flags) override minimums.
     """
-    for name, build in gold_plan.GOLD_BUILDERS.items():
-        with temporary_tables(spark):
-            table_overwrite(build(silver_tables, cfg), gold, name)
-    counts = quality.table_row_counts(read_layer(spark, gold, gold_plan.GOLD_TABLES))
+    counts = {}
+    with temporary_tables(spark):
+        tables = gold_plan.stored_totals(silver_tables)
+        for name, build in gold_plan.GOLD_BUILDERS.items():
+            tally = Tally()
+            with temporary_tables(spark):
+                table_overwrite(build(tables, cfg), gold, name, tally=tally)
+            counts[name] = tally.rows
     minimum, exact = expected_gold_rows(scale)
-    return quality.check_rows(counts, minimum, exact)
+    return quality.check_rows(quality.counted_rows(spark, counts), minimum, exact)
 
 
 def read_gold(spark: SparkSession, gold: str) -> dict[str, DataFrame]:

@@ -36,6 +36,11 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def counted_rows(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
+    """Row counts that were taken while the tables were written."""
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+
+
 def expectations(spark: SparkSession, expected: Mapping[str, int | None],
                  col: str = "expected_min") -> DataFrame:
     """A small table of expected sizes."""

@@ -51,6 +51,7 @@ FACT_COLUMNS: list[tuple[str, str]] = [
     ("gross_margin_pct", "double"), ("is_domestic", "boolean"), ("order_status", "string"),
     ("year", "int"),
 ]
+FACT_SCHEMA = ", ".join(f"{name} {dtype}" for name, dtype in FACT_COLUMNS)
 
 
 def read_raw(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
@@ -298,7 +299,6 @@ def fact_sales(lines: DataFrame, orders: DataFrame, rates: DataFrame, dims: Mapp
     )
     if not numbered:
         return out
-    # The fact grows without bound: always number it by range buckets.
     keyed = dense_key(out, ["order_id", "line_number"], "sales_key")
     return keyed.select([F.col(c).cast(t).alias(c) for c, t in FACT_COLUMNS])
 

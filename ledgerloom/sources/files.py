@@ -8,10 +8,11 @@ run restarted after a failure simply writes again.
 
 from __future__ import annotations
 
+import hashlib
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,38 +72,91 @@ def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def table_overwrite(df: DataFrame, root: str, table: str, fmt: str = "parquet") -> str:
+class Tally:
+    """Rows of a table, and those without a value in some columns, counted while it is written."""
+
+    def __init__(self, *columns: str):
+        self._columns, self._seen = columns, Observation()
+
+    def on(self, df: DataFrame) -> DataFrame:
+        """The rows, to be written next and only once."""
+        return df.observe(self._seen, F.count(F.lit(1)).alias("rows"),
+                          *[F.count_if(F.col(c).isNull()).alias(f"null {c}") for c in self._columns])
+
+    @property
+    def rows(self) -> int:
+        return self._seen.get["rows"]
+
+    @property
+    def nulls(self) -> dict[str, int]:
+        return {c: self._seen.get[f"null {c}"] for c in self._columns}
+
+
+def table_overwrite(df: DataFrame, root: str, table: str, fmt: str = "parquet", tally: Tally | None = None) -> str:
     """Replace a table's data and schema; returns its path."""
     path = table_path(root, table)
-    df.write.format(fmt).mode("overwrite").save(path)
+    (tally.on(df) if tally else df).write.format(fmt).mode("overwrite").save(path)
     return path
 
 
 def partitioned_write(df: DataFrame, root: str, table: str, by: Sequence[str],
-                      fmt: str = "parquet", keep_others: bool = False) -> str:
+                      fmt: str = "parquet", keep_others: bool = False, deal: bool = True,
+                      tally: Tally | None = None) -> str:
     """Overwrite laid out in one folder per value of ``by``.
 
     With ``keep_others`` only the folders of values in ``df`` are replaced; all others stay
     as they are.
 
     Each value's rows are dealt to several tasks, as many as the session's shuffle
-    width at most; adaptive execution joins small ones, so files keep a useful size.
+    width at most; adaptive execution joins small ones, so files keep a useful size.  Without
+    ``deal`` every task writes the rows that it has, which suits rows in large partitions.
+    Without rows no file is written, so such a table is read with its declared schema.
     """
     path = table_path(root, table)
-    share = F.pmod(F.xxhash64(*df.columns), F.lit(shuffle_partitions(df.sparkSession)))
-    (df.repartition(*by, share).write.format(fmt).mode("overwrite").partitionBy(*by)
+    if deal:
+        df = df.repartition(*by, F.pmod(F.xxhash64(*df.columns), F.lit(shuffle_partitions(df.sparkSession))))
+    ((tally.on(df) if tally else df).write.format(fmt).mode("overwrite").partitionBy(*by)
      .option("partitionOverwriteMode", "dynamic" if keep_others else "static").save(path))
     return path
 
 
-def layer_scan(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read a stored table of a layer by path."""
-    return spark.read.format(fmt).load(table_path(root, table))
+def bucketed_write(df: DataFrame, root: str, table: str, key: str, tally: Tally | None = None) -> str:
+    """Overwrite laid out in one sorted file per hash bucket of ``key``, known to the catalog.
+
+    Tables with equal buckets join on the key without moving a row.  The bucket count is the
+    session's shuffle width.  The catalog entry only points to the files; readers by path see a
+    plain table.
+    """
+    path, n = table_path(root, table), shuffle_partitions(df.sparkSession)
+    dealt = df.repartition(n, key)
+    ((tally.on(dealt) if tally else dealt).write.format("parquet").mode("overwrite").bucketBy(n, key).sortBy(key)
+     .option("path", path).saveAsTable(_bucketed_name(path)))
+    return path
+
+
+def bucketed_scan(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Read a table of :func:`bucketed_write` with its buckets, or by path where the catalog doesn't know it."""
+    name = _bucketed_name(table_path(root, table))
+    return spark.table(name) if spark.catalog.tableExists(name) else layer_scan(spark, root, table)
+
 
+def _bucketed_name(path: str) -> str:
+    return f"bucketed_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
 
-def register_tables(spark: SparkSession, root: str, tables: Sequence[str], database: str) -> None:
+
+def layer_scan(spark: SparkSession, root: str, table: str, fmt: str = "parquet",
+               schema: T.StructType | str | None = None) -> DataFrame:
+    """Read a stored table of a layer by path; with its ``schema`` also if it has no rows and no files."""
+    reader = spark.read.format(fmt)
+    return (reader.schema(schema) if schema is not None else reader).load(table_path(root, table))
+
+
+def register_tables(spark: SparkSession, root: str, tables: Sequence[str], database: str,
+                    partitioned: Mapping[str, tuple[str, str]] | None = None) -> None:
     """Make stored tables of a layer readable as ``<database>.<table>``, in place of earlier ones.
 
+    ``partitioned`` has the schema and the partition column of tables that may have no files.
+
     The catalog only points to the layer's files, so replacing an entry removes no data.  A
     table of that name whose files the catalog owns is left alone and raises an error.
     """
@@ -113,9 +167,13 @@ def register_tables(spark: SparkSession, root: str, tables: Sequence[str], datab
             if spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} exists and owns its files; choose another database")
             spark.sql(f"DROP TABLE {name}")
-        spark.catalog.createTable(name, path=table_path(root, table), source="parquet")
-        if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        if table in (partitioned or {}):
+            schema, by = partitioned[table]
+            spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet PARTITIONED BY ({by}) "
+                      f"LOCATION '{table_path(root, table)}'")
             spark.catalog.recoverPartitions(name)
+        else:
+            spark.catalog.createTable(name, path=table_path(root, table), source="parquet")
 
 
 def csv_export(df: DataFrame, path: str) -> str:

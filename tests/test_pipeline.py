@@ -122,5 +122,7 @@ def test_no_python_udfs_and_no_single_task_fact_window(spark, small_dir):
     star = silver.build_silver(spark, raw, RunConfig(as_of=AS_OF))
     plan = star.fact._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    assert "Window [row_number()" in plan
-    assert "windowspecdefinition(_range_bucket" in plan
+    # The numbered rows are not shuffled again: only the small table of offsets is exchanged.
+    rows, _, offsets = plan.partition("BroadcastExchange")
+    assert "BroadcastHashJoin" in rows and "Exchange" not in rows.replace("BroadcastExchange", "") and "Window" not in rows
+    assert "_range_bucket" in offsets
