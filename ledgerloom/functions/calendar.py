@@ -40,6 +40,11 @@ def calendar_date_key(date: Column | str, start: dt.date, end: dt.date) -> Colum
     return F.when(d.between(F.lit(start), F.lit(end)), date_key(d))
 
 
+def utc(time: Column | str) -> Column:
+    """A timestamp that dates and texts show in UTC, whatever the session's time zone."""
+    return F.to_utc_timestamp(_c(time), F.current_timezone())
+
+
 def day_of_week(date: Column | str) -> Column:
     """0 = Sunday ... 6 = Saturday."""
     return (F.dayofweek(_c(date)) - 1).cast(T.IntegerType())

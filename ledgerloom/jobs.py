@@ -11,6 +11,8 @@ DataFrame runs when the caller collects or writes it.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +25,11 @@ from ledgerloom.operators import stand_in
 from ledgerloom.operators.basic import table_scan
 from ledgerloom.operators.sampling import latest_value, weighted_sample
 from ledgerloom.operators.windows import prior_period, rolling_sum, top_per_group
-from ledgerloom.plans import baskets, cleansing, gold, measures, pipeline, quality, reports, silver
+from ledgerloom.plans import (baskets, cleansing, gold, measures, order_flow, pipeline, quality, release, reports,
+                              segments, silver)
 from ledgerloom.plans.arrivals import created_before
 from ledgerloom.plans.history import record_history
-from ledgerloom.schemas import RAW_SCHEMAS
+from ledgerloom.schemas import RAW_SCHEMAS, ROWS_PER_SCALE
 from ledgerloom.session import materialize, scratch_path
 from ledgerloom.sources.files import (conform_to_schema, csv_export, csv_read_back, layer_scan,
                                       partitioned_write, register_tables, table_overwrite)
@@ -34,6 +37,9 @@ from ledgerloom.streaming import monthly_revenue as stream
 
 Star = dict[str, DataFrame]
 
+#: Rows created before this moment count as loaded earlier, where a job shows two loads.
+CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+
 
 def _raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return silver.read_raw(spark, source_dir)
@@ -165,8 +171,7 @@ def fact_sales_for_year(spark: SparkSession, source_dir: str, year: int = 2023)
 
 
 def incremental_fact_load(spark: SparkSession, source_dir: str,
-                          cutoff: dt.datetime = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc),
-                          warehouse: str | None = None) -> DataFrame:
+                          cutoff: dt.datetime = CUTOFF, warehouse: str | None = None) -> DataFrame:
     """Load the fact from rows created before ``cutoff``, then bring it up to date with the rest.
 
     Returns lines and revenue per order year after either load.
@@ -419,6 +424,64 @@ def cleansed_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(lines.schema).parquet(root).select(lines.columns)
 
 
+def _clean_lines(raw: dict[str, DataFrame]) -> DataFrame:
+    lines = cleansing.cleansed_sales_lines(*(raw[f"raw_{t}"] for t in (
+        "sales_order_lines", "sales_orders", "customers", "products", "exchange_rates")))
+    return lines.where("reject_reason is null")
+
+
+def order_backlog(spark: SparkSession, source_dir: str, first: dt.date = dt.date(2022, 1, 1),
+                  last: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Orders not yet shipped at each month's end from ``first`` to ``last``, and how many are overdue."""
+    raw = _raw(spark, source_dir)
+    return order_flow.order_backlog(_clean_lines(raw), raw["raw_sales_orders"], raw["raw_products"],
+                                    raw["raw_product_categories"], first, last)
+
+
+def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each month's revenue changed at later month ends, as late rows arrived."""
+    raw = _raw(spark, source_dir)
+    return order_flow.revenue_restatement(*(raw[t] for t in segments.REVENUE_SOURCES))
+
+
+def sales_by_customer_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and revenue under the customer record of their time."""
+    raw = _raw(spark, source_dir)
+    history = materialize(record_history(raw["raw_customers"], "customer_id"), "customer-history")
+    return order_flow.sales_by_version(_clean_lines(raw), history)
+
+
+def customer_segment_update(spark: SparkSession, source_dir: str, cutoff: dt.datetime = CUTOFF,
+                            warehouse: str | None = None) -> DataFrame:
+    """Revenue and segment per customer from rows created before ``cutoff``, then updated with the rest."""
+    raw, root = _raw(spark, source_dir), _layer(spark, warehouse, "customer_revenue")
+    earlier = {table: df.where(created_before(cutoff)) for table, df in raw.items()}
+    before = segments.load_revenue(spark, earlier, root)
+    return segments.segment_moves(before, segments.load_revenue(spark, raw, root, since=cutoff))
+
+
+def warehouse_release(spark: SparkSession, source_dir: str, cutoff: dt.datetime = CUTOFF,
+                      warehouse: str | None = None) -> DataFrame:
+    """What readers find after each of four refreshes: before the first sale, of rows before ``cutoff``,
+    one that fails once silver is stored, and of all rows."""
+    raw, cfg, root = _raw(spark, source_dir), RunConfig(), warehouse or scratch_path(spark, "warehouse")
+    growing = {*ROWS_PER_SCALE, "raw_sales_order_lines"}
+
+    def fail(layer: str) -> None:
+        if layer == "silver":
+            raise InterruptedError("refresh stopped after the silver layer")
+
+    refreshes = {"empty": ({t: df.limit(0) if t in growing else df for t, df in raw.items()}, None),
+                 "first": ({t: df.where(created_before(cutoff)) for t, df in raw.items()}, None),
+                 "failed": (raw, fail), "full": (raw, None)}
+    found = []
+    for name, (rows, on_layer) in refreshes.items():
+        with suppress(InterruptedError):
+            release.publish_refresh(spark, rows, root, cfg, on_layer=on_layer)
+        found.append(pipeline.count_layers(release.open_release(spark, root)).select(F.lit(name).alias("refresh"), "*"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of each customer's record with its period, stored and read back."""
     return _store(spark, record_history(_raw(spark, source_dir)["raw_customers"], "customer_id"), "customer_history")

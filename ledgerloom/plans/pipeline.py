@@ -9,7 +9,7 @@ cuts the lineage between layers.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,7 +21,8 @@ from ledgerloom.plans import gold as gold_plan
 from ledgerloom.plans import quality
 from ledgerloom.plans import silver as silver_plan
 from ledgerloom.plans.arrivals import in_years, touched_order_years
-from ledgerloom.schemas import RAW_TABLES, expected_raw_rows
+from ledgerloom.plans.segments import load_revenue
+from ledgerloom.schemas import RAW_SCHEMAS, RAW_TABLES, expected_raw_rows
 from ledgerloom.session import temporary_tables
 from ledgerloom.sources.files import (Tally, bucketed_scan, bucketed_write, layer_scan, partitioned_write,
                                       raw_scan, table_overwrite, table_path)
@@ -67,7 +68,9 @@ def expected_gold_rows(scale: float) -> tuple[dict[str, int | None], dict[str, i
 
 
 def read_layer(spark: SparkSession, root: str, tables: tuple[str, ...]) -> dict[str, DataFrame]:
-    return {t: read_fact(spark, root) if t == "fact_sales" else layer_scan(spark, root, t) for t in tables}
+    """Stored tables of a layer; those that may have no files yet are read with their declared schema."""
+    declared = RAW_SCHEMAS | {"fact_sales": silver_plan.FACT_SCHEMA}
+    return {t: layer_scan(spark, root, t, schema=declared.get(t)) for t in tables}
 
 
 def read_fact(spark: SparkSession, silver: str) -> DataFrame:
@@ -105,7 +108,7 @@ def store_bronze(spark: SparkSession, raw: Mapping[str, DataFrame], bronze: str,
 
 
 def read_bronze(spark: SparkSession, bronze: str) -> dict[str, DataFrame]:
-    return {t: (bucketed_scan if t in BY_ORDER else layer_scan)(spark, bronze, t) for t in RAW_TABLES}
+    return read_layer(spark, bronze, RAW_TABLES) | {t: bucketed_scan(spark, bronze, t, RAW_SCHEMAS[t]) for t in BY_ORDER}
 
 
 # --------------------------------------------------------------------------- silver
@@ -119,9 +122,10 @@ class SilverRun:
 
 
 def store_dimensions(spark: SparkSession, raw: Mapping[str, DataFrame], silver: str, cfg: RunConfig,
-                     by_arrival: bool = False) -> tuple[dict[str, DataFrame], dict[str, int]]:
+                     by_arrival: bool = False, revenue: DataFrame | None = None
+                     ) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """Build and store the seven dimensions; returns them as stored, and their row counts."""
-    star = silver_plan.build_silver(spark, raw, cfg, by_arrival=by_arrival)
+    star = silver_plan.build_silver(spark, raw, cfg, by_arrival=by_arrival, revenue=revenue)
     stored: dict[str, DataFrame] = {}
     counts: dict[str, int] = {}
     for name in silver_plan.SILVER_TABLES[:-1]:
@@ -166,11 +170,13 @@ def load_fact(spark: SparkSession, raw: Mapping[str, DataFrame], silver: str, cf
 
     Dimensions are numbered by arrival, which keeps the keys in the untouched years valid.
     This needs unique territory and category ids.  Rebuilt years are numbered after the
-    highest sales key of the others, so sales keys stay unique but may have gaps.
+    highest sales key of the others, so sales keys stay unique but may have gaps.  Revenue per
+    customer, which segments follow, is kept beside the layer and changed by the new rows.
     """
     with temporary_tables(spark):
         orders, last_key = raw["raw_sales_orders"], 0
-        dims, _ = store_dimensions(spark, raw, silver, cfg, by_arrival=True)
+        revenue = load_revenue(spark, raw, f"{silver.rstrip('/')}_revenue", since)
+        dims, _ = store_dimensions(spark, raw, silver, cfg, by_arrival=True, revenue=revenue)
         if since is not None:
             years = touched_order_years(raw, since)
             kept = read_fact(spark, silver).where(~in_years(F.col("year"), years))
@@ -219,18 +225,37 @@ def full_refresh(spark: SparkSession, source: str, warehouse: str, cfg: RunConfi
 
     The size checks of each layer are shown as it is done.
     """
-    bronze, silver, gold = (layer_root(warehouse, layer) for layer in LAYERS)
-    bronze_ingest(spark, source, bronze, fmt, scale).show(truncate=False)
-    silver_refresh(spark, read_bronze(spark, bronze), silver, cfg, scale).checks.show(truncate=False)
-    gold_refresh(spark, read_silver(spark, silver), gold, cfg, scale).show(truncate=False)
+    refresh_layers(spark, {t: raw_scan(spark, source, t, fmt) for t in RAW_TABLES}, warehouse, cfg, scale)
     return layer_row_counts(spark, warehouse)
 
 
+def refresh_layers(spark: SparkSession, raw: Mapping[str, DataFrame], warehouse: str, cfg: RunConfig,
+                   scale: float = 1.0, on_layer: Callable[[str], None] | None = None) -> None:
+    """Store all layers from the raw tables; ``on_layer`` gets the name of each once it is stored."""
+    roots = {layer: layer_root(warehouse, layer) for layer in LAYERS}
+    steps = {"bronze": lambda: store_bronze(spark, raw, roots["bronze"], scale),
+             "silver": lambda: silver_refresh(spark, read_bronze(spark, roots["bronze"]), roots["silver"], cfg, scale).checks,
+             "gold": lambda: gold_refresh(spark, read_silver(spark, roots["silver"]), roots["gold"], cfg, scale)}
+    for layer, step in steps.items():
+        step().show(truncate=False)
+        if on_layer:
+            on_layer(layer)
+
+
+def read_warehouse(spark: SparkSession, warehouse: str, layers: Sequence[str] = LAYERS) -> dict[str, dict[str, DataFrame]]:
+    """Every stored table by layer and name."""
+    names = {"bronze": RAW_TABLES, "silver": silver_plan.SILVER_TABLES, "gold": gold_plan.GOLD_TABLES}
+    return {layer: read_layer(spark, layer_root(warehouse, layer), names[layer]) for layer in layers}
+
+
 def layer_row_counts(spark: SparkSession, warehouse: str,
                      layers: tuple[str, ...] = LAYERS) -> DataFrame:
     """(layer, table_name, row_count) of every stored table of the given layers."""
-    names = {"bronze": RAW_TABLES, "silver": silver_plan.SILVER_TABLES,
-             "gold": gold_plan.GOLD_TABLES}
-    parts = [quality.table_row_counts(read_layer(spark, layer_root(warehouse, layer), names[layer]))
-             .select(F.lit(layer).alias("layer"), "table_name", "row_count") for layer in layers]
+    return count_layers(read_warehouse(spark, warehouse, layers))
+
+
+def count_layers(tables: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
+    """(layer, table_name, row_count) of tables by layer and name."""
+    parts = [quality.table_row_counts(named).select(F.lit(layer).alias("layer"), "table_name", "row_count")
+             for layer, named in tables.items()]
     return reduce(DataFrame.unionByName, parts)

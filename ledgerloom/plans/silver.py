@@ -177,17 +177,25 @@ def rated_orders(orders: DataFrame, rates: DataFrame) -> DataFrame:
 def customer_revenue(lines: DataFrame, orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Lifetime USD revenue per customer id, the input to segmentation.
 
+    Columns: customer_id, revenue_usd (exact decimal).
+    """
+    totals = customer_totals(lines, orders, rates)
+    return totals.select("customer_id", money.cents_to_money("cents").alias("revenue_usd"))
+
+
+def customer_totals(lines: DataFrame, orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """USD cents and rated lines per customer id.
+
     Lines are left-joined to orders, so lines of unknown orders form one
     null-customer row.  Each line contributes its net amount over the day's
-    rate, rounded to the cent.  Columns: customer_id, revenue_usd (exact decimal).
+    rate, rounded to the cent.
     """
     o = rated_orders(orders.select("order_id", "customer_id", "order_date", "currency_code"),
                      rates).select("order_id", "customer_id", "fx_rate")
     joined = header_line_join(lines.select("order_id", "extended_price"), o, "left")
     usd = money.to_base_currency("extended_price",
                                  F.coalesce(F.col("fx_rate"), F.lit(1).cast("decimal(18,6)")))
-    agg = joined.groupBy("customer_id").agg(money.sum_cents(usd).alias("_cents"))
-    return agg.select("customer_id", money.cents_to_money("_cents").alias("revenue_usd"))
+    return joined.groupBy("customer_id").agg(money.sum_cents(usd).alias("cents"), F.count("*").alias("lines"))
 
 
 @dataclass(frozen=True)
@@ -353,12 +361,15 @@ class SilverStar:
     readers of the customer dimension; the fact needs no more than the customers' keys.
     """
 
-    def __init__(self, raw: Mapping[str, DataFrame], exact_segments: bool, by_arrival: bool):
-        self._raw, self._exact, self._by_arrival = raw, exact_segments, by_arrival
+    def __init__(self, raw: Mapping[str, DataFrame], exact_segments: bool, by_arrival: bool,
+                 revenue: DataFrame | None):
+        self._raw, self._exact, self._by_arrival, self._revenue = raw, exact_segments, by_arrival, revenue
         self.tables = LazyTables({})
 
     @cached_property
     def revenue(self) -> DataFrame:
+        if self._revenue is not None:
+            return self._revenue
         # Customer-sized and read three times (count, ordering, join): store it.
         return materialize(customer_revenue(self._raw["raw_sales_order_lines"], self._raw["raw_sales_orders"],
                                             self._raw["raw_exchange_rates"]), "customer-revenue")
@@ -381,15 +392,15 @@ class SilverStar:
 
 def build_silver(spark: SparkSession, raw: Mapping[str, DataFrame], cfg: RunConfig,
                  number_fact: bool = True, exact_segments: bool = True,
-                 by_arrival: bool = False) -> SilverStar:
+                 by_arrival: bool = False, revenue: DataFrame | None = None) -> SilverStar:
     """Build every silver table from the raw tables, dimensions first.
 
     Each table is built when first read.  Tables are lazy DataFrames apart
     from the small jobs that fix surrogate keys, the two segment thresholds
-    and the hot keys of the fact's joins.
+    and the hot keys of the fact's joins.  ``revenue`` per customer is computed unless given.
     """
     as_of = cfg.as_of
-    star = SilverStar(raw, exact_segments, by_arrival)
+    star = SilverStar(raw, exact_segments, by_arrival, revenue)
     t = star.tables = LazyTables({
         "dim_date": lambda: dim_date(spark, cfg.calendar_start, cfg.calendar_end),
         "dim_territory": lambda: dim_territory(raw["raw_territories"], as_of, by_arrival),

@@ -1,23 +1,3 @@
-, day_rate AS (
-    SELECT upper(trim(to_currency)) AS code, rate_date, exchange_rate FROM raw_exchange_rates
-    QUALIFY row_number() OVER (PARTITION BY upper(trim(to_currency)), rate_date
-                               ORDER BY created_at DESC, rate_id DESC) = 1),
-header AS (
-    SELECT DISTINCT order_id, order_date, customer_id, upper(trim(currency_code)) AS currency_code,
-           upper(trim(status)[1]) || lower(trim(status)[2:]) AS status
-    FROM raw_sales_orders),
-priced AS (
-    SELECT h.*, CASE WHEN h.currency_code = 'USD' THEN 1 ELSE r.exchange_rate END AS exchange_rate
-    FROM header h ASOF LEFT JOIN day_rate r ON r.code = h.currency_code AND r.rate_date <= h.order_date),
-judged AS (
-    SELECT l.*, p.order_date, p.customer_id, p.currency_code, p.status, p.exchange_rate,
-           CAST(p.exchange_rate * 1000000 AS HUGEINT) AS rate_m,
-           CASE WHEN p.order_id IS NULL THEN 'unknown order'
-                WHEN (p.customer_id IN (SELECT customer_id FROM raw_customers)) IS NOT TRUE THEN 'unknown customer'
-                WHEN (l.product_id IN (SELECT product_id FROM raw_products)) IS NOT TRUE THEN 'unknown product'
-                WHEN p.exchange_rate IS NULL THEN 'no rate' END AS reject_reason
-    FROM (SELECT DISTINCT line_id, order_id, product_id, quantity, extended_price FROM raw_sales_order_lines) l
-    LEFT JOIN priced p ON p.order_id = l.order_id)
 SELECT line_id, order_id, order_date, customer_id, product_id, quantity, currency_code, status, exchange_rate,
        CASE WHEN reject_reason IS NULL THEN CAST(
            sign(extended_price) * ((2 * abs(CAST(extended_price * 100 AS HUGEINT)) * 1000000 + rate_m) // (2 * rate_m))

@@ -134,10 +134,10 @@ def bucketed_write(df: DataFrame, root: str, table: str, key: str, tally: Tally
     return path
 
 
-def bucketed_scan(spark: SparkSession, root: str, table: str) -> DataFrame:
+def bucketed_scan(spark: SparkSession, root: str, table: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a table of :func:`bucketed_write` with its buckets, or by path where the catalog doesn't know it."""
     name = _bucketed_name(table_path(root, table))
-    return spark.table(name) if spark.catalog.tableExists(name) else layer_scan(spark, root, table)
+    return spark.table(name) if spark.catalog.tableExists(name) else layer_scan(spark, root, table, schema=schema)
 
 
 def _bucketed_name(path: str) -> str:
