@@ -4,22 +4,27 @@ Pages of one host come from few templates.  A page's markup is read as a stream
 tags and text slots, in which repeats are folded into repeated groups.  The distinct
 streams of a host are aligned one after the other: what only some of them have becomes an
 optional group.  The result is a union-free regular expression, the host's wrapper, with a
-group for each part.  Texts that fill the same part are compared over all pages of the
+slot for each part.  A page takes the earliest slot that fits each of its tokens, found in an
+index of the wrapper, so varied pages take no longer than regular ones.  Texts that fill the same part are compared over all pages of the
 host: template text is shared by many, content is on one page only.  The main part of a
 page is where its varying text is; names such as "article" or "content" are a hint that
 the varying text must bear out.  Menus, adverts, forms, notices and comments inside it go.
-Only names decide for a page that its wrapper doesn't match, or the only page of a host.
+Only names decide for the only page of a host.
 
 Streams are short and mostly equal, so they are counted per host before they are shuffled,
-and every page takes part in learning, also on a host with a third of all pages.
+and every page takes part in learning.  A host with many different streams is learned in
+several tasks, whose wrappers are then aligned with each other.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import re
-from collections import defaultdict
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from difflib import SequenceMatcher
 from html import unescape
 
@@ -32,22 +37,39 @@ from ledgerloom.session import materialize
 
 BROADCAST_BYTES = 64 << 20
 WIDEST_REPEAT = 12
+#: Different streams of a host that one task learns from.
+STREAMS_A_TASK = 400
 #: Share of a slot's different texts that must be on one page only for the slot to vary.
 OWN_TEXTS = 0.5
 #: Share of the varying text that an element with a main name, or any other container, must hold to be the main part.
 NAMED_SHARE, MAIN_SHARE = 0.25, 0.8
 HEADINGS = set("h1 h2 h3".split())
 CONTAINERS = set("div section td center article main".split())
-LONGEST_STREAM = 400
 
 #: Tags that belong to the text around them.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
              "span strike strong sub sup time tt u var wbr br".split())
 #: Elements whose content is never main text.
 NOISE_TAGS = set("nav footer aside form button select option textarea noscript template iframe object svg dialog menu "
-                 "figcaption head".split())
+                 "figcaption head title".split())
 #: Elements without content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements whose end tag may be left out where a new element begins: what the new element closes, unless one of the
+#: elements after it lies between.
+_SCOPE = set("table td th caption button object template iframe html".split())
+_PARAGRAPH_ENDS = ("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form "
+                   "h1 h2 h3 h4 h5 h6 header hgroup hr li dd dt main menu nav ol p pre search section summary table ul").split()
+IMPLIED_ENDS = {name: [({"p"}, _SCOPE)] for name in _PARAGRAPH_ENDS}
+for _names, _closed, _between in (
+        ("li", "li", "ul ol menu dir"), ("dd dt", "dd dt", "dl"), ("option", "option", "select datalist"),
+        ("optgroup", "option optgroup", "select"), ("td th", "td th caption", "tr table"), ("tr", "tr caption colgroup", "table"),
+        ("thead tbody tfoot", "thead tbody tfoot caption colgroup", "table")):
+    for _name in _names.split():
+        IMPLIED_ENDS[_name] = [(set(_closed.split()), set(_between.split())), *IMPLIED_ENDS.get(_name, [])]
+#: Elements that can stand in a page's head; any other one ends it.
+HEAD_CONTENT = set("head title meta link base style script noscript template".split())
+#: Elements whose end tag also closes what is open inside table cells and buttons.
+_WIDE = _SCOPE | set("tr thead tbody tfoot body".split())
 #: Elements that stay whatever their names are.
 NEVER_NOISE = set("html body main article h1 h2 h3 h4 h5 h6".split()) | VOID
 #: Whole names in class, id or role that mark such content; a name that only contains one of these words doesn't.
@@ -68,12 +90,10 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
-def _tag(end: str, name: str, attributes: str) -> str | None:
-    """The tag as a token: closing ones start with /, noise ends in -, main elements in +; None if inline."""
+def _tag(name: str, attributes: str) -> str | None:
+    """The tag as a token: noise ends in -, main elements in +; None if inline."""
     named = [" ".join(m) for m in _NAMES.findall(attributes)] if attributes else []
     noise = name in NOISE_TAGS or name not in NEVER_NOISE and any(map(NOISE_NAMES.search, named))
-    if end:
-        return f"/{name}"
     if name in INLINE and not noise:
         return None
     if noise:
@@ -82,9 +102,12 @@ def _tag(end: str, name: str, attributes: str) -> str | None:
 
 
 def read_page(html: str) -> list[tuple[str, str]]:
-    """Tokens of a page: (tag, "") and (".", text) with references decoded and white space joined."""
+    """Tokens of a page: (tag, "") and (".", text) with references decoded and white space joined.
+
+    End tags that HTML lets a page leave out are added, so every element ends where a browser ends it.
+    """
     tokens, text, at = [], [], 0
-    inline = defaultdict(list)  # by name, whether each open inline element is noise
+    opened, counts = [], Counter()  # open elements as (name, whether it is a token), and how many by name
 
     def flush():
         block = " ".join(unescape("".join(text)).split())
@@ -92,26 +115,46 @@ def read_page(html: str) -> list[tuple[str, str]]:
             tokens.append((".", block))
         text.clear()
 
+    def close(names: set[str], between) -> None:
+        """End the innermost open element of these names, and all inside it, unless ``between`` holds for one of them."""
+        if not any(counts[n] for n in names):
+            return
+        depth = next((k for k in range(len(opened) - 1, -1, -1) if opened[k][0] in names or between(opened[k][0])), None)
+        while depth is not None and opened[depth][0] in names:
+            inner, shown = opened.pop()
+            counts[inner] -= 1
+            if shown:
+                flush()
+                tokens.append((f"/{inner}", ""))
+            if len(opened) == depth:
+                break
+
     for m in _MARKUP.finditer(html):
         text.append(html[at:m.start()])
         at = m.end()
         name = (m["name"] or "").lower()
-        tag = _tag(m["end"], name, m["attributes"]) if name else None
-        if name in INLINE and name not in VOID:
-            if not m["end"]:
-                inline[name].append(tag is not None)
-            elif not (inline[name] and inline[name].pop()):
-                tag = None
-        elif name in INLINE:
-            tag = None
-        if tag:
-            flush()
-            tokens.append((tag, ""))
-        elif name == "br":
-            text.append(" ")
+        if m["end"]:
+            if name not in INLINE:
+                flush()
+            close({name}, (lambda n: n not in INLINE) if name in INLINE else
+                  (lambda n: False) if name in _WIDE else _SCOPE.__contains__)
+        elif name:
+            if counts["head"] and name not in HEAD_CONTENT:
+                close({"head"}, lambda n: False)
+            for closed, between in IMPLIED_ENDS.get(name, ()):
+                close(closed, between.__contains__)
+            tag = None if name in INLINE & VOID else _tag(name, m["attributes"])
+            if tag:
+                flush()
+                tokens.append((tag, ""))
+            elif name == "br":
+                text.append(" ")
+            if name not in VOID:
+                opened.append((name, tag is not None))
+                counts[name] += 1
     text.append(html[at:])
     flush()
-    return tokens
+    return tokens + [(f"/{name}", "") for name, shown in reversed(opened) if shown]
 
 
 def fold_repeats(tokens: list) -> list:
@@ -150,71 +193,97 @@ def _fold_known(tokens: list, groups: set) -> list:
     return tokens
 
 
-def align(wrapper: list[tuple], stream: list) -> list[tuple]:
-    """Extend a wrapper, a list of (part, optional), so that it also matches the stream."""
-    groups = {p for p in [*(p for p, _ in wrapper), *stream] if isinstance(p, tuple)}
-    optional = {p: o for p, o in wrapper if isinstance(p, tuple)}
-    known = wrapper
-    if any(g not in optional for g in groups):
-        parts = _fold_known([p for p, _ in wrapper], groups)
-        flags = SequenceMatcher(None, parts, [p for p, _ in wrapper], autojunk=False).get_opcodes()
-        known = [(p, kind == "equal" and wrapper[c + k][1])
-                 for kind, a, b, c, _ in flags for k, p in enumerate(parts[a:b])]
-    stream = _fold_known(stream, groups)
+def _matched(a: list[tuple], b: list[tuple]):
+    return SequenceMatcher(None, [p for p, _ in a], [p for p, _ in b], autojunk=False).get_opcodes()
+
+
+def _fold_wrapper(wrapper: list[tuple], groups: set) -> list[tuple]:
+    """The wrapper with single occurrences of the groups folded; parts that change are no longer optional."""
+    folded = [(p, False) for p in _fold_known([p for p, _ in wrapper], groups)]
+    return [(p, kind == "equal" and wrapper[c + k][1])
+            for kind, a, b, c, _ in _matched(folded, wrapper) for k, (p, _) in enumerate(folded[a:b])]
+
+
+def align(wrapper: list[tuple], other: list[tuple]) -> list[tuple]:
+    """One wrapper, a list of (part, optional), that matches whatever either of two matches."""
+    groups = {p for p, _ in wrapper + other if isinstance(p, tuple)}
+    wrapper, other = (_fold_wrapper(w, groups) for w in (wrapper, other))
     out = []
-    for kind, a, b, c, d in SequenceMatcher(None, [p for p, _ in known], stream, autojunk=False).get_opcodes():
+    for kind, a, b, c, d in _matched(wrapper, other):
         if kind == "equal":
-            out += known[a:b]
+            out += [(p, o or also) for (p, o), (_, also) in zip(wrapper[a:b], other[c:d])]
         else:
-            out += [(p, True) for p, _ in known[a:b]] + [(p, True) for p in stream[c:d]]
+            out += [(p, True) for p, _ in wrapper[a:b] + other[c:d]]
     return out
 
 
-def _written(tokens) -> str:
-    return "".join(f"<{t}>" for t in tokens)
+def written(wrapper: list[tuple]) -> str:
+    """A wrapper as text: parts by blanks, optional ones after a ?, repeated groups after a *."""
+    return " ".join("?" * optional + ("*" + "|".join(part) if isinstance(part, tuple) else part) for part, optional in wrapper)
+
+
+def parsed(text: str) -> list[tuple]:
+    """A wrapper from its text."""
+    parts = [(p.lstrip("?"), p.startswith("?")) for p in text.split(" ") if p]
+    return [(tuple(p[1:].split("|")) if p.startswith("*") else p, optional) for p, optional in parts]
+
+
+class Slots:
+    """Finds the part of a wrapper that each token of a page fills.
 
+    Any part may be missing and a repeated group may begin anew after any of its tokens, so
+    the earliest place that fits a token leaves the most room for the rest: no choice is ever
+    taken back, and a page that fits the wrapper at all is found to fit.
+    """
 
-def wrapper_pattern(wrapper: list[tuple]) -> str:
-    """The wrapper as a regular expression over written tokens, with one group for each part."""
-    parts = []
-    for part, optional in wrapper:
-        repeated = isinstance(part, tuple)
-        body = re.escape(_written(part if repeated else [part]))
-        parts.append(f"((?:{body}){'*' if optional else '+'})" if repeated else f"({body}){'?' if optional else ''}")
-    return "".join(parts)
+    def __init__(self, wrapper: list[tuple]):
+        self._part, self._group, self._places = [], [], defaultdict(list)
+        for k, (part, _) in enumerate(wrapper):
+            start = len(self._part)
+            for token in part if isinstance(part, tuple) else (part,):
+                self._places[token].append(len(self._part))
+                self._part.append(k)
+                self._group.append(start if isinstance(part, tuple) else None)
+
+    def fill(self, tokens: list[str]) -> list[int] | None:
+        """The part of each token, or None if they don't fit."""
+        filled, at = [], -1
+        for token in tokens:
+            places = self._places.get(token, ())
+            after = bisect_right(places, at)
+            following = places[after] if after < len(places) else None
+            if at >= 0 and self._group[at] is not None and (following is None or self._part[following] != self._part[at]):
+                again = bisect_left(places, self._group[at])
+                if again < after:
+                    following = places[again]
+            if following is None:
+                return None
+            at = following
+            filled.append(self._part[at])
+        return filled
 
 
 def _element_ends(tags: list[str]) -> dict[int, int]:
-    """For each opening tag the place after its closing tag, or the end if it isn't closed."""
+    """For each opening tag the place after its closing tag; elements without content end at once."""
     ends, open_ = {}, defaultdict(list)
     for k, tag in enumerate(tags):
         if tag.startswith("/"):
-            if open_[tag[1:]]:
-                ends[open_[tag[1:]].pop()] = k + 1
+            ends[open_[tag[1:]].pop()] = k + 1
         elif tag != ".":
-            ends[k] = len(tags)
+            ends[k] = k + 1
             open_[tag.rstrip("+-")].append(k)
     return ends
 
 
-@functools.lru_cache(maxsize=4096)
-def _compiled(pattern: str) -> re.Pattern:
-    return re.compile(pattern)
+@functools.lru_cache(maxsize=1024)
+def _slots(wrapper: str) -> Slots:
+    return Slots(parsed(wrapper))
 
 
-def text_slots(tags: list[str], pattern: str | None) -> dict[int, int]:
+def text_slots(tags: list[str], wrapper: str | None) -> dict[int, int]:
     """For each text of a page the part of the wrapper that it fills; empty if the wrapper doesn't match."""
-    found = _compiled(pattern).fullmatch(_written(tags)) if pattern else None
-    if not found:
-        return {}
-    slots, part, at = {}, 1, 0
-    for k, tag in enumerate(tags):
-        while found.end(part) <= at:  # also passes parts that the page doesn't have
-            part += 1
-        if tag == ".":
-            slots[k] = part
-        at += len(tag) + 2
-    return slots
+    filled = _slots(wrapper).fill(tags) if wrapper else None
+    return {k: part for k, part in enumerate(filled or ()) if tags[k] == "."}
 
 
 def _without_noise(tags: list[str], ends: dict[int, int], at: int, end: int) -> list[int]:
@@ -253,7 +322,7 @@ def _main_part(tags: list[str], ends: dict[int, int], weights: dict[int, float])
     return min(inside), max(inside) + 1
 
 
-def main_text(html: str, pattern: str | None = None, lengths: dict[int, float] | None = None) -> str:
+def main_text(html: str, wrapper: str | None = None, lengths: dict[int, float] | None = None) -> str:
     """Blocks of the page's main part, joined by blank lines, without the noise inside it.
 
     ``lengths`` has the mean length of the texts in each slot of the wrapper whose text varies.
@@ -263,7 +332,7 @@ def main_text(html: str, pattern: str | None = None, lengths: dict[int, float] |
     ends = _element_ends(tags)
     weights = {}
     if lengths:
-        slots = text_slots(tags, pattern)
+        slots = text_slots(tags, wrapper)
         weights = {k: lengths[slots[k]] for k in _without_noise(tags, ends, 0, len(tags)) if slots.get(k) in lengths}
     return "\n\n".join(tokens[k][1] for k in _without_noise(tags, ends, *_main_part(tags, ends, weights)))
 
@@ -271,12 +340,12 @@ def main_text(html: str, pattern: str | None = None, lengths: dict[int, float] |
 def _slot_texts(batch: pa.RecordBatch) -> dict:
     """Every different text of each slot of each page, as hashes."""
     columns = {"host": [], "page": [], "slot": [], "words": [], "size": []}
-    for host, pattern, raw in zip(batch.column("host").to_pylist(), batch.column("pattern").to_pylist(),
+    for host, wrapper, raw in zip(batch.column("host").to_pylist(), batch.column("wrapper").to_pylist(),
                                   text_bytes(batch.column("html"))):
         tokens = read_page(raw.decode("utf-8", "replace"))
         page = _hash(raw)
         texts = {(slot, _hash(tokens[k][1].encode("utf-8", "replace"))): len(tokens[k][1])
-                 for k, slot in text_slots([t for t, _ in tokens], pattern).items()}
+                 for k, slot in text_slots([t for t, _ in tokens], wrapper).items()}
         for (slot, words), size in texts.items():
             for name, value in zip(columns, (host, page, slot, words, size)):
                 columns[name].append(value)
@@ -309,33 +378,45 @@ def varying_slots(hosted: DataFrame) -> DataFrame:
 def _streams(batch: pa.RecordBatch) -> dict:
     folded = [fold_repeats([t for t, _ in read_page(raw.decode("utf-8", "replace"))])
               for raw in text_bytes(batch.column("html"))]
-    written = [" ".join("|".join(p) if isinstance(p, tuple) else p for p in f) for f in folded]
-    return {"host": batch.column("host"), "stream": written}
+    return {"host": batch.column("host"), "stream": [written([(p, False) for p in f]) for f in folded]}
+
+
+def learn_wrapper(streams: Iterable[str]) -> str:
+    """One wrapper that all streams, or wrappers, fit."""
+    wrapper, slots = None, None
+    for stream in map(parsed, streams):
+        if wrapper is None:
+            wrapper = stream
+        elif slots.fill([t for p, _ in stream for t in (p if isinstance(p, tuple) else [p])]) is None:
+            wrapper = align(wrapper, stream)
+        else:
+            continue
+        slots = Slots(wrapper)
+    return written(wrapper or [])
 
 
 def _learn(batches):
-    """Wrapper of each host from its streams, which come sorted by host and falling frequency."""
-    schema = pa.schema([("host", pa.string()), ("pattern", pa.string())])
-    host, wrapper, pattern = None, None, None
-    made = []
-    for batch in batches:
-        for name, stream in zip(batch.column("host").to_pylist(), batch.column("stream").to_pylist()):
-            if name != host:
-                if pattern:
-                    made.append((host, pattern))
-                host, wrapper, pattern = name, None, None
-            parts = [tuple(p.split("|")) if "|" in p else p for p in stream.split(" ")]
-            if wrapper is None:
-                wrapper = [(p, False) for p in parts]
-            elif len(wrapper) + len(parts) > 2 * LONGEST_STREAM or _compiled(pattern).fullmatch(
-                    _written(t for p in parts for t in (p if isinstance(p, tuple) else [p]))):
-                continue
-            else:
-                wrapper = align(wrapper, parts)
-            pattern = wrapper_pattern(wrapper)
-    if pattern:
-        made.append((host, pattern))
-    yield pa.RecordBatch.from_arrays([pa.array([m[k] for m in made], pa.string()) for k in (0, 1)], schema=schema)
+    """Wrapper of each group of streams, which come sorted by host, bucket and falling frequency."""
+    def rows():
+        for batch in batches:
+            yield from zip(*(batch.column(c).to_pylist() for c in ("host", "bucket", "stream")))
+
+    schema = pa.schema([("host", pa.string()), ("wrapper", pa.string())])
+    for (host, _), group in itertools.groupby(rows(), key=lambda row: row[:2]):
+        yield pa.RecordBatch.from_pylist([{"host": host, "wrapper": learn_wrapper(row[2] for row in group)}], schema=schema)
+
+
+def learned_wrappers(streams: DataFrame) -> DataFrame:
+    """The wrapper of every host from its different streams (host, stream, count)."""
+    sizes = streams.groupBy("host").agg(F.ceil(F.count("*") / STREAMS_A_TASK).cast("int").alias("buckets"))
+    dealt = streams.join(sizes, "host").withColumn("bucket", F.pmod(F.xxhash64("stream"), "buckets").cast("int"))
+
+    def learn(rows: DataFrame) -> DataFrame:
+        return (rows.repartition("host", "bucket").sortWithinPartitions("host", "bucket", F.desc("count"), "stream")
+                .select("host", "bucket", "stream").mapInArrow(_learn, "host string, wrapper string"))
+
+    parts = materialize(learn(dealt), "wrappers")
+    return learn(parts.select("host", F.lit(0).alias("bucket"), F.col("wrapper").alias("stream"), F.lit(1).alias("count")))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -349,21 +430,19 @@ def page_texts(pages: DataFrame) -> DataFrame:
     schema = pa.schema([("host", pa.string()), ("stream", pa.string())])
     streams = (hosted.select("host", "html").mapInArrow(arrow_map(_streams, schema), "host string, stream string")
                .groupBy("host", "stream").count())
-    wrappers = materialize(
-        streams.repartition("host").sortWithinPartitions("host", F.desc("count"), "stream")
-        .select("host", "stream").mapInArrow(_learn, "host string, pattern string"), "wrappers")
-    slots = materialize(varying_slots(_with_host_table(hosted.select("host", "html"), wrappers, F.length("pattern"))), "slots")
+    wrappers = materialize(learned_wrappers(materialize(streams, "streams")), "wrappers")
+    slots = materialize(varying_slots(_with_host_table(hosted.select("host", "html"), wrappers, F.length("wrapper"))), "slots")
     known = wrappers.join(slots, "host", "left")
-    matched = _with_host_table(hosted, known, F.length("pattern") + 12 * F.size(F.coalesce("varying", F.array())))
+    matched = _with_host_table(hosted, known, F.length("wrapper") + 12 * F.size(F.coalesce("varying", F.array())))
     schema_out = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
 
     def extract(batch: pa.RecordBatch) -> dict:
         return {"page_id": batch.column("page_id"), "url": batch.column("url"),
-                "text": [main_text(raw.decode("utf-8", "replace"), pattern, {v["slot"]: v["size"] for v in varying or ()})
-                         for raw, pattern, varying in zip(text_bytes(batch.column("html")), batch.column("pattern").to_pylist(),
+                "text": [main_text(raw.decode("utf-8", "replace"), wrapper, {v["slot"]: v["size"] for v in varying or ()})
+                         for raw, wrapper, varying in zip(text_bytes(batch.column("html")), batch.column("wrapper").to_pylist(),
                                                           batch.column("varying").to_pylist())]}
 
-    return (matched.select(F.col("page_id").cast("long"), "url", "html", "pattern", "varying")
+    return (matched.select(F.col("page_id").cast("long"), "url", "html", "wrapper", "varying")
             .mapInArrow(arrow_map(extract, schema_out), "page_id long, url string, text string")
             .withColumn("n_chars", F.length("text").cast("long")))
 
