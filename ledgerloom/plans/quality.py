@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.functions import calendar as cal
 from ledgerloom.functions import money
 from ledgerloom.operators.basic import preview
 from ledgerloom.operators.joins import skew_split_lookup_join
@@ -100,10 +101,10 @@ def column_profile(df: DataFrame, col: str) -> DataFrame:
 
 
 def as_text(value: Column, dtype: str) -> Column:
-    """A value as the raw files write it: True or False, and times to the second."""
+    """A value as the raw files write it: True or False, and times in UTC to the second."""
     if dtype == "boolean":
         return F.initcap(value.cast("string"))
-    return F.date_format(value, "yyyy-MM-dd HH:mm:ss") if dtype == "timestamp" else value.cast("string")
+    return F.date_format(cal.utc(value), "yyyy-MM-dd HH:mm:ss") if dtype == "timestamp" else value.cast("string")
 
 
 def _table_profile(name: str, df: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from ledgerloom.schemas import MULTI_LINE_TABLES, RAW_FOLDERS, RAW_SCHEMAS
 from ledgerloom.session import shuffle_partitions
+from ledgerloom.sources.split_csv import split_csv_scan
 
 CSV_OPTIONS = {
     "header": "true",
@@ -31,6 +32,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
 }
 #: Reading accepts a blank or a T before the time, with or without fractions and zone.
 CSV_READ_OPTIONS = CSV_OPTIONS | {"timestampFormat": "yyyy-MM-dd[' ']['T']HH:mm:ss[.SSSSSS][.SSS][XXX]"}
@@ -57,12 +59,14 @@ def raw_scan(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -
     """Read one raw source table with its declared schema.
 
     ``fmt="parquet"`` reads ``<root>/<table>.parquet``; ``fmt="csv"`` reads the
-    production drop ``<root>/<topic folder>/<table>.csv``.
+    production drop ``<root>/<topic folder>/<table>.csv``; files of any size are read by several tasks.
     """
     schema = RAW_SCHEMAS[table]
     if fmt == "csv":
-        return csv_scan(spark, table_path(table_path(root, RAW_FOLDERS[table]), f"{table}.csv"),
-                        schema, multi_line=table in MULTI_LINE_TABLES)
+        path = table_path(table_path(root, RAW_FOLDERS[table]), f"{table}.csv")
+        if table in MULTI_LINE_TABLES:
+            return split_csv_scan(spark, path, schema, CSV_READ_OPTIONS)
+        return csv_scan(spark, path, schema)
     df = spark.read.format(fmt).load(table_path(root, f"{table}.{fmt}"))
     return conform_to_schema(df, schema)
 
