@@ -25,7 +25,7 @@ from ledgerloom.operators import stand_in
 from ledgerloom.operators.basic import table_scan
 from ledgerloom.operators.sampling import latest_value, weighted_sample
 from ledgerloom.operators.windows import prior_period, rolling_sum, top_per_group
-from ledgerloom.plans import (baskets, cleansing, gold, measures, order_flow, pipeline, quality, release, reports,
+from ledgerloom.plans import (baskets, bridge, cleansing, gold, measures, order_days, order_flow, pipeline, quality, release, reports,
                               segments, silver)
 from ledgerloom.plans.arrivals import created_before
 from ledgerloom.plans.history import record_history
@@ -415,8 +415,7 @@ def monthly_revenue_stream(spark: SparkSession, source_dir: str, state: str | No
 def cleansed_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trusted sales lines in USD in one table, rejected lines with their reason in another; both read back."""
     raw = _raw(spark, source_dir)
-    lines = cleansing.cleansed_sales_lines(*(raw[f"raw_{t}"] for t in (
-        "sales_order_lines", "sales_orders", "customers", "products", "exchange_rates")))
+    lines = _cleansed(raw)
     root = scratch_path(spark, "sales_lines")
     # One pass writes both tables, each in a folder of its own.
     outcome = F.when(F.col("reject_reason").isNull(), "clean").otherwise("rejected")
@@ -424,10 +423,19 @@ def cleansed_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(lines.schema).parquet(root).select(lines.columns)
 
 
-def _clean_lines(raw: dict[str, DataFrame]) -> DataFrame:
-    lines = cleansing.cleansed_sales_lines(*(raw[f"raw_{t}"] for t in (
+def _cleansed(raw: dict[str, DataFrame]) -> DataFrame:
+    return cleansing.cleansed_sales_lines(*(raw[f"raw_{t}"] for t in (
         "sales_order_lines", "sales_orders", "customers", "products", "exchange_rates")))
-    return lines.where("reject_reason is null")
+
+
+def _clean_lines(raw: dict[str, DataFrame]) -> DataFrame:
+    return _cleansed(raw).where("reject_reason is null")
+
+
+def revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why reported revenue differs from trusted revenue, by order year and cause."""
+    raw = _raw(spark, source_dir)
+    return bridge.revenue_bridge(_star(spark, source_dir)["fact_sales"], _cleansed(raw), raw)
 
 
 def order_backlog(spark: SparkSession, source_dir: str, first: dt.date = dt.date(2022, 1, 1),
@@ -571,6 +579,13 @@ def measures_by_year_territory(spark: SparkSession, source_dir: str) -> DataFram
     return reports.measures_by_year_territory(_star(spark, source_dir))
 
 
+def measures_by_grain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All measures by year and territory, by either, and in total, from one stored summary of orders per day."""
+    star = _star(spark, source_dir)
+    days = _store(spark, order_days.order_days(star["fact_sales"], ["territory_key"]), "order_days")
+    return order_days.measures_at_grains(star, days, ["order_date.year", "territory_name"])
+
+
 def measures_by_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """All measures by category name (through the product) and year."""
     return reports.measures_by_category_year(_star(spark, source_dir))
