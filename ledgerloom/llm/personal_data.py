@@ -176,10 +176,10 @@ def _masked(text: Column, spans: Column) -> Column:
 def mask_personal_data(documents: DataFrame) -> DataFrame:
     """The documents with all their columns, where every span found is masked in ``text``."""
     found = (personal_data(documents).where(F.size("found") > 0).groupBy("text_key")
-             .agg(F.first("found").alias("found")).withColumnRenamed("text_key", "_text_key"))
+             .agg(F.first("found").alias("_found")).withColumnRenamed("text_key", "_text_key"))
     found = materialize(found, "private")
     joined = documents.join(found, F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_text_key"), "left")
-    text = F.when(F.col("found").isNull(), F.col("text")).otherwise(_masked(F.col("text"), F.col("found")))
+    text = F.when(F.col("_found").isNull(), F.col("text")).otherwise(_masked(F.col("text"), F.col("_found")))
     return joined.withColumn("text", text).select(documents.columns)
 
 

@@ -8,11 +8,13 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.llm import language_model
 from ledgerloom.llm.language_model import documents_language_scores
 from ledgerloom.llm.licenses import license_notices
 from ledgerloom.llm.main_text import main_text, page_texts, pages_main_text
+from ledgerloom.llm.personal_data import mask_personal_data
 from ledgerloom.llm.quality import documents_quality, good_documents
 from ledgerloom.llm.toxicity import documents_toxicity, folded, matches
 
@@ -96,3 +98,16 @@ def test_main_text_is_where_the_text_varies(spark):
     rows += [(6, "http://b.example/copy", rows[0][2])]
     got = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: f"Title {t[0]}\n\n{t[1].strip()}\n\nSame end\n\n{t[2]}" for i, t in (texts | {6: texts[0]}).items()}
+
+
+def test_language_scores_without_training_rows(spark):
+    rows = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    scored = language_model.language_scores(rows, F.lit(False)).collect()
+    assert [(r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in scored] == [(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)]
+    assert all(r.score < 0 for r in scored)
+    assert language_model.language_scores(rows.limit(0)).collect() == []
+
+
+def test_masking_with_a_column_named_like_its_own(spark):
+    rows = spark.createDataFrame([(1, "write to someone@example.org", 5)], "doc_id long, text string, found int")
+    assert [tuple(r) for r in mask_personal_data(rows).collect()] == [(1, "write to [EMAIL]", 5)]
