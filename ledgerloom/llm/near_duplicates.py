@@ -6,7 +6,9 @@ Two documents are linked when their sets of five-word shingles overlap by at lea
 1. *Keys.*  ``LEFT`` + ``RIGHT`` small collections of ``HALF`` minhashes are computed per
    distinct shingle set.  A table key is a pair of one left and one right collection, so
    ``LEFT * RIGHT`` tables cost only ``HALF * (LEFT + RIGHT)`` minhashes.  Two sets that
-   overlap by 75 % share a key with probability 0.999, closer ones more surely.
+   overlap by 75 % share a key with probability 0.999, closer ones more surely; at 30 % it
+   is 0.02.  Keys are formed only from collections that another set has too, as no other
+   key can be shared, so most documents form none.
 2. *Groups.*  Sets that share keys are joined to the key's smallest document and the
    connected groups are found; no pairs are listed.
 3. *Confirmation.*  Each group's full shingle sets are compared exactly.  A large group is
@@ -28,10 +30,15 @@ from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.textops import arrow_map, mix, shingle_set, text_bytes
 from ledgerloom.session import materialize
 
-HALF = 2
-LEFT = RIGHT = 10
+HALF = 4
+LEFT = RIGHT = 20
 MIN_SHARED, OF = 75, 100
 BLOCK_BYTES = 8 << 20
+#: Shingles that are hashed at a time, which keeps the products in the processor's cache.
+STRIDE = 512
+
+#: Shingle hashes are random already, so multiplying by an odd number puts them in another random order.
+_ORDERS = mix(np.arange(HALF * (LEFT + RIGHT), dtype=np.uint64), 100)[:, None] | np.uint64(1)
 
 _SIGNATURE = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("n_bytes", pa.int64()),
                         ("set_a", pa.int64()), ("set_b", pa.int64()),
@@ -41,7 +48,9 @@ _SIGNATURE_DDL = ("doc_id long, n_shingles long, n_bytes long, set_a long, set_b
 
 
 def _half_keys(shingles: np.ndarray) -> np.ndarray:
-    low = np.array([mix(shingles, 100 + k).min() for k in range(HALF * (LEFT + RIGHT))])
+    low = np.full(len(_ORDERS), 2**64 - 1, dtype=np.uint64)
+    for at in range(0, len(shingles), STRIDE):
+        np.minimum(low, (_ORDERS * shingles[at:at + STRIDE]).min(axis=1), out=low)
     keys = np.zeros(LEFT + RIGHT, dtype=np.uint64)
     for k in range(HALF):
         keys = mix(keys ^ low[k::HALF], k)
@@ -60,12 +69,21 @@ def _signatures(batch: pa.RecordBatch) -> dict:
     return out
 
 
+def _shared_collections(distinct_sets: DataFrame) -> DataFrame:
+    """Each document's left and right collections that another document has too."""
+    every = distinct_sets.select("doc_id", F.posexplode(F.concat("left_keys", "right_keys")).alias("place", "low"))
+    shared = every.groupBy("place", "low").agg(F.count("*").alias("n")).where("n > 1")
+    found, left = F.struct("place", "low"), F.col("place") < LEFT
+    return (every.join(shared, ["place", "low"], "left_semi").groupBy("doc_id")
+            .agg(F.collect_list(F.when(left, found)).alias("lefts"), F.collect_list(F.when(~left, found)).alias("rights")))
+
+
 def _candidate_links(distinct_sets: DataFrame) -> DataFrame:
     """Each document to the smallest one with which it shares a table key."""
-    keys = (distinct_sets
-            .select("doc_id", "right_keys", F.posexplode("left_keys").alias("i", "u"))
-            .select("doc_id", "i", "u", F.posexplode("right_keys").alias("j", "v"))
-            .select("doc_id", F.xxhash64("i", "u", "j", "v").alias("table_key")))
+    keys = (_shared_collections(distinct_sets)
+            .select("doc_id", "rights", F.explode("lefts").alias("left"))
+            .select("doc_id", "left", F.explode("rights").alias("right"))
+            .select("doc_id", F.xxhash64("left", "right").alias("table_key")))
     shared = (keys.groupBy("table_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
     return (keys.join(shared, "table_key").where("doc_id != first")

@@ -61,6 +61,17 @@ def test_near_duplicates(spark, monkeypatch, block_bytes):
     assert {r.doc_id for r in kept.collect()} == set(component.values()) and "part" in kept.columns
 
 
+@pytest.mark.parametrize("overlap, least, most", [(0.76, 0.99, 1), (0.9, 1, 1), (0.3, 0, 0.06), (0.1, 0, 0)])
+def test_share_of_pairs_with_a_common_table_key(overlap, least, most):
+    rng, size, pairs, found = np.random.default_rng(5), 900, 600, 0
+    own = round(size * (1 - overlap) / (1 + overlap))
+    for _ in range(pairs):
+        drawn = rng.integers(0, 2**64, size + own, dtype=np.uint64)
+        equal = near._half_keys(drawn[:size]) == near._half_keys(drawn[own:])
+        found += equal[:near.LEFT].any() and equal[near.LEFT:].any()
+    assert least <= found / pairs <= most
+
+
 def test_benchmark_overlap(spark):
     word = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     rng, pool = random.Random(1), "a b c d E é Ü x1 9".split()
