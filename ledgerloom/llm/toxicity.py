@@ -1,11 +1,13 @@
 """Toxicity of documents from a weighted lexicon matched by Aho-Corasick.
 
-Texts are folded first: lower case, lookalike letters of other alphabets and digits or
-signs that stand for letters become plain letters.  The lexicon holds words and word
+Texts are folded first: full-width, mathematical and accented letters, lookalikes of other
+alphabets and digits or signs that stand for letters become plain lower-case letters;
+invisible characters and signs between single letters go.  The lexicon holds words and word
 beginnings that labelled toxic texts use far more often than others, weighted by that
 ratio.  Phrases around a lexicon word that occur in harmless texts alone are
 exceptions and cancel the match.  The summed weights, also normalised by the text's
-length, become a probability by logistic calibration.
+length, become a probability by logistic calibration on labelled texts, each scored by a
+lexicon that it didn't teach.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import functools
 import math
 import re
+import unicodedata
 from collections import Counter
 
 import ahocorasick
@@ -28,6 +31,7 @@ LEXICON_TERMS = 5000
 LEAST_TEXTS = 3
 LEAST_RATIO = 8.0
 BEGINNINGS = (4, 5, 6)
+CALIBRATION_PARTS = 4
 FLAGGED = 0.3
 FOLDS, HELD_OUT_FOLD = 4, 2
 
@@ -39,11 +43,19 @@ LOOKALIKES = {
 }
 _FOLDED = str.maketrans(LOOKALIKES)
 _BREAKS = re.compile(r"[^\w]+")
+#: Accents that stand apart after decomposition, soft hyphens and characters of no width.
+_UNSEEN = re.compile("[\u0300-\u036f\u00ad\u200b-\u200f\u2060\ufeff]+")
+#: Three or more single letters with one sign between each two.
+_SPELLED = re.compile(r"(?<!\w)(?:\w[^\w\s]){2,}\w(?!\w)")
+_SIGNS = re.compile(r"\W")
 
 
 def folded(text: str) -> str:
     """The text's words in plain lower-case letters, each after one blank, and a blank at the end."""
-    return f" {_BREAKS.sub(' ', text.lower().translate(_FOLDED)).strip()} "
+    if not text.isascii():
+        text = _UNSEEN.sub("", unicodedata.normalize("NFKD", text))
+    text = _SPELLED.sub(lambda spelled: _SIGNS.sub("", spelled[0]), text.lower().translate(_FOLDED))
+    return f" {_BREAKS.sub(' ', text).strip()} "
 
 
 def _terms(word: str) -> list[str]:
@@ -79,45 +91,62 @@ def matches(text: str, lexicon: tuple[tuple[str, float], ...]) -> dict[int, floa
     return found
 
 
+def _weights(texts: list[tuple[str, int]]) -> tuple[tuple[str, float], ...]:
+    """Words and word beginnings that toxic texts use far more often, with the logarithm of that ratio."""
+    seen, totals = (Counter(), Counter()), Counter(label for _, label in texts)
+    for text, label in texts:
+        seen[label].update({t for word in set(text.split()) for t in _terms(word)})
+    rated = []
+    for term, n in seen[1].items():
+        ratio = (n / (totals[1] + 1)) / ((seen[0][term] + 0.5) / (totals[0] + 1))
+        if n >= LEAST_TEXTS and ratio >= LEAST_RATIO:
+            rated.append((n * math.log(ratio), term, math.log(ratio)))
+    return tuple((term, weight) for _, term, weight in sorted(rated, reverse=True)[:LEXICON_TERMS])
+
+
+def _exceptions(texts: list[tuple[str, int]], lexicon: tuple[tuple[str, float], ...]) -> tuple[tuple[str, float], ...]:
+    """Word pairs around a match that several harmless texts and no toxic one have."""
+    seen = (Counter(), Counter())
+    for text, label in texts:
+        pairs = set()
+        for start in matches(text, lexicon):
+            words = text[start:start + 200].split(" ")[1:3]
+            previous = text[max(0, start - 100):start].rsplit(" ", 1)[-1]
+            pairs |= {f" {' '.join(words)} ", f" {previous} {words[0]} "}
+        seen[label].update(pairs)
+    return tuple((pair, -1.0) for pair, n in sorted(seen[0].items())
+                 if n >= LEAST_TEXTS and not seen[1][pair] and pair.count(" ") == 3)
+
+
+def learned_lexicon(texts: list[tuple[str, int]]) -> tuple[tuple[str, float], ...]:
+    """Weighted terms and exceptions from folded texts with their labels."""
+    weights = _weights(texts)
+    return weights + _exceptions(texts, weights)
+
+
+def match_scores(text: str, lexicon: tuple[tuple[str, float], ...]) -> tuple[float, float, float]:
+    """Total weight of the matches, the same by length, and the largest weight."""
+    weights = matches(text, lexicon).values()
+    total, words = sum(weights), text.count(" ")
+    return math.log1p(total), total / math.sqrt(words + 1), max(weights, default=0.0)
+
+
 class ToxicityModel:
     """Lexicon with weights and exceptions, and the calibrated score on top of it."""
 
     def __init__(self, sample: list[tuple[bytes, int]]):
         texts = [(folded(raw.decode("utf-8", "replace")), label) for raw, label in sample]
-        self.lexicon = self._weights(texts)
-        self.lexicon += self._exceptions(texts)
-        self.calibration = Calibration(np.array([self.scores(t) for t, _ in texts] or [(0, 0, 0)]),
-                                       np.array([y for _, y in texts] or [0]))
-
-    @staticmethod
-    def _weights(texts: list[tuple[str, int]]) -> tuple[tuple[str, float], ...]:
-        seen, totals = (Counter(), Counter()), Counter(label for _, label in texts)
-        for text, label in texts:
-            seen[label].update({t for word in set(text.split()) for t in _terms(word)})
-        rated = []
-        for term, n in seen[1].items():
-            ratio = (n / (totals[1] + 1)) / ((seen[0][term] + 0.5) / (totals[0] + 1))
-            if n >= LEAST_TEXTS and ratio >= LEAST_RATIO:
-                rated.append((n * math.log(ratio), term, math.log(ratio)))
-        return tuple((term, weight) for _, term, weight in sorted(rated, reverse=True)[:LEXICON_TERMS])
-
-    def _exceptions(self, texts: list[tuple[str, int]]) -> tuple[tuple[str, float], ...]:
-        """Word pairs around a match that several harmless texts and no toxic one have."""
-        seen = (Counter(), Counter())
-        for text, label in texts:
-            pairs = set()
-            for start in matches(text, self.lexicon):
-                words = text[start:start + 200].split(" ")[1:3]
-                previous = text[max(0, start - 100):start].rsplit(" ", 1)[-1]
-                pairs |= {f" {' '.join(words)} ", f" {previous} {words[0]} "}
-            seen[label].update(pairs)
-        return tuple((pair, -1.0) for pair, n in sorted(seen[0].items())
-                     if n >= LEAST_TEXTS and not seen[1][pair] and pair.count(" ") == 3)
+        self.lexicon = learned_lexicon(texts)
+        scores, labels = [(0.0, 0.0, 0.0)], [0]
+        for part in range(CALIBRATION_PARTS):
+            others = learned_lexicon([t for at, t in enumerate(texts) if at % CALIBRATION_PARTS != part])
+            for text, label in texts[part::CALIBRATION_PARTS]:
+                scores.append(match_scores(text, others))
+                labels.append(label)
+        self.calibration = Calibration(np.array(scores), np.array(labels))
 
     def scores(self, text: str) -> tuple[float, float, float]:
-        weights = matches(text, self.lexicon).values()
-        total, words = sum(weights), text.count(" ")
-        return math.log1p(total), total / math.sqrt(words + 1), max(weights, default=0.0)
+        return match_scores(text, self.lexicon)
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, used_for_training=None,

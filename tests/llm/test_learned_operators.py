@@ -40,6 +40,10 @@ def test_lexicon_matches_disguised_words_but_not_exceptions():
     lexicon = ((" fool ", 2.0), (" fool proof ", -1.0))
     assert list(matches(folded("You F00L, fооl"), lexicon).values()) == [2.0, 2.0]  # zeros, then Cyrillic letters
     assert not matches(folded("a fool proof plan"), lexicon)
+    # Full-width and mathematical letters, accents, a character of no width, and signs between letters.
+    for disguised in ("ｆｏｏｌ", "𝐟𝐨𝐨𝐥", "fóöl", "fo\u200bol", "f.o.o.l!", "(F-0-0-L)"):
+        assert matches(folded(disguised), lexicon), disguised
+    assert folded("e.g. a, b, c; 漢字") == " e g a b c 漢字 "
 
 
 def test_language_scores(spark, data_dir, monkeypatch):
