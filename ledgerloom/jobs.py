@@ -25,8 +25,8 @@ from ledgerloom.operators import stand_in
 from ledgerloom.operators.basic import table_scan
 from ledgerloom.operators.sampling import latest_value, weighted_sample
 from ledgerloom.operators.windows import prior_period, rolling_sum, top_per_group
-from ledgerloom.plans import (baskets, bridge, cleansing, gold, measures, order_days, order_flow, pipeline, quality, release, reports,
-                              segments, silver)
+from ledgerloom.plans import (baskets, bridge, cleansing, erasure, gold, margins, measures, order_days, order_flow, pipeline, quality,
+                              release, reports, segments, silver)
 from ledgerloom.plans.arrivals import created_before
 from ledgerloom.plans.history import record_history
 from ledgerloom.schemas import RAW_SCHEMAS, ROWS_PER_SCALE
@@ -69,13 +69,19 @@ def _layer(spark: SparkSession, warehouse: str | None, layer: str) -> str:
     return pipeline.layer_root(warehouse or scratch_path(spark, "warehouse"), layer)
 
 
+def _erased(spark: SparkSession, warehouse: str | None) -> DataFrame | None:
+    """Customers whose personal data the warehouse must not hold again."""
+    return erasure.remembered_customers(spark, warehouse) if warehouse else None
+
+
 def bronze_ingest(spark: SparkSession, source_dir: str, scale: float = 1.0,
                   warehouse: str | None = None) -> DataFrame:
     """Load the nine raw tables unchanged into bronze and check their sizes.
 
     ``scale`` multiplies the nominal sizes of the growing tables.
     """
-    return pipeline.bronze_ingest(spark, source_dir, _layer(spark, warehouse, "bronze"), "parquet", scale)
+    return pipeline.bronze_ingest(spark, source_dir, _layer(spark, warehouse, "bronze"), "parquet", scale,
+                                  _erased(spark, warehouse))
 
 
 # --------------------------------------------------------------------------- silver
@@ -139,7 +145,7 @@ def _silver_run(spark: SparkSession, source_dir: str, cfg: RunConfig | None = No
                 scale: float = 1.0, warehouse: str | None = None) -> tuple[str, pipeline.SilverRun]:
     cfg = cfg or RunConfig()
     root = _layer(spark, warehouse, "silver")
-    run = pipeline.silver_refresh(spark, _raw(spark, source_dir), root, cfg, scale)
+    run = pipeline.silver_refresh(spark, _raw(spark, source_dir), root, cfg, scale, erased=_erased(spark, warehouse))
     return root, run
 
 
@@ -177,11 +183,12 @@ def incremental_fact_load(spark: SparkSession, source_dir: str,
     Returns lines and revenue per order year after either load.
     """
     cfg, root = RunConfig(), _layer(spark, warehouse, "silver")
-    raw = _raw(spark, source_dir)
+    raw, erased = _raw(spark, source_dir), _erased(spark, warehouse)
     earlier = {table: df.where(created_before(cutoff)) for table, df in raw.items()}
     # The second load replaces files of the first, so its totals are stored before that.
-    before = materialize(quality.year_totals(pipeline.load_fact(spark, earlier, root, cfg), "before"), "year-totals")
-    after = quality.year_totals(pipeline.load_fact(spark, raw, root, cfg, since=cutoff), "after")
+    before = materialize(quality.year_totals(pipeline.load_fact(spark, earlier, root, cfg, erased=erased), "before"),
+                         "year-totals")
+    after = quality.year_totals(pipeline.load_fact(spark, raw, root, cfg, since=cutoff, erased=erased), "after")
     return before.join(after, "year", "full").na.fill(0).select(
         "year", "lines_before", "lines_after", "revenue_before_usd", "revenue_after_usd")
 
@@ -198,6 +205,14 @@ def fact_margin_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.column_profile(_star(spark, source_dir)["fact_sales"], "gross_margin_pct")
 
 
+def margin_profile_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spread of line margins per order year and over all years, from one stored sketch per year."""
+    fact = _star(spark, source_dir)["fact_sales"]
+    sketches = margins.store_margin_sketches(spark, fact, scratch_path(spark, "margins"))
+    return (margins.margin_profile(sketches, "year").withColumn("all_years", F.lit(False))
+            .unionByName(margins.margin_profile(sketches).withColumns({"year": F.lit(None).cast("int"), "all_years": F.lit(True)})))
+
+
 def customer_segment_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension rows per segment."""
     return quality.segment_distribution(_star(spark, source_dir)["dim_customer"])
@@ -559,6 +574,16 @@ def full_refresh(spark: SparkSession, source_dir: str, scale: float = 1.0,
                                  "parquet", scale)
 
 
+def customer_data_erasure(spark: SparkSession, source_dir: str, customers: list[int] | None = None,
+                          warehouse: str | None = None) -> DataFrame:
+    """Refresh the warehouse, then erase the personal data of ``customers``, by default of all inactive ones."""
+    root = warehouse or scratch_path(spark, "warehouse")
+    full_refresh(spark, source_dir, warehouse=root)
+    chosen = (erasure.inactive_customers(_raw(spark, source_dir)["raw_customers"]) if customers is None
+              else spark.createDataFrame([(c,) for c in customers], "customer_id long"))
+    return erasure.erase_customers(spark, root, chosen)
+
+
 def gold_default_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer revenue and orders summed by segment from the customer gold table."""
     cfg = RunConfig()

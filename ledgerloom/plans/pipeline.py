@@ -21,6 +21,7 @@ from ledgerloom.plans import gold as gold_plan
 from ledgerloom.plans import quality
 from ledgerloom.plans import silver as silver_plan
 from ledgerloom.plans.arrivals import in_years, touched_order_years
+from ledgerloom.plans.erasure import remembered_customers, without_personal_data
 from ledgerloom.plans.segments import load_revenue
 from ledgerloom.schemas import RAW_SCHEMAS, RAW_TABLES, expected_raw_rows
 from ledgerloom.session import temporary_tables
@@ -81,27 +82,28 @@ def read_fact(spark: SparkSession, silver: str) -> DataFrame:
 # --------------------------------------------------------------------------- bronze
 
 def bronze_ingest(spark: SparkSession, source: str, bronze: str, fmt: str = "parquet",
-                  scale: float = 1.0) -> DataFrame:
+                  scale: float = 1.0, erased: DataFrame | None = None) -> DataFrame:
     """Load the nine raw files unchanged, one bronze table each, and check sizes.
 
-    Returns one row per table: table_name, row_count (as stored), expected_min
-    and status.
+    Only the personal data of ``erased`` customers is left out.  Returns one row per table:
+    table_name, row_count (as stored), expected_min and status.
     """
-    return store_bronze(spark, {t: raw_scan(spark, source, t, fmt) for t in RAW_TABLES}, bronze, scale)
+    return store_bronze(spark, {t: raw_scan(spark, source, t, fmt) for t in RAW_TABLES}, bronze, scale, erased)
 
 
-def store_bronze(spark: SparkSession, raw: Mapping[str, DataFrame], bronze: str, scale: float = 1.0) -> DataFrame:
+def store_bronze(spark: SparkSession, raw: Mapping[str, DataFrame], bronze: str, scale: float = 1.0,
+                 erased: DataFrame | None = None) -> DataFrame:
     """Store the raw tables and check the sizes counted on the way.
 
     Orders and their lines are stored in matching buckets, so silver joins them without a shuffle.
     """
     counts = {}
     for table in RAW_TABLES:
-        tally = Tally()
+        tally, rows = Tally(), without_personal_data(raw[table], table, erased)
         if table in BY_ORDER:
-            bucketed_write(raw[table], bronze, table, "order_id", tally)
+            bucketed_write(rows, bronze, table, "order_id", tally)
         else:
-            table_overwrite(raw[table], bronze, table, tally=tally)
+            table_overwrite(rows, bronze, table, tally=tally)
         counts[table] = tally.rows
     return quality.check_min_rows(quality.counted_rows(spark, counts),
                                   quality.expectations(spark, expected_raw_rows(scale)))
@@ -122,31 +124,32 @@ class SilverRun:
 
 
 def store_dimensions(spark: SparkSession, raw: Mapping[str, DataFrame], silver: str, cfg: RunConfig,
-                     by_arrival: bool = False, revenue: DataFrame | None = None
-                     ) -> tuple[dict[str, DataFrame], dict[str, int]]:
+                     by_arrival: bool = False, revenue: DataFrame | None = None,
+                     erased: DataFrame | None = None) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """Build and store the seven dimensions; returns them as stored, and their row counts."""
     star = silver_plan.build_silver(spark, raw, cfg, by_arrival=by_arrival, revenue=revenue)
     stored: dict[str, DataFrame] = {}
     counts: dict[str, int] = {}
     for name in silver_plan.SILVER_TABLES[:-1]:
         tally = Tally()
-        table_overwrite(star[name], silver, name, tally=tally)
+        table_overwrite(without_personal_data(star[name], name, erased), silver, name, tally=tally)
         stored[name], counts[name] = layer_scan(spark, silver, name), tally.rows
     return stored, counts
 
 
 def silver_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], silver: str,
                    cfg: RunConfig, scale: float = 1.0,
-                   expected: Mapping[str, int | None] | None = None) -> SilverRun:
+                   expected: Mapping[str, int | None] | None = None,
+                   erased: DataFrame | None = None) -> SilverRun:
     """Build and store the eight silver tables, dimensions before the fact.
 
     Dimensions are written and read back before the fact is built from them;
     the fact is stored in one folder per order year.  Rows and null keys are counted during
-    the writes.
+    the writes.  The personal data of ``erased`` customers is left out.
     """
     tally = Tally(*quality.NULL_KEY_COLUMNS)
     with temporary_tables(spark):
-        stored, counts = store_dimensions(spark, raw, silver, cfg)
+        stored, counts = store_dimensions(spark, raw, silver, cfg, erased=erased)
         fact = silver_plan.fact_sales(raw["raw_sales_order_lines"], raw["raw_sales_orders"],
                                       raw["raw_exchange_rates"], stored, cfg, numbered=True)
         partitioned_write(fact, silver, "fact_sales", ["year"], deal=False, tally=tally)
@@ -160,7 +163,7 @@ def silver_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], silver: st
 
 
 def load_fact(spark: SparkSession, raw: Mapping[str, DataFrame], silver: str, cfg: RunConfig,
-              since: dt.datetime | None = None) -> DataFrame:
+              since: dt.datetime | None = None, erased: DataFrame | None = None) -> DataFrame:
     """Bring the stored dimensions and sales fact up to date with ``raw``; returns the stored fact.
 
     ``raw`` holds all rows so far.  Without ``since`` the whole fact is built.  With it, rows
@@ -172,11 +175,12 @@ def load_fact(spark: SparkSession, raw: Mapping[str, DataFrame], silver: str, cf
     This needs unique territory and category ids.  Rebuilt years are numbered after the
     highest sales key of the others, so sales keys stay unique but may have gaps.  Revenue per
     customer, which segments follow, is kept beside the layer and changed by the new rows.
+    The personal data of ``erased`` customers is left out.
     """
     with temporary_tables(spark):
         orders, last_key = raw["raw_sales_orders"], 0
         revenue = load_revenue(spark, raw, f"{silver.rstrip('/')}_revenue", since)
-        dims, _ = store_dimensions(spark, raw, silver, cfg, by_arrival=True, revenue=revenue)
+        dims, _ = store_dimensions(spark, raw, silver, cfg, by_arrival=True, revenue=revenue, erased=erased)
         if since is not None:
             years = touched_order_years(raw, since)
             kept = read_fact(spark, silver).where(~in_years(F.col("year"), years))
@@ -225,16 +229,22 @@ def full_refresh(spark: SparkSession, source: str, warehouse: str, cfg: RunConfi
 
     The size checks of each layer are shown as it is done.
     """
-    refresh_layers(spark, {t: raw_scan(spark, source, t, fmt) for t in RAW_TABLES}, warehouse, cfg, scale)
+    refresh_layers(spark, {t: raw_scan(spark, source, t, fmt) for t in RAW_TABLES}, warehouse, cfg, scale,
+                   erased=remembered_customers(spark, warehouse))
     return layer_row_counts(spark, warehouse)
 
 
 def refresh_layers(spark: SparkSession, raw: Mapping[str, DataFrame], warehouse: str, cfg: RunConfig,
-                   scale: float = 1.0, on_layer: Callable[[str], None] | None = None) -> None:
-    """Store all layers from the raw tables; ``on_layer`` gets the name of each once it is stored."""
+                   scale: float = 1.0, on_layer: Callable[[str], None] | None = None,
+                   erased: DataFrame | None = None) -> None:
+    """Store all layers from the raw tables; ``on_layer`` gets the name of each once it is stored.
+
+    The personal data of ``erased`` customers is left out.
+    """
     roots = {layer: layer_root(warehouse, layer) for layer in LAYERS}
-    steps = {"bronze": lambda: store_bronze(spark, raw, roots["bronze"], scale),
-             "silver": lambda: silver_refresh(spark, read_bronze(spark, roots["bronze"]), roots["silver"], cfg, scale).checks,
+    steps = {"bronze": lambda: store_bronze(spark, raw, roots["bronze"], scale, erased),
+             "silver": lambda: silver_refresh(spark, read_bronze(spark, roots["bronze"]), roots["silver"], cfg, scale,
+                                               erased=erased).checks,
              "gold": lambda: gold_refresh(spark, read_silver(spark, roots["silver"]), roots["gold"], cfg, scale)}
     for layer, step in steps.items():
         step().show(truncate=False)

@@ -12,25 +12,20 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.config import RunConfig
 from ledgerloom.plans import pipeline
-from ledgerloom.sources.files import table_path
+from ledgerloom.plans.erasure import remembered_customers
+from ledgerloom.sources.files import scan_if_stored, table_path
 
 _LOG = "number long, release string"
 
 
 def _latest(spark: SparkSession, warehouse: str) -> tuple[int, str | None]:
-    try:
-        log = spark.read.schema(_LOG).parquet(table_path(warehouse, "published"))
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0, None
-    found = log.agg(F.max(F.struct("number", "release"))).first()[0]
+    log = scan_if_stored(spark, warehouse, "published", _LOG)
+    found = log and log.agg(F.max(F.struct("number", "release"))).first()[0]
     return (found["number"], found["release"]) if found else (0, None)
 
 
@@ -43,7 +38,7 @@ def publish_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], warehouse
     """
     release = f"release-{uuid.uuid4().hex[:12]}"
     folder = table_path(warehouse, release)
-    pipeline.refresh_layers(spark, raw, folder, cfg, scale, on_layer)
+    pipeline.refresh_layers(spark, raw, folder, cfg, scale, on_layer, remembered_customers(spark, warehouse))
     number = _latest(spark, warehouse)[0] + 1
     spark.createDataFrame([(number, release)], _LOG).coalesce(1).write.mode("append").parquet(
         table_path(warehouse, "published"))

@@ -12,6 +12,7 @@ import hashlib
 import os
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -155,6 +156,16 @@ def layer_scan(spark: SparkSession, root: str, table: str, fmt: str = "parquet",
     return (reader.schema(schema) if schema is not None else reader).load(table_path(root, table))
 
 
+def scan_if_stored(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame | None:
+    """A stored table, or None where there is none yet."""
+    try:
+        return layer_scan(spark, root, table, schema=schema)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def register_tables(spark: SparkSession, root: str, tables: Sequence[str], database: str,
                     partitioned: Mapping[str, tuple[str, str]] | None = None) -> None:
     """Make stored tables of a layer readable as ``<database>.<table>``, in place of earlier ones.
