@@ -72,6 +72,16 @@ def year_month(date: Column | str) -> Column:
     return F.date_format(_c(date), "yyyy-MM")
 
 
+def running_month(date: Column | str) -> Column:
+    """A date's month as a running number: twelve a year."""
+    return F.year(_c(date)) * 12 + F.month(_c(date)) - 1
+
+
+def month_start(running: Column | str) -> Column:
+    """First day of a running month."""
+    return F.make_date(F.floor(_c(running) / 12).cast("int"), _c(running) % 12 + 1, F.lit(1))
+
+
 def quarter_name(year: Column | str, quarter: Column | str) -> Column:
     """``Q1 2022``."""
     return F.format_string("Q%d %d", _c(quarter), _c(year))

@@ -25,8 +25,8 @@ from ledgerloom.operators import stand_in
 from ledgerloom.operators.basic import table_scan
 from ledgerloom.operators.sampling import latest_value, weighted_sample
 from ledgerloom.operators.windows import prior_period, rolling_sum, top_per_group
-from ledgerloom.plans import (baskets, bridge, cleansing, erasure, gold, margins, measures, order_days, order_flow, pipeline, quality,
-                              release, reports, segments, silver)
+from ledgerloom.plans import (baskets, bridge, cleansing, erasure, forecast, gold, margins, measures, order_days, order_flow,
+                              pipeline, quality, release, reports, segments, silver)
 from ledgerloom.plans.arrivals import created_before
 from ledgerloom.plans.history import record_history
 from ledgerloom.schemas import RAW_SCHEMAS, ROWS_PER_SCALE
@@ -461,6 +461,12 @@ def order_backlog(spark: SparkSession, source_dir: str, first: dt.date = dt.date
                                     raw["raw_product_categories"], first, last)
 
 
+def category_revenue_forecast(spark: SparkSession, source_dir: str, start: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
+    """Revenue per product category expected in the six months from ``start``, beside the actual one."""
+    raw = _raw(spark, source_dir)
+    return forecast.category_revenue_forecast(_clean_lines(raw), raw["raw_products"], start)
+
+
 def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     """How each month's revenue changed at later month ends, as late rows arrived."""
     raw = _raw(spark, source_dir)

@@ -13,11 +13,6 @@ from ledgerloom.operators.as_of import as_of_join
 from ledgerloom.operators.joins import header_line_join, skew_split_lookup_join
 
 
-def _month(day: Column | str) -> Column:
-    """A date's month as a running number."""
-    return F.year(day) * 12 + F.month(day) - 1
-
-
 def order_backlog(clean: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame,
                   first: dt.date, last: dt.date) -> DataFrame:
     """Open and overdue orders and their value at each month's end, per product category.
@@ -32,8 +27,8 @@ def order_backlog(clean: DataFrame, orders: DataFrame, products: DataFrame, cate
     sums = (header_line_join(known.groupBy("order_id", "order_date", "status", "category_id").agg(
         money.sum_cents("revenue_usd").alias("value")), dates)
         .where("status != 'Cancelled' and (status != 'Shipped' or shipped_date is not null)"))
-    opens, closes = _month("order_date"), _month("shipped_date")
-    late = F.when(F.col("required_date").isNotNull(), F.greatest(opens, _month(F.date_add("required_date", 1))))
+    opens, closes = cal.running_month("order_date"), cal.running_month("shipped_date")
+    late = F.when(F.col("required_date").isNotNull(), F.greatest(opens, cal.running_month(F.date_add("required_date", 1))))
 
     is_open = closes.isNull() | (closes > opens)
     is_late = is_open & (closes.isNull() | (closes > late))
@@ -50,7 +45,7 @@ def order_backlog(clean: DataFrame, orders: DataFrame, products: DataFrame, cate
     so_far = Window.partitionBy("category_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     state = grid.join(moved, ["category_id", "month"], "left").select(
         "category_id", "month", *[F.coalesce(F.sum(s).over(so_far), F.lit(0)).alias(s) for s in sizes]).where("open_orders > 0")
-    month_end = F.last_day(F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1)))
+    month_end = F.last_day(cal.month_start("month"))
     return state.join(categories.select("category_id", "category_name"), "category_id", "left").select(
         month_end.alias("month_end"), "category_id", "category_name", "open_orders",
         money.cents_to_double("open_value").alias("open_value_usd"), "overdue_orders",
