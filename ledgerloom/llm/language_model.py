@@ -2,9 +2,10 @@
 
 Word counts come from all training documents.  The commonest words have an output of
 their own in a recurrent model (``recurrent``); all others belong to classes by their last
-two letters, and inside a class a word's share is its count in the corpus.  A small sample of
-whole documents fixes the classes and gives the recurrent model its start.  It then learns
-from a fixed share of all training documents: each task trains a copy on its part, and the
+two letters, and inside a class a word's share is its count in the corpus.  Classes hold words that
+are used in the same kind of documents, counted over all training documents.  A few whole
+documents only give the search for kinds of documents and the recurrent model their start.  The
+model then learns from every training document: each task trains a copy on its part, and the
 copies' parameters are averaged, weighted by tokens.  The counts of up to
 ``FREQUENT_WORDS`` words travel with the model; rarer words are looked up by a join.
 """
@@ -30,8 +31,9 @@ MODEL_WORDS = 1024
 CLASS_WORDS = 32
 TOPICS = 8
 SAMPLE_DOCUMENTS = 1500
-#: One training document in so many teaches the recurrent model, in parts of about so many documents.
-TAUGHT_SHARE, TAUGHT_TOGETHER = 16, 400
+#: Tokens that one copy of the recurrent model learns from, those it holds at once, and texts read side by side.
+TAUGHT_TOKENS, TAUGHT_AT_ONCE, TAUGHT_WIDTH = 4_000_000, 2_000_000, 256
+ENDINGS = 1 << 16
 COUNTED_AT_ONCE = 4_000_000
 FOLDS, HELD_OUT_FOLD = 5, 1
 
@@ -69,42 +71,74 @@ def _count_words(batches):
         yield counted()
 
 
-def _topics(texts: list[tuple[np.ndarray, np.ndarray]], top: np.ndarray) -> np.ndarray:
-    """Group of each sample text, by spherical k-means on its commonest words."""
-    if not len(top):
-        return np.zeros(len(texts), dtype=int)
-    uses = np.zeros((len(texts), len(top)), dtype=np.float32)
-    for i, (hashes, _) in enumerate(texts):
-        at = np.minimum(np.searchsorted(top, hashes), len(top) - 1)
-        uses[i] = np.bincount(at[top[at] == hashes], minlength=len(top))
-    uses = np.sqrt(uses)
-    uses /= np.linalg.norm(uses, axis=1, keepdims=True) + 1e-9
-    centres = uses[:1]
-    while len(centres) < min(TOPICS, len(texts)):
-        centres = np.vstack([centres, uses[(uses @ centres.T).max(1).argmin()]])
-    for _ in range(10):
-        group = (uses @ centres.T).argmax(1)
-        centres = np.stack([uses[group == k].sum(0) if (group == k).any() else c for k, c in enumerate(centres)])
-        centres /= np.linalg.norm(centres, axis=1, keepdims=True) + 1e-9
-    return group
+class Topics:
+    """Kinds of documents, told apart by the commonest words, such as those in one language."""
+
+    def __init__(self, top: np.ndarray, texts: list[np.ndarray]):
+        """Spherical k-means over the word hashes of some texts; ``top``: the sorted words to look at."""
+        self.top, uses = top, np.zeros((len(texts), len(top)), dtype=np.float32)
+        for i, hashes in enumerate(texts):
+            uses[i] = self._uses(hashes)
+        centres = uses[:1]
+        while len(centres) < min(TOPICS, len(texts)):
+            centres = np.vstack([centres, uses[(uses @ centres.T).max(1).argmin()]])
+        for _ in range(10):
+            group = (uses @ centres.T).argmax(1)
+            centres = np.stack([uses[group == k].sum(0) if (group == k).any() else c for k, c in enumerate(centres)])
+            centres /= np.linalg.norm(centres, axis=1, keepdims=True) + 1e-9
+        self.centres = centres
+
+    def _uses(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.top):
+            return np.zeros(0, dtype=np.float32)
+        at = np.minimum(np.searchsorted(self.top, hashes), len(self.top) - 1)
+        uses = np.sqrt(np.bincount(at[self.top[at] == hashes], minlength=len(self.top)).astype(np.float32))
+        return uses / (np.linalg.norm(uses) + 1e-9)
+
+    def of(self, hashes: np.ndarray) -> int:
+        return int((self.centres @ self._uses(hashes)).argmax())
+
+
+def _topic_uses(texts: DataFrame, topics: Topics, common: np.ndarray) -> np.ndarray:
+    """How often each topic's documents use each ending and, after those, each of the ``common`` words."""
+    order = np.argsort(common)
+    ordered = common[order]
+
+    def count(batches):
+        uses = np.zeros((TOPICS, ENDINGS + len(common)), dtype=np.int64)
+        for batch in batches:
+            for raw in text_bytes(batch.column("text")):
+                hashes, endings = _tokens(raw)
+                topic = uses[topics.of(hashes)]
+                np.add.at(topic, endings, 1)
+                if len(common):
+                    at = np.minimum(np.searchsorted(ordered, hashes), len(common) - 1)
+                    np.add.at(topic, ENDINGS + order[at[ordered[at] == hashes]], 1)
+        place = np.flatnonzero(uses)
+        yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), pa.array(uses.reshape(-1)[place])],
+                                         names=["place", "n"])
+
+    found = texts.select("text").mapInArrow(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    uses = np.zeros(TOPICS * (ENDINGS + len(common)))
+    uses[found["place"].to_numpy()] = found["n"].to_numpy()
+    return uses.reshape(TOPICS, -1)
 
 
 class CorpusModel:
     """Frequent words with their counts, classes of words, and the recurrent model over both."""
 
-    def __init__(self, frequent, endings, weights, sample: list[bytes]):
+    def __init__(self, frequent, endings, weights, sample: list[bytes], training: DataFrame):
         """``frequent`` and ``weights``: (word, n) and, for all words, (ending, sum of n + 1/2)."""
         order = np.argsort(frequent[0])
         self.names, self.counts = frequent[0][order], frequent[1][order]
         ending_of = endings[order]
         texts = [_tokens(raw) for raw in sample] or [_tokens(b"")]
         common = np.argsort(-self.counts, kind="stable")[:MODEL_WORDS]
-        group = _topics(texts, np.sort(self.names[common[:256]]))
-        self.ending_class = self._likeliest_group(group, [e for _, e in texts], 1 << 16)
-        places = [np.searchsorted(self.names, h).clip(0, max(0, len(self.names) - 1)) for h, _ in texts]
-        word_group = self._likeliest_group(group, places, max(1, len(self.names)))
-        # Words with an output of their own, neighbours in a class being of one group.
-        common = common[np.lexsort((np.arange(len(common)), word_group[common]))] if len(common) else common
+        topics = Topics(np.sort(self.names[common[:256]]), [hashes for hashes, _ in texts])
+        uses = _topic_uses(training, topics, self.names[common])
+        self.ending_class = self._likeliest_topic(uses[:, :ENDINGS])
+        # Words with an output of their own, neighbours in a class being of one topic.
+        common = common[np.lexsort((np.arange(len(common)), self._likeliest_topic(uses[:, ENDINGS:])))]
         n_word_classes = -(-len(common) // CLASS_WORDS)
         self.model_id = np.full(len(self.names) + 1, -1, dtype=np.int32)
         self.model_id[common] = np.arange(len(common))
@@ -121,10 +155,8 @@ class CorpusModel:
         self.network.train([self.look_up(*t)[0] for t in texts])
 
     @staticmethod
-    def _likeliest_group(group: np.ndarray, uses: list[np.ndarray], size: int) -> np.ndarray:
-        counts = np.stack([np.bincount(np.concatenate([u for u, g in zip(uses, group) if g == k] or [[0]]).astype(int),
-                                       minlength=size) for k in range(TOPICS)]).astype(np.float32)
-        return (counts / (counts.sum(1, keepdims=True) + 1)).argmax(0)
+    def _likeliest_topic(uses: np.ndarray) -> np.ndarray:
+        return (uses / (uses.sum(1, keepdims=True) + 1)).argmax(0)
 
     def look_up(self, hashes: np.ndarray, endings: np.ndarray):
         """Model tokens, sum of ln(n + 1/2) for all and for class words, number known, and the rare words."""
@@ -177,25 +209,32 @@ def _frequent(counts: DataFrame) -> tuple[DataFrame, int, int]:
     return counts.where(F.col("n") >= least), sum(size.tokens for size in spread), sum(size.words for size in spread)
 
 
-def _taught(spark: SparkSession, model: CorpusModel, texts: DataFrame) -> dict[str, np.ndarray]:
-    """The recurrent model's parameters after learning from ``texts`` in separate tasks."""
-    parts = max(1, -(-texts.count() // TAUGHT_TOGETHER))
+def _taught(spark: SparkSession, model: CorpusModel, texts: DataFrame, n_tokens: int) -> dict[str, np.ndarray]:
+    """The recurrent model's parameters after learning from all of ``texts`` in separate tasks."""
+    parts = max(1, -(-n_tokens // TAUGHT_TOKENS))
     shared, names = spark.sparkContext.broadcast(model), list(model.network.parts)
 
     def teach(batches):
-        own, tokens = shared.value, []
+        own, held, size, weight, so_far = shared.value, [], 0, 0.0, None
+        pupil = replace(own.network, parts={k: v.copy() for k, v in own.network.parts.items()})
         for batch in batches:
-            tokens += [own.look_up(*_tokens(raw))[0] for raw in text_bytes(batch.column("text"))]
-        if tokens:
-            pupil = replace(own.network, parts={k: v.copy() for k, v in own.network.parts.items()})
-            pupil.train(tokens, epochs=1)
-            weight = float(sum(map(len, tokens)))
+            for raw in text_bytes(batch.column("text")):
+                held.append(own.look_up(*_tokens(raw))[0])
+                size += len(held[-1])
+                if size >= TAUGHT_AT_ONCE:
+                    so_far, weight = pupil.train(held, 1, TAUGHT_WIDTH, so_far), weight + size
+                    held, size = [], 0
+        if size:
+            pupil.train(held, 1, TAUGHT_WIDTH, so_far)
+            weight += size
+        if weight:
             flat = np.concatenate([pupil.parts[k].ravel() for k in names]).astype(np.float64)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat * weight),
                                               pa.array(np.full(len(flat), weight))], names=["place", "value", "weight"])
 
     # One row for each of the model's parameters, whose number is fixed.
-    average = (texts.repartition(parts, "doc_id").select("text").mapInArrow(teach, "place int, value double, weight double")
+    average = (texts.repartition(parts, "doc_id").sortWithinPartitions("doc_id").select("text")
+               .mapInArrow(teach, "place int, value double, weight double")
                .groupBy("place").agg((F.sum("value") / F.sum("weight")).alias("value"))).toArrow().sort_by("place")
     if not average.num_rows:
         return model.network.parts
@@ -207,9 +246,10 @@ def _taught(spark: SparkSession, model: CorpusModel, texts: DataFrame) -> dict[s
 def language_scores(documents: DataFrame, used_for_training=None, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Log10 probability of every whole document under the corpus's own language model.
 
-    Counts come from all rows that meet ``used_for_training`` (all by default).  The recurrent
-    model begins with ``sample`` of them, those with the smallest id hashes, and learns from
-    one in ``TAUGHT_SHARE``.  Without training rows every word counts as unseen.
+    Counts, classes of words and the recurrent model come from all rows that meet
+    ``used_for_training`` (all by default).  The model begins with ``sample`` of them, those with
+    the smallest id hashes, and then learns from every one.  Without training rows every word
+    counts as unseen.
     Returns doc_id, n_tokens (words and one end), n_known (tokens seen in training),
     train_tokens, base_score (each word by its smoothed share of the training tokens)
     and score.  Null and empty texts are an end alone; repeated rows are scored one by one.
@@ -229,9 +269,8 @@ def language_scores(documents: DataFrame, used_for_training=None, sample: int =
                .select("doc_id", F.coalesce("text", F.lit("")).alias("text")).toArrow().sort_by("doc_id"))
     model = CorpusModel((names, table["n"].to_numpy()), table["ending"].to_numpy(),
                         (weights["ending"].to_numpy(), weights["weight"].to_numpy()),
-                        [t.encode() for t in sampled["text"].to_pylist()])
-    model.network.parts = _taught(spark, model, texts.where(used).where(
-        F.pmod(F.xxhash64("doc_id", F.lit("taught")), F.lit(TAUGHT_SHARE)) == 0))
+                        [t.encode() for t in sampled["text"].to_pylist()], texts.where(used))
+    model.network.parts = _taught(spark, model, texts.where(used), n_tokens)
     shared = spark.sparkContext.broadcast(model)
     scored = materialize(texts.mapInArrow(_score_with(shared), _SCORED_DDL), "scored")
     rare = (scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("uses"))

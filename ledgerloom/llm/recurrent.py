@@ -118,31 +118,42 @@ class RecurrentModel:
             slopes["slot_out"][c], slopes["slot_bias"][c] = given[r].T @ inner, inner.sum(0)
             back[rows[r]] += inner @ p["slot_out"][c].T
         back, carried = back.reshape(states.shape), np.float32(0)
+        into, over = (np.empty((*entering.shape, 3 * HIDDEN), np.float32) for _ in range(2))
         for t in reversed(range(len(entering))):
             h, a, z, r, new = kept[t]
             d = back[t] + carried
-            dz, dn = d * (h - new) * z * (1 - z), d * (1 - z) * (1 - new * new)
-            dr = dn * a * r * (1 - r)
-            np.add.at(slopes["inputs"], entering[t], np.concatenate([dz, dr, dn], 1))
-            da = np.concatenate([dz, dr, dn * r], 1)
-            slopes["carry"] += h.T @ da
-            carried = np.where(fresh[t][:, None], np.float32(0), d * z + da @ p["carry"].T)
+            dn = d * (1 - z) * (1 - new * new)
+            into[t, :, :HIDDEN] = d * (h - new) * z * (1 - z)
+            into[t, :, HIDDEN:2 * HIDDEN] = dn * a * r * (1 - r)
+            into[t, :, 2 * HIDDEN:] = dn
+            over[t] = into[t]
+            over[t, :, 2 * HIDDEN:] *= r
+            carried = np.where(fresh[t][:, None], np.float32(0), d * z + over[t] @ p["carry"].T)
+        slopes["carry"] = np.concatenate([k[0] for k in kept]).T @ over.reshape(-1, 3 * HIDDEN)
+        # The rows of each entering token are summed at once.
+        order = np.argsort(entering, axis=None, kind="stable")
+        names, starts = np.unique(entering.reshape(-1)[order], return_index=True)
+        slopes["inputs"][names] = np.add.reduceat(into.reshape(-1, 3 * HIDDEN)[order], starts)
         return {k: v / max(1, len(rows)) for k, v in slopes.items()}, last
 
-    def train(self, texts: list[np.ndarray], epochs: int = EPOCHS) -> None:
-        """Truncated back-propagation through time with Adam over whole texts."""
+    def train(self, texts: list[np.ndarray], epochs: int = EPOCHS, width: int = LANES, so_far: tuple | None = None):
+        """Truncated back-propagation through time with Adam over whole texts, ``width`` side by side.
+
+        Returns Adam's steps and moments; given back as ``so_far``, further texts continue from them.
+        """
+        n, first, second = so_far or (0, *({k: np.zeros_like(v) for k, v in self.parts.items()} for _ in range(2)))
         texts = [t for t in texts if len(t)]
         if not texts:
-            return
-        tokens, owner, _ = _grid(texts, min(LANES, len(texts)))
+            return n, first, second
+        tokens, owner, lengths = _grid(texts, min(width, len(texts)))
         entering, fresh = self._entering(tokens, owner)
-        first, second = ({k: np.zeros_like(v) for k, v in self.parts.items()} for _ in range(2))
-        n = 0
         for _ in range(epochs):
             state = np.zeros((tokens.shape[1], HIDDEN), np.float32)
             for at in range(0, len(tokens), WINDOW):
-                cut = slice(at, at + WINDOW)
-                slopes, state = self._gradients(entering[cut], fresh[cut], tokens[cut], state)
+                # Lanes stand by length, so those that have ended are left out.
+                open_ = int((lengths > at).sum())
+                cut = (slice(at, at + WINDOW), slice(0, open_))
+                slopes, state = self._gradients(entering[cut], fresh[cut], tokens[cut], state[:open_])
                 n += 1
                 size = np.sqrt(sum(float((s * s).sum()) for s in slopes.values()))
                 for k, s in slopes.items():
@@ -151,6 +162,7 @@ class RecurrentModel:
                     second[k] += 0.01 * (s * s - second[k])
                     self.parts[k] -= (LEARNING_RATE * (first[k] / (1 - 0.9 ** n))
                                       / (np.sqrt(second[k] / (1 - 0.99 ** n)) + 1e-8)).astype(np.float32)
+        return n, first, second
 
     def _entering(self, tokens, owner):
         """The token before each one, or the start mark where a text begins."""

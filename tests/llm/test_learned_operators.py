@@ -115,3 +115,15 @@ def test_language_scores_without_training_rows(spark):
 def test_masking_with_a_column_named_like_its_own(spark):
     rows = spark.createDataFrame([(1, "write to someone@example.org", 5)], "doc_id long, text string, found int")
     assert [tuple(r) for r in mask_personal_data(rows).collect()] == [(1, "write to [EMAIL]", 5)]
+
+
+def test_language_model_learns_from_every_training_document(spark, monkeypatch):
+    """Two made-up languages, one of them in few documents and in none that the model starts from."""
+    monkeypatch.setattr(language_model, "TAUGHT_WIDTH", 4)
+    rows = [(i, ("eins zwei drei vier " if i % 25 == 7 else "one two three four ") * 25) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    start = docs.where("doc_id < 900").orderBy(F.xxhash64("doc_id")).limit(2).collect()
+    assert all(r.text.startswith("one") for r in start)
+    scored = language_model.language_scores(docs, F.col("doc_id") < 900, sample=2).collect()
+    rare = [r for r in scored if r.doc_id >= 900 and r.doc_id % 25 == 7]
+    assert sum(r.score for r in rare) > 0.1 * sum(r.base_score for r in rare)
