@@ -36,6 +36,16 @@ def rates_in_force(days: DataFrame, rates: DataFrame) -> DataFrame:
                     F.last("day_rate", ignorenulls=True).over(so_far).alias("exchange_rate")))
 
 
+def _without_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Distinct rows, dealt and sorted by ``key``.
+
+    One sort finds the repeats and serves a later join on the key; hash tables of all rows would
+    come on top of that join's own sort.
+    """
+    copies = Window.partitionBy(key, *[c for c in rows.columns if c != key]).orderBy(key)
+    return rows.repartition(key).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+
+
 def _known(table: DataFrame, key: str, flag: str) -> DataFrame:
     return table.select(key).distinct().withColumn(flag, F.lit(True))
 
@@ -51,11 +61,10 @@ def cleansed_sales_lines(lines: DataFrame, orders: DataFrame, customers: DataFra
     headers = orders.select("order_id", "order_date", "customer_id", unified_code("currency_code").alias("currency_code"),
                             F.initcap(F.trim("status")).alias("status"))
     in_force = materialize(rates_in_force(headers.select("currency_code", "order_date"), rates), "rates-in-force")
-    headers = headers.repartition("order_id").distinct().join(in_force, ["currency_code", "order_date"], "left")
+    headers = _without_repeats(headers, "order_id").join(in_force, ["currency_code", "order_date"], "left")
     headers = skew_split_lookup_join(headers, _known(customers, "customer_id", "known_customer"), "customer_id",
                                      ["known_customer"]).withColumn("known_order", F.lit(True))
-    sold = (lines.select("line_id", "order_id", "product_id", "quantity", "extended_price")
-            .repartition("order_id").distinct())
+    sold = _without_repeats(lines.select("line_id", "order_id", "product_id", "quantity", "extended_price"), "order_id")
     sold = skew_split_lookup_join(sold, _known(products, "product_id", "known_product"), "product_id", ["known_product"])
     rate = F.when(F.col("currency_code") == "USD", F.lit(1).cast(RATE)).otherwise(F.col("exchange_rate"))
     reason = (F.when(F.col("known_order").isNull(), "unknown order")
