@@ -11,6 +11,7 @@ from ledgerloom.functions import calendar as cal
 from ledgerloom.functions import money
 from ledgerloom.operators.as_of import as_of_join
 from ledgerloom.operators.joins import header_line_join, skew_split_lookup_join
+from ledgerloom.session import materialize
 
 
 def order_backlog(clean: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame,
@@ -36,9 +37,10 @@ def order_backlog(clean: DataFrame, orders: DataFrame, products: DataFrame, cate
                       F.when(is_late, _change(late, 0, 1)), F.when(is_late, _change(closes, 0, -1)))
     start, end = first.year * 12 + first.month - 1, last.year * 12 + last.month - 1
     sizes = ("open_orders", "open_value", "overdue_orders", "overdue_value")
-    moved = (sums.select("category_id", F.explode(changes).alias("c")).where("c.month is not null")
-             .groupBy("category_id", F.greatest("c.month", F.lit(start)).alias("month"))
-             .agg(*[F.sum(f"c.{s}").alias(s) for s in sizes]).where(F.col("month") <= end))
+    # One row per category and month, read twice: stored, so that the lines are joined once.
+    moved = materialize(sums.select("category_id", F.explode(changes).alias("c")).where("c.month is not null")
+                        .groupBy("category_id", F.greatest("c.month", F.lit(start)).alias("month"))
+                        .agg(*[F.sum(f"c.{s}").alias(s) for s in sizes]).where(F.col("month") <= end), "backlog-changes")
     grid = moved.select("category_id").distinct().select(
         "category_id", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("month"))
     # One row per category and month: small windows.
