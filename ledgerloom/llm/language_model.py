@@ -13,6 +13,7 @@ copies' parameters are averaged, weighted by tokens.  The counts of up to
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.labelled import fold
 from ledgerloom.llm.recurrent import RecurrentModel
-from ledgerloom.llm.textops import text_bytes, words
+from ledgerloom.llm.textops import text_bytes, words_of_each
 from ledgerloom.session import materialize
 
 FREQUENT_WORDS = 300_000
@@ -42,9 +43,10 @@ END = np.uint64(0xE0D)
 _LOG10 = math.log(10)
 
 
-def _tokens(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
-    hashes, endings = words(raw)
-    return np.append(hashes, END), np.append(endings, 0)
+def _tokens(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes and endings of each text's words and its end."""
+    for hashes, endings in words_of_each(texts):
+        yield np.append(hashes, END), np.append(endings, np.int32(0))
 
 
 def _count_words(batches):
@@ -59,8 +61,7 @@ def _count_words(batches):
             pa.array(n.astype(np.int64))], schema=schema)
 
     for batch in batches:
-        for raw in text_bytes(batch.column("text")):
-            h, e = _tokens(raw)
+        for h, e in _tokens(text_bytes(batch.column("text"))):
             hashes.append(h)
             endings.append(e)
             size += len(h)
@@ -107,8 +108,7 @@ def _topic_uses(texts: DataFrame, topics: Topics, common: np.ndarray) -> np.ndar
     def count(batches):
         uses = np.zeros((TOPICS, ENDINGS + len(common)), dtype=np.int64)
         for batch in batches:
-            for raw in text_bytes(batch.column("text")):
-                hashes, endings = _tokens(raw)
+            for hashes, endings in _tokens(text_bytes(batch.column("text"))):
                 topic = uses[topics.of(hashes)]
                 np.add.at(topic, endings, 1)
                 if len(common):
@@ -132,7 +132,7 @@ class CorpusModel:
         order = np.argsort(frequent[0])
         self.names, self.counts = frequent[0][order], frequent[1][order]
         ending_of = endings[order]
-        texts = [_tokens(raw) for raw in sample] or [_tokens(b"")]
+        texts = list(_tokens(sample or [b""]))
         common = np.argsort(-self.counts, kind="stable")[:MODEL_WORDS]
         topics = Topics(np.sort(self.names[common[:256]]), [hashes for hashes, _ in texts])
         uses = _topic_uses(training, topics, self.names[common])
@@ -140,9 +140,9 @@ class CorpusModel:
         # Words with an output of their own, neighbours in a class being of one topic.
         common = common[np.lexsort((np.arange(len(common)), self._likeliest_topic(uses[:, ENDINGS:])))]
         n_word_classes = -(-len(common) // CLASS_WORDS)
-        self.model_id = np.full(len(self.names) + 1, -1, dtype=np.int32)
-        self.model_id[common] = np.arange(len(common))
         self.own_words = len(common)
+        self.own_id = np.argsort(common).astype(np.int32)
+        self.own_names, self.logs = self.names[common[self.own_id]], np.log(self.counts + 0.5)
         place = np.arange(len(common))
         self.rest = np.full(TOPICS, 0.5)
         np.add.at(self.rest, self.ending_class[weights[0]], weights[1])
@@ -152,23 +152,33 @@ class CorpusModel:
             np.concatenate([place // CLASS_WORDS, n_word_classes + np.arange(TOPICS)]).astype(np.int32),
             np.concatenate([place % CLASS_WORDS, np.full(TOPICS, -1)]).astype(np.int32),
             n_word_classes + TOPICS, CLASS_WORDS)
-        self.network.train([self.look_up(*t)[0] for t in texts])
+        self.network.train([self.model_tokens(*t) for t in texts])
 
     @staticmethod
     def _likeliest_topic(uses: np.ndarray) -> np.ndarray:
         return (uses / (uses.sum(1, keepdims=True) + 1)).argmax(0)
 
+    def model_tokens(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        """The recurrent model's token of each word: its own, or that of its class."""
+        tokens = self.own_words + self.ending_class[endings].astype(np.int32)
+        if self.own_words:
+            at = np.minimum(np.searchsorted(self.own_names, hashes), self.own_words - 1)
+            tokens = np.where(self.own_names[at] == hashes, self.own_id[at], tokens)
+        return tokens.astype(np.int32)
+
     def look_up(self, hashes: np.ndarray, endings: np.ndarray):
         """Model tokens, sum of ln(n + 1/2) for all and for class words, number known, and the rare words."""
+        tokens = self.model_tokens(hashes, endings)
+        classes = tokens[tokens >= self.own_words] - self.own_words
+        inside = -np.log(self.rest)[classes].sum()
+        if not len(self.names):
+            return tokens, 0.0, float(inside), 0, hashes
         at = np.searchsorted(self.names, hashes)
         at[at == len(self.names)] = 0
-        known = self.names[at] == hashes if len(self.names) else np.zeros(len(hashes), bool)
-        own = np.where(known, self.model_id[at], -1)
-        groups = self.ending_class[endings]
-        tokens = np.where(own >= 0, own, self.own_words + groups).astype(np.int32)
-        logs = np.log(self.counts[at] + 0.5) if len(self.names) else np.zeros(len(hashes))
-        inside = float(logs[known & (own < 0)].sum() - np.log(self.rest[groups[own < 0]]).sum())
-        return tokens, float(logs[known].sum()), inside, int(known.sum()), hashes[~known]
+        known = self.names[at] == hashes
+        logs = np.where(known, self.logs[at], 0)
+        inside += logs[tokens >= self.own_words].sum()
+        return tokens, float(logs.sum()), float(inside), int(known.sum()), hashes[~known]
 
 
 _SCORED = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("known", pa.int64()),
@@ -180,7 +190,7 @@ def _score_with(shared):
     def apply(batches):
         model, row = shared.value, TaskContext.get().partitionId() << 40
         for batch in batches:
-            found = [model.look_up(*_tokens(raw)) for raw in text_bytes(batch.column("text"))]
+            found = [model.look_up(*t) for t in _tokens(text_bytes(batch.column("text")))]
             if not found:
                 continue
             tokens, base, inside, known, rare = zip(*found)
@@ -218,8 +228,8 @@ def _taught(spark: SparkSession, model: CorpusModel, texts: DataFrame, n_tokens:
         own, held, size, weight, so_far = shared.value, [], 0, 0.0, None
         pupil = replace(own.network, parts={k: v.copy() for k, v in own.network.parts.items()})
         for batch in batches:
-            for raw in text_bytes(batch.column("text")):
-                held.append(own.look_up(*_tokens(raw))[0])
+            for hashes, endings in _tokens(text_bytes(batch.column("text"))):
+                held.append(own.model_tokens(hashes, endings))
                 size += len(held[-1])
                 if size >= TAUGHT_AT_ONCE:
                     so_far, weight = pupil.train(held, 1, TAUGHT_WIDTH, so_far), weight + size

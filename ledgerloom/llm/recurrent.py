@@ -17,13 +17,62 @@ WINDOW = 32
 LANES = 64
 EPOCHS = 3
 LEARNING_RATE = 4e-3
-SCORED_TOKENS = 1 << 20
+SCORED_TOKENS = 1 << 21
 MOST_LANES = 512
+#: Tokens whose class shares are computed together, few enough for the processor's cache.
+BLOCK = 512
+FREQUENT_ROWS = 16
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores = np.exp(scores - scores.max(1, keepdims=True))
-    return scores / scores.sum(1, keepdims=True)
+    """Shares of the rows in each column, computed in place."""
+    scores -= scores.max(0)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(0)
+    return scores
+
+
+def _log_share(scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Natural log of one row's share in each column; overwrites ``scores``."""
+    scores -= scores.max(0)
+    chosen = scores[rows, np.arange(len(rows))]
+    return chosen - np.log(np.exp(scores, out=scores).sum(0))
+
+
+def _sums_by(names: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct names and the sums of their rows; frequent names are summed one by one, which is faster."""
+    order = np.argsort(names, kind="stable")
+    names, rows = names[order], rows.take(order, axis=0)
+    starts = np.flatnonzero(np.diff(names, prepend=-1))
+    n = np.diff(starts, append=len(names))
+    frequent, sums = n >= FREQUENT_ROWS, np.empty((len(starts), rows.shape[1]), rows.dtype)
+    for k in np.flatnonzero(frequent):
+        np.add.reduce(rows[starts[k]:starts[k] + n[k]], out=sums[k])
+    if not frequent.all():
+        few = n[~frequent]
+        sums[~frequent] = np.add.reduceat(rows[np.repeat(~frequent, n)], np.cumsum(few) - few)
+    return names[starts], sums
+
+
+def _adam(part: np.ndarray, slope: np.ndarray, first: np.ndarray, second: np.ndarray, n: int) -> None:
+    """Step ``n`` of Adam, all in place; overwrites ``slope``."""
+    root = (1 - 0.99 ** n) ** 0.5
+    first *= 0.9
+    first += 0.1 * slope
+    slope *= slope
+    slope *= 0.01
+    second *= 0.99
+    second += slope
+    np.sqrt(second, out=slope)
+    slope += 1e-8 * root
+    np.divide(first, slope, out=slope)
+    slope *= LEARNING_RATE * root / (1 - 0.9 ** n)
+    part -= slope
+
+
+def _by_gate(weights: np.ndarray) -> np.ndarray:
+    """Weights side by side for the two gates and the new state, as three matrices."""
+    return np.ascontiguousarray(weights.reshape(len(weights), 3, HIDDEN).transpose(1, 0, 2))
 
 
 def lanes(texts: list[np.ndarray], width: int) -> list[list[int]]:
@@ -70,17 +119,26 @@ class RecurrentModel:
 
     def _steps(self, entering: np.ndarray, fresh: np.ndarray, state: np.ndarray, keep: bool = False):
         """States after each step; ``entering`` are the tokens before, ``fresh`` marks text starts."""
-        p, h, out, kept = self.parts, state, np.empty((*entering.shape, HIDDEN), np.float32), []
+        h, out, kept = state, np.empty((*entering.shape, HIDDEN), np.float32), []
+        inputs, carry = _by_gate(self.parts["inputs"]), _by_gate(self.parts["carry"])
+        starts = fresh.any(1)
         for t in range(len(entering)):
-            h = np.where(fresh[t][:, None], np.float32(0), h)
-            x, a = p["inputs"][entering[t]], h @ p["carry"]
-            gates = 1 / (1 + np.exp(-(x[:, :2 * HIDDEN] + a[:, :2 * HIDDEN])))
-            z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            new = np.tanh(x[:, 2 * HIDDEN:] + r * a[:, 2 * HIDDEN:])
+            if starts[t]:
+                h = np.where(fresh[t][:, None], np.float32(0), h)
+            x, a = inputs.take(entering[t], axis=1), h @ carry
+            gates = x[:2]
+            gates += a[:2]
+            np.exp(np.negative(gates, out=gates), out=gates)
+            gates += 1
+            z, r = np.reciprocal(gates, out=gates)
+            new = r * a[2]
+            new += x[2]
+            np.tanh(new, out=new)
             if keep:
-                kept.append((h, a[:, 2 * HIDDEN:], z, r, new))
-            h = new + z * (h - new)
-            out[t] = h
+                kept.append((h, a[2], z, r, new))
+            h = np.subtract(h, new, out=out[t])
+            h *= z
+            h += new
         return out, h, kept
 
     def _by_class(self, tokens: np.ndarray):
@@ -93,11 +151,13 @@ class RecurrentModel:
     def log_chances(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Natural log probability of each token's class and slot after the given states."""
         p = self.parts
-        chance = _softmax(states @ p["class_out"] + p["class_bias"])
-        logs = np.log(chance[np.arange(len(tokens)), self.word_class[tokens]] + 1e-30)
+        logs = np.empty(len(tokens), np.float32)
+        for at in range(0, len(tokens), BLOCK):
+            cut = slice(at, at + BLOCK)
+            logs[cut] = _log_share(p["class_out"].T @ states[cut].T + p["class_bias"][:, None], self.word_class[tokens[cut]])
         for c, rows in self._by_class(tokens):
-            inner = _softmax(states[rows] @ p["slot_out"][c] + p["slot_bias"][c])
-            logs[rows] += np.log(inner[np.arange(len(rows)), self.word_slot[tokens[rows]]] + 1e-30)
+            logs[rows] += _log_share(p["slot_out"][c].T @ states[rows].T + p["slot_bias"][c][:, None],
+                                     self.word_slot[tokens[rows]])
         return logs
 
     def _gradients(self, entering, fresh, tokens, state):
@@ -107,34 +167,50 @@ class RecurrentModel:
         rows = np.flatnonzero(seen)
         aims, given = tokens.reshape(-1)[rows], flat[rows]
         slopes = {k: np.zeros_like(v) for k, v in p.items()}
-        error = _softmax(given @ p["class_out"] + p["class_bias"])
-        error[np.arange(len(rows)), self.word_class[aims]] -= 1
-        slopes["class_out"], slopes["class_bias"] = given.T @ error, error.sum(0)
-        back = np.zeros_like(flat)
-        back[rows] = error @ p["class_out"].T
+        to_given = np.empty_like(given)
+        for at in range(0, len(rows), BLOCK):
+            cut = slice(at, at + BLOCK)
+            met, classes = given[cut], self.word_class[aims[cut]]
+            error = _softmax(p["class_out"].T @ met.T + p["class_bias"][:, None])
+            error[classes, np.arange(len(classes))] -= 1
+            slopes["class_out"] += (error @ met).T
+            slopes["class_bias"] += error.sum(1)
+            to_given[cut] = error.T @ p["class_out"].T
         for c, r in self._by_class(aims):
-            inner = _softmax(given[r] @ p["slot_out"][c] + p["slot_bias"][c])
-            inner[np.arange(len(r)), self.word_slot[aims[r]]] -= 1
-            slopes["slot_out"][c], slopes["slot_bias"][c] = given[r].T @ inner, inner.sum(0)
-            back[rows[r]] += inner @ p["slot_out"][c].T
-        back, carried = back.reshape(states.shape), np.float32(0)
-        into, over = (np.empty((*entering.shape, 3 * HIDDEN), np.float32) for _ in range(2))
+            met = given[r]
+            inner = _softmax(p["slot_out"][c].T @ met.T + p["slot_bias"][c][:, None])
+            inner[self.word_slot[aims[r]], np.arange(len(r))] -= 1
+            slopes["slot_out"][c], slopes["slot_bias"][c] = (inner @ met).T, inner.sum(1)
+            to_given[r] += inner.T @ p["slot_out"][c].T
+        back = np.zeros_like(flat)
+        back[rows] = to_given
+        back, carried, starts = back.reshape(states.shape), np.float32(0), fresh.any(1)
+        into, over = np.empty((*entering.shape, 3, HIDDEN), np.float32), np.empty((3, len(state), HIDDEN), np.float32)
+        carry = np.ascontiguousarray(_by_gate(p["carry"]).transpose(0, 2, 1))
+        carry_slope = np.zeros_like(carry)
         for t in reversed(range(len(entering))):
             h, a, z, r, new = kept[t]
-            d = back[t] + carried
-            dn = d * (1 - z) * (1 - new * new)
-            into[t, :, :HIDDEN] = d * (h - new) * z * (1 - z)
-            into[t, :, HIDDEN:2 * HIDDEN] = dn * a * r * (1 - r)
-            into[t, :, 2 * HIDDEN:] = dn
-            over[t] = into[t]
-            over[t, :, 2 * HIDDEN:] *= r
-            carried = np.where(fresh[t][:, None], np.float32(0), d * z + over[t] @ p["carry"].T)
-        slopes["carry"] = np.concatenate([k[0] for k in kept]).T @ over.reshape(-1, 3 * HIDDEN)
-        # The rows of each entering token are summed at once.
-        order = np.argsort(entering, axis=None, kind="stable")
-        names, starts = np.unique(entering.reshape(-1)[order], return_index=True)
-        slopes["inputs"][names] = np.add.reduceat(into.reshape(-1, 3 * HIDDEN)[order], starts)
-        return {k: v / max(1, len(rows)) for k, v in slopes.items()}, last
+            d = back[t]
+            d += carried
+            dz = d * z
+            dn = (d - dz) * (1 - new * new)
+            over[0], over[2] = (h - new) * (dz - dz * z), dn
+            dn *= r
+            over[1] = dn * a * (1 - r)
+            into[t] = over.transpose(1, 0, 2)
+            over[2] = dn
+            carry_slope += h.T @ over
+            carried = dz
+            for part in over @ carry:
+                carried += part
+            if starts[t]:
+                carried[fresh[t]] = 0
+        slopes["carry"] = np.hstack(list(carry_slope))
+        names, sums = _sums_by(entering.reshape(-1), into.reshape(-1, 3 * HIDDEN))
+        slopes["inputs"][names] = sums
+        for slope in slopes.values():
+            slope /= max(1, len(rows))
+        return slopes, last
 
     def train(self, texts: list[np.ndarray], epochs: int = EPOCHS, width: int = LANES, so_far: tuple | None = None):
         """Truncated back-propagation through time with Adam over whole texts, ``width`` side by side.
@@ -155,13 +231,10 @@ class RecurrentModel:
                 cut = (slice(at, at + WINDOW), slice(0, open_))
                 slopes, state = self._gradients(entering[cut], fresh[cut], tokens[cut], state[:open_])
                 n += 1
-                size = np.sqrt(sum(float((s * s).sum()) for s in slopes.values()))
+                size = np.sqrt(sum(float(np.vdot(s, s)) for s in slopes.values()))
                 for k, s in slopes.items():
                     s *= min(1.0, 1.0 / (size + 1e-9))
-                    first[k] += 0.1 * (s - first[k])
-                    second[k] += 0.01 * (s * s - second[k])
-                    self.parts[k] -= (LEARNING_RATE * (first[k] / (1 - 0.9 ** n))
-                                      / (np.sqrt(second[k] / (1 - 0.99 ** n)) + 1e-8)).astype(np.float32)
+                    _adam(self.parts[k], s, first[k], second[k], n)
         return n, first, second
 
     def _entering(self, tokens, owner):

@@ -7,12 +7,14 @@ hashed to 64 bits with array operations, so no Python object is made per word.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
+#: Short texts are hashed together up to this size, at which the arrays still fit the processor's cache.
+TOGETHER_BYTES = 1 << 15
 SHINGLE_WORDS = 5
 
 _SPACE = np.zeros(256, dtype=np.int8)
@@ -67,26 +69,52 @@ def _chunks(raw: bytes) -> Iterator[bytes]:
     yield raw[at:] if at else raw
 
 
+def _word_codes(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, hash and ending of every word in order."""
+    data = _LOWER[np.frombuffer(raw, dtype=np.uint8)]
+    space = np.ones(len(data) + 2, dtype=np.int8)
+    space[1:-1] = _SPACE[data]
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    starts, ends = edges[0::2], edges[1::2]
+    if not len(starts):
+        return starts, np.empty(0, np.uint64), np.empty(0, np.int32)
+    up, down = _Powers.upto(len(data))
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE[data] * up[:len(data)], out=total[1:])
+    hashes = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    before = np.where(ends - starts > 1, data[ends - 2], 0)
+    return starts, hashes, data[ends - 1].astype(np.int32) * 256 + before
+
+
 def words(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in order, and a code of each word's last two bytes."""
-    hashes, endings = [], []
-    for part in _chunks(raw):
-        data = _LOWER[np.frombuffer(part, dtype=np.uint8)]
-        edges = np.flatnonzero(np.diff(_SPACE[data], prepend=1, append=1))
-        starts, ends = edges[0::2], edges[1::2]
-        if not len(starts):
-            continue
-        up, down = _Powers.upto(len(data))
-        total = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE[data] * up[:len(data)], out=total[1:])
-        hashes.append(mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64)))
-        before = np.where(ends - starts > 1, data[ends - 2], 0)
-        endings.append(data[ends - 1].astype(np.int32) * 256 + before)
-    if not hashes:
-        return np.empty(0, np.uint64), np.empty(0, np.int32)
+    _, hashes, endings = zip(*map(_word_codes, _chunks(raw)))
     return np.concatenate(hashes), np.concatenate(endings)
 
 
+def words_of_each(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """:func:`words` of every text; short texts are hashed together, which takes far fewer array operations."""
+    held, size = [], 0
+    for raw in texts:
+        if held and size + len(raw) > TOGETHER_BYTES:
+            yield from _words_together(held)
+            held, size = [], 0
+        held.append(raw)
+        size += len(raw) + 1
+    if held:
+        yield from _words_together(held)
+
+
+def _words_together(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    if len(texts) == 1:
+        yield words(texts[0])
+        return
+    starts, hashes, endings = _word_codes(b" ".join(texts))
+    cuts = np.searchsorted(starts, np.cumsum([0, *(len(raw) + 1 for raw in texts)])).tolist()
+    for at, end in zip(cuts, cuts[1:]):
+        yield hashes[at:end], endings[at:end]
+
+
 def shingle_set(raw: bytes, size: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``size`` words; a shorter text is one run, an empty one none."""
     w, _ = words(raw)

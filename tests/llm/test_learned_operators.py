@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ from ledgerloom.llm.licenses import license_notices
 from ledgerloom.llm.main_text import main_text, page_texts, pages_main_text
 from ledgerloom.llm.personal_data import mask_personal_data
 from ledgerloom.llm.quality import documents_quality, good_documents
+from ledgerloom.llm.recurrent import _sums_by
+from ledgerloom.llm.textops import words, words_of_each
 from ledgerloom.llm.toxicity import documents_toxicity, folded, matches
 
 ODD = [(9001, None), (9002, ""), (9003, " \n"), (9004, "x")]
@@ -127,3 +130,17 @@ def test_language_model_learns_from_every_training_document(spark, monkeypatch):
     scored = language_model.language_scores(docs, F.col("doc_id") < 900, sample=2).collect()
     rare = [r for r in scored if r.doc_id >= 900 and r.doc_id % 25 == 7]
     assert sum(r.score for r in rare) > 0.1 * sum(r.base_score for r in rare)
+
+
+def test_texts_hashed_together_have_the_words_of_each():
+    texts = [b"", b"One two", b" three\n", b"", b"x" * 40_000, b"one", "größer als".encode(), b" "]
+    for raw, (hashes, endings) in zip(texts, words_of_each(texts), strict=True):
+        alone = words(raw)
+        assert hashes.tolist() == alone[0].tolist() and endings.tolist() == alone[1].tolist()
+
+
+def test_sums_by_name_of_frequent_and_rare_names():
+    names = np.array([3, 1, 3, 7] + [5] * 40, np.int32)
+    found, sums = _sums_by(names, np.arange(88, dtype=np.float32).reshape(44, 2))
+    assert found.tolist() == [1, 3, 5, 7]
+    assert sums.tolist() == [[2, 3], [4, 6], [1880, 1920], [6, 7]]
