@@ -70,3 +70,13 @@ def test_stand_in_sales_follow_their_shares_and_repeat(spark, data_dir):
         assert (0.05 if r["is_capital"] else 0) <= float(r["discount_pct"]) <= (0.2 if r["is_capital"] else 0.15)
         exact = r["quantity"] * r["unit_price"] * (1 - r["discount_pct"])
         assert abs(exact - r["extended_price"]) <= 0.005
+
+
+def test_column_profiles_do_not_multiply_rows(spark, capsys):
+    rows = spark.createDataFrame([(1, "b"), (1, None), (2, "a")], "id long, name string")
+    profiles = quality.column_profiles({"t": rows, "none": rows.where("id > 5")})
+    assert sorted(map(tuple, profiles.collect())) == [
+        ("none", "id", 0, 0, 0, None, None), ("none", "name", 0, 0, 0, None, None),
+        ("t", "id", 3, 0, 2, "1", "2"), ("t", "name", 3, 1, 2, "a", "b")]
+    profiles.explain()
+    assert "Expand" not in capsys.readouterr().out
